@@ -271,7 +271,7 @@ class KeyedTable:
 
     def commit(self, batch: DataFrame, instant: str, operation: str = "upsert",
                stream_id: str | None = None, batch_id: int | None = None,
-               quarantine: bool = True) -> str:
+               quarantine: bool = True, latest: str | None = None) -> str:
         """Apply one batch as commit ``instant``.
 
         ``operation``: ``insert`` and ``upsert`` replace or add the batch's records,
@@ -283,7 +283,7 @@ class KeyedTable:
         _validate_instant(instant)
         if operation not in OPERATIONS:
             raise ValueError(f"unknown operation {operation!r}")
-        latest = self.latest_instant()
+        latest = latest if latest is not None else self.latest_instant()
         if latest is not None and instant <= latest:
             raise ValueError(f"commit instant {instant} is not after the latest commit {latest}")
         spec = self.spec
@@ -299,14 +299,17 @@ class KeyedTable:
             else:
                 touched = reduced.select(p).distinct()
             rows = self._merged_slices(current, reduced, touched, instant, operation)
+            partitions = touched.agg(F.collect_set(p).alias("partitions"))
         else:
-            touched = reduced.select(p).distinct()
-            op = F.lit("delete") if operation == "delete" else F.lit(operation)
-            rows = reduced.withColumn(COMMIT_TIME, F.lit(instant)).withColumn(OP, op)
+            # Merge-on-read readers never choose slices, so the record names no partitions
+            # and writing it needs no pass over the batch.
+            rows = reduced.withColumn(COMMIT_TIME, F.lit(instant)).withColumn(OP, F.lit(operation))
+            partitions = self.spark.range(1).select(F.array().cast("array<string>").alias("partitions"))
 
-        requested = touched.agg(F.collect_set(p).alias("partitions")).select(
+        requested = partitions.select(
             F.lit(instant).alias("instant"), F.lit(operation).alias("operation"), "partitions",
-            F.lit(stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id"))
+            F.lit(stream_id).cast("string").alias("stream_id"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"))
         self._timeline_rows(requested, REQUESTED)
         if quarantine:
             rejected.write.mode("append").parquet(f"{self.quarantine_path}/{SLICE}={instant}")
@@ -357,7 +360,7 @@ class KeyedTable:
 
         if spec.table_type == MERGE_ON_READ:
             rows = versions.withColumn(COMMIT_TIME, F.col(SLICE))
-            partitions = versions.groupBy(SLICE).agg(F.collect_set(p).alias("partitions"))
+            partitions = commits.select(SLICE, F.array().cast("array<string>").alias("partitions"))
         else:
             rows, slices = self._replayed_slices(versions, commits)
             partitions = slices.groupBy(SLICE).agg(F.collect_set(p).alias("partitions"))

@@ -21,7 +21,8 @@ def parse_json_column(text: Column, schema: StructType) -> tuple[Column, Column]
     """Parse a JSON text column once into ``schema``.
 
     Returns ``(record, malformed)``. ``malformed`` is true when the text is not NULL but
-    is not one JSON object (truncated text, an array, a bare string, empty text); the
+    is not one JSON object (truncated text, an array, a bare string, empty text, text
+    after the object); the
     record's fields are then all NULL. Fields absent from the object are NULL, unknown
     fields are ignored. For a string field, a JSON number gives its shortest decimal text
     (``12.50`` gives ``12.5``).
@@ -29,6 +30,9 @@ def parse_json_column(text: Column, schema: StructType) -> tuple[Column, Column]
     with_corrupt = StructType(list(schema.fields)).add(CORRUPT_FIELD, "string")
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
                                               "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    malformed = text.isNotNull() & (parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull())
+    # from_json stops after the first complete value, so text after the closing brace
+    # (e.g. '{"a":1} junk') would parse; such text is not one JSON object either.
+    closes = F.rtrim(F.regexp_replace(text, r"[\t\n\r ]+$", "")).endswith("}")
+    malformed = text.isNotNull() & (parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~closes)
     record = F.when(~malformed, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
     return record, malformed
