@@ -293,12 +293,13 @@ class KeyedTable:
         reduced = V.latest_per_key(valid, spec.identity, spec.precombine)
 
         if spec.table_type == COPY_ON_WRITE:
-            current = self.snapshot()
+            # Partition values this commit rewrites: those its batch names, and for an
+            # overwrite also every partition holding a slice, so that all are emptied.
+            touched = valid.select(p).distinct()
             if operation == "overwrite":
-                touched = current.select(p).union(reduced.select(p)).distinct()
-            else:
-                touched = reduced.select(p).distinct()
-            rows = self._merged_slices(current, reduced, touched, instant, operation)
+                existing = self.completed().select(F.explode("partitions").alias(p))
+                touched = touched.union(existing).distinct()
+            rows = self._merged_slices(self.snapshot(), reduced, touched, instant, operation)
             partitions = touched.agg(F.collect_set(p).alias("partitions"))
         else:
             # Merge-on-read readers never choose slices, so the record names no partitions

@@ -489,3 +489,40 @@ SELECT * FROM (VALUES
   ('fee_outside_buckets', (SELECT fee FROM c)),
   ('distance_outside_buckets', (SELECT dist FROM c))) AS t("check", rows)
 """
+
+_FEE_BANDS_SQL = (
+    "sum(CASE WHEN pre_total_fee BETWEEN 0 AND 15 THEN 1 ELSE 0 END)::BIGINT AS \"0_15\", "
+    "sum(CASE WHEN pre_total_fee BETWEEN 16 AND 30 THEN 1 ELSE 0 END)::BIGINT AS \"16_30\", "
+    "sum(CASE WHEN pre_total_fee BETWEEN 31 AND 50 THEN 1 ELSE 0 END)::BIGINT AS \"31_50\", "
+    "sum(CASE WHEN pre_total_fee BETWEEN 51 AND 100 THEN 1 ELSE 0 END)::BIGINT AS \"51_100\", "
+    "sum(CASE WHEN pre_total_fee > 100 THEN 1 ELSE 0 END)::BIGINT AS \"100+\"")
+
+_DISTANCE_BANDS_SQL = (
+    "sum(CASE WHEN start_dest_distance BETWEEN 0 AND 10000 THEN 1 ELSE 0 END)::BIGINT AS \"0_10\", "
+    "sum(CASE WHEN start_dest_distance BETWEEN 10001 AND 20000 THEN 1 ELSE 0 END)::BIGINT AS \"10_20\", "
+    "sum(CASE WHEN start_dest_distance BETWEEN 20001 AND 30000 THEN 1 ELSE 0 END)::BIGINT AS \"20_30\", "
+    "sum(CASE WHEN start_dest_distance BETWEEN 30001 AND 50000 THEN 1 ELSE 0 END)::BIGINT AS \"30_50\", "
+    "sum(CASE WHEN start_dest_distance > 50001 THEN 1 ELSE 0 END)::BIGINT AS \"50+\"")
+
+PRICE_BANDS_REFERENCE_SQL = _over_ride_table(f"SELECT {_FEE_BANDS_SQL} FROM ride")
+
+DISTANCE_BANDS_REFERENCE_SQL = _over_ride_table(f"SELECT {_DISTANCE_BANDS_SQL} FROM ride")
+
+REPORT_SUITE_REFERENCE_SQL = _over_ride_table(f"""
+SELECT 'product' AS report, {_case_sql('product_id', PRODUCT_LABELS, None)} AS label, count(*)::BIGINT AS total
+FROM ride GROUP BY product_id
+UNION ALL
+SELECT 'timeliness', {_case_sql('type', TIMELINESS_LABELS, None)}, count(*)::BIGINT FROM ride GROUP BY type
+UNION ALL
+SELECT 'traffic', CASE WHEN traffic_type IS NULL THEN NULL ELSE
+       {_case_sql('traffic_type', TRAFFIC_LABELS, TRAFFIC_UNKNOWN)} END, count(*)::BIGINT
+FROM ride GROUP BY traffic_type
+UNION ALL
+SELECT 'weekday', {_WEEKDAY_SQL}, count(*)::BIGINT FROM ride GROUP BY 2
+UNION ALL
+SELECT 'price', label, total FROM (SELECT {_FEE_BANDS_SQL} FROM ride)
+  UNPIVOT (total FOR label IN ("0_15", "16_30", "31_50", "51_100", "100+"))
+UNION ALL
+SELECT 'distance', label, total FROM (SELECT {_DISTANCE_BANDS_SQL} FROM ride)
+  UNPIVOT (total FOR label IN ("0_10", "10_20", "20_30", "30_50", "50+"))
+""")
