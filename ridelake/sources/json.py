@@ -34,5 +34,6 @@ def parse_json_column(text: Column, schema: StructType) -> tuple[Column, Column]
     # (e.g. '{"a":1} junk') would parse; such text is not one JSON object either.
     closes = F.rtrim(F.regexp_replace(text, r"[\t\n\r ]+$", "")).endswith("}")
     malformed = text.isNotNull() & (parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~closes)
-    record = F.when(~malformed, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
+    record = F.when(text.isNotNull() & ~malformed,
+                    F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
     return record, malformed

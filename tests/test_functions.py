@@ -111,3 +111,23 @@ def test_visible_text(spark):
         has_visible_text(F.col("v")).alias("k"), strip_control(F.col("v")).alias("s")).collect()
     assert [r.k for r in rows] == [False, False, False, False, True, True]
     assert rows[4].s == "a" and rows[5].s == "b"
+
+
+def test_json_records_and_json_column(spark):
+    from ridelake.sources.json import parse_json_column, read_json
+    from ridelake.sources.schema import ddl_schema
+    from ridelake.session import new_work_dir
+
+    # Made-up trip records as JSON lines.
+    path = new_work_dir(spark, "json")
+    spark.createDataFrame([('{"uuid":"a","fare":12.5}',), ('{"uuid":"b","fare":30}',)], "value string") \
+        .write.text(path)
+    rows = sorted(read_json(spark, path).collect(), key=lambda r: r.uuid)
+    assert [(r.uuid, r.fare) for r in rows] == [("a", 12.5), ("b", 30.0)]
+    schema = ddl_schema("uuid string, fare string")
+    df = spark.createDataFrame([('{"uuid":"a","fare":12.50}',), ('{"uuid":"a"',), (None,)], "v string")
+    record, bad = parse_json_column(F.col("v"), schema)
+    got = df.select(record.alias("r"), bad.alias("bad")).collect()
+    assert got[0].r.fare == "12.5" and not got[0].bad
+    assert got[1].r is None and got[1].bad
+    assert got[2].r is None and not got[2].bad
