@@ -56,6 +56,9 @@ SLICE = "commit"
 
 OPERATIONS = ("insert", "upsert", "delete", "overwrite")
 
+# Operations after which earlier commit folders no longer count for reads.
+BASE_OPERATIONS = ("overwrite", "compact")
+
 TIMELINE_SCHEMA = ddl_schema(
     "instant string, state string, operation string, table_type string, "
     "partitions array<string>, stream_id string, batch_id bigint")
@@ -173,8 +176,15 @@ class KeyedTable:
         done = self.completed(as_of).select(F.col("instant").alias(SLICE))
         return rows.join(done, SLICE, "left_semi")
 
-    def _floor(self, as_of: str | None) -> Column:
-        return V.overwrite_floor(self.completed(as_of), "instant", "operation", None)
+    def base_instant(self, as_of: str | None = None) -> str:
+        """The newest completed overwrite or compaction at or before ``as_of``, else ''.
+
+        Commit folders before it no longer count, so reads start there. Read from the
+        timeline (table metadata) and used as a literal, so the scan prunes older folders.
+        """
+        bases = self.completed(as_of).where(F.col("operation").isin(V.OVERWRITE, V.COMPACT))
+        row = bases.agg(F.max("instant").alias("m")).first()
+        return (row["m"] if row else None) or ""
 
     def _output(self, df: DataFrame) -> DataFrame:
         return df.select(*self.spec.columns, COMMIT_TIME)
@@ -194,12 +204,13 @@ class KeyedTable:
             rows = self._versions(t).join(slices, [SLICE, spec.partition_field], "left_semi")
             return self._output(rows)
         versions = self._versions(t)
-        floor = self._floor(t)
+        base = self.base_instant(t)
+        if base:
+            versions = versions.where(F.col(SLICE) >= F.lit(base))
         if spec.ordering == EVENT_TIME:
-            live = V.resolve_event_time(versions, spec.identity, COMMIT_TIME, OP,
-                                        spec.resolve_order(), floor)
+            live = V.resolve_event_time(versions, spec.identity, COMMIT_TIME, OP, spec.resolve_order())
         else:
-            live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP, floor)
+            live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP)
         return self._output(live)
 
     def snapshot(self) -> DataFrame:
@@ -209,16 +220,22 @@ class KeyedTable:
     def incremental(self, begin: str) -> DataFrame:
         """Current rows whose ``_commit_time`` is strictly after ``begin``.
 
-        Under commit order on a merge-on-read table only the commits after ``begin`` are
-        read: a record's current version comes from the latest commit naming it, so every
-        changed record is named there. Otherwise the snapshot is filtered.
+        Under commit order on a merge-on-read table only the commit folders after ``begin``
+        are read: a record's current version comes from the latest commit naming it, so
+        every changed record is named there. Otherwise the snapshot is filtered.
         """
         b = instant_digits(begin)
         spec = self.spec
         if spec.table_type == MERGE_ON_READ and spec.ordering == COMMIT_ORDER:
-            versions = self._versions(None, after=b).drop(SLICE)
-            live = V.resolve_commit_order(versions, spec.identity, COMMIT_TIME, OP, self._floor(None))
-            return self._output(live)
+            versions = self._versions(None, after=b)
+            base = self.base_instant()
+            if base > b:
+                # Rows of a later overwrite or compaction hold every live record; older
+                # folders no longer count. Unchanged records keep their earlier
+                # _commit_time there and are filtered out below.
+                versions = versions.where(F.col(SLICE) >= F.lit(base))
+            live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP)
+            return self._output(live).where(F.col(COMMIT_TIME) > F.lit(b))
         return self.snapshot().where(F.col(COMMIT_TIME) > F.lit(b))
 
     def commits(self, limit: int = 50, view: str | None = None) -> DataFrame:
@@ -318,6 +335,29 @@ class KeyedTable:
         self._complete(instants=[instant])
         return instant
 
+    def compact(self, instant: str) -> str:
+        """Write the resolved rows of a merge-on-read table as a new base commit.
+
+        Rows keep the ``_commit_time`` of the version they hold. Later reads start at this
+        commit instead of resolving every earlier change file; reads as of an earlier
+        instant still use the earlier commits, which stay in place.
+        """
+        _validate_instant(instant)
+        if self.spec.table_type != MERGE_ON_READ:
+            raise ValueError("only merge-on-read tables are compacted; copy-on-write slices are already merged")
+        latest = self.latest_instant()
+        if latest is not None and instant <= latest:
+            raise ValueError(f"commit instant {instant} is not after the latest commit {latest}")
+        rows = self.snapshot().withColumn(OP, F.lit("upsert"))
+        requested = self.spark.range(1).select(
+            F.lit(instant).alias("instant"), F.lit(V.COMPACT).alias("operation"),
+            F.array().cast("array<string>").alias("partitions"),
+            F.lit(None).cast("string").alias("stream_id"), F.lit(None).cast("bigint").alias("batch_id"))
+        self._timeline_rows(requested, REQUESTED)
+        self._write_rows(rows, f"{self.data_path}/{SLICE}={instant}", [self.spec.partition_field])
+        self._complete(instants=[instant])
+        return instant
+
     def _merged_slices(self, current: DataFrame, reduced: DataFrame, touched: DataFrame,
                        instant: str, operation: str) -> DataFrame:
         spec = self.spec

@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 DELETE = "delete"
 OVERWRITE = "overwrite"
+COMPACT = "compact"
 
 
 def _ordering_struct(order: Sequence[str | Column]) -> list[Column]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,12 +189,16 @@ def _topic(spark: SparkSession, data_dir: str, records_per_file: int = 20000) ->
     return topic
 
 
+# Compact the streamed order table after this many micro-batches.
+COMPACT_EVERY = 20
+
+
 def _stream_into_table(spark: SparkSession, topic: FileTopic, cap: int | None = None,
                        stop_after: int | None = None, table=None, checkpoint: str | None = None):
     table = table or S.order_table(spark, new_work_dir(spark, "order-table"))
     checkpoint = checkpoint or new_work_dir(spark, "order-stream-checkpoint")
     stream = topic.read_stream(spark, "earliest", cap)
-    writer = S.run_order_stream(stream, table, checkpoint, "order_ingest", stop_after)
+    writer = S.run_order_stream(stream, table, checkpoint, "order_ingest", stop_after, COMPACT_EVERY)
     return table, checkpoint, writer
 
 
@@ -265,7 +270,7 @@ def order_stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     if writer.last_batch is None:
         return spark.createDataFrame([], "day string, order_status string, records bigint, money_total double")
-    result = spark.read.parquet(f"{out}/trigger={writer.last_batch}")
+    result = spark.read.parquet(writer.last_path)
     return result.select("day", "order_status", "records", F.col("_money").cast("double").alias("money_total"))
 
 
@@ -274,7 +279,11 @@ def order_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = _topic(spark, data_dir)
     out = new_work_dir(spark, "replay")
     S.replay_decoded(topic.read_stream(spark, "earliest"), out, new_work_dir(spark, "replay-checkpoint"))
-    return spark.read.parquet(out).select("order_id", "message", "topic", "partition", "offset", "timestamp")
+    try:
+        kept = spark.read.parquet(out)
+    except AnalysisException:
+        return M.decode(spark.createDataFrame([], M.ENVELOPE_SCHEMA))
+    return kept.select("order_id", "message", "topic", "partition", "offset", "timestamp")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

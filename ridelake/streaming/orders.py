@@ -18,6 +18,7 @@ DataFrame, so each micro-batch is reduced inside ``foreachBatch`` by the table c
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,18 @@ class OrderTableWriter:
     """``foreachBatch`` target that upserts each micro-batch into the order table.
 
     ``stream_id`` names the stream (for example its query name); together with Spark's
-    batch id it identifies a micro-batch across restarts. ``stop_after`` ends the run
-    after that many micro-batches of this run have been committed.
+    batch id it identifies a micro-batch across restarts. ``compact_every`` compacts the
+    table after every that many committed micro-batches, so reads resolve only the change
+    files written since. ``stop_after`` ends the run after that many micro-batches of this
+    run have been committed.
     """
 
-    def __init__(self, table: KeyedTable, stream_id: str, stop_after: int | None = None):
+    def __init__(self, table: KeyedTable, stream_id: str, stop_after: int | None = None,
+                 compact_every: int | None = None):
         self.table = table
         self.stream_id = stream_id
         self.stop_after = stop_after
+        self.compact_every = compact_every
         done = (table.completed().where(F.col("stream_id") == F.lit(stream_id))
                 .select("batch_id").collect())
         self.applied = {r["batch_id"] for r in done}
@@ -72,7 +77,6 @@ class OrderTableWriter:
         instant = next_instant(self.last_instant)
         batch.persist()
         try:
-            self.batch_sizes.append(batch.count())
             rows = classify(batch)
             rejected = rows.where(F.col("_reason").isNotNull()).select(
                 "partition", "offset", F.col("_reason").alias("reason"),
@@ -86,20 +90,22 @@ class OrderTableWriter:
         self.last_instant = instant
         self.applied.add(batch_id)
         self.committed += 1
+        if self.compact_every and self.committed % self.compact_every == 0:
+            self.last_instant = self.table.compact(next_instant(self.last_instant))
         if self.stop_after is not None and self.committed >= self.stop_after:
             raise StopAfterBatches(f"stopped after {self.committed} micro-batches")
 
 
 def start_order_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
                        query_name: str = "order_ingest", available_now: bool = True,
-                       processing_time: str | None = None,
-                       stop_after: int | None = None) -> tuple[StreamingQuery, OrderTableWriter]:
+                       processing_time: str | None = None, stop_after: int | None = None,
+                       compact_every: int | None = None) -> tuple[StreamingQuery, OrderTableWriter]:
     """Start the named ingest query of ``records`` (a streaming DataFrame) into ``table``.
 
     ``available_now`` processes what the source holds when it starts and then stops;
     otherwise the query runs until stopped, triggering every ``processing_time``.
     """
-    writer = OrderTableWriter(table, query_name, stop_after)
+    writer = OrderTableWriter(table, query_name, stop_after, compact_every)
     stream = (records.writeStream.queryName(query_name).outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(writer))
     if available_now:
@@ -110,15 +116,19 @@ def start_order_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
 
 
 def run_order_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
-                     query_name: str = "order_ingest", stop_after: int | None = None) -> OrderTableWriter:
+                     query_name: str = "order_ingest", stop_after: int | None = None,
+                     compact_every: int | None = None) -> OrderTableWriter:
     """Run the ingest until the source is caught up (or ``stop_after`` batches) and return
-    its writer, whose counters describe the run."""
-    query, writer = start_order_stream(records, table, checkpoint, query_name, True, None, stop_after)
+    its writer, whose counters describe the run; ``batch_sizes`` holds the input rows of
+    each micro-batch, from the query's progress reports."""
+    query, writer = start_order_stream(records, table, checkpoint, query_name, True, None,
+                                       stop_after, compact_every)
     try:
         query.awaitTermination()
     except Exception as exc:
         if not _stopped_on_purpose(exc):
             raise
+    writer.batch_sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
     return writer
 
 
@@ -140,15 +150,17 @@ def status_counts_stream(records: DataFrame) -> DataFrame:
 
 class CompleteResultWriter:
     """``foreachBatch`` target of a complete-mode aggregate: every trigger's whole result is
-    written to its own folder, so the newest folder is the current result."""
+    written to a new folder of its own; ``last_path`` is the current result."""
 
     def __init__(self, path: str):
         self.path = path
         self.last_batch: int | None = None
+        self.last_path: str | None = None
 
     def __call__(self, result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(f"{self.path}/trigger={batch_id}")
-        self.last_batch = batch_id
+        path = f"{self.path}/trigger={batch_id}-{uuid.uuid4().hex}"
+        result.write.mode("errorifexists").parquet(path)
+        self.last_batch, self.last_path = batch_id, path
 
 
 class PreviewAndKeep:

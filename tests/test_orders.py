@@ -119,7 +119,7 @@ def test_stream_equals_batch_across_batch_sizes_and_replays(spark, small):
     table = S.order_table(spark, new_work_dir(spark, "orders"))
     writer = S.run_order_stream(topic.read_stream(spark, "earliest", 300), table,
                                 new_work_dir(spark, "checkpoint"), "test_stream")
-    assert writer.committed >= 3 and max(writer.batch_sizes) <= 300
+    assert writer.committed >= 3 and max(writer.batch_sizes) <= 300 and sum(writer.batch_sizes) == 2 * records.count()
     assert sorted(map(tuple, table.snapshot().select(*O.ORDER_COLUMNS).collect())) == expected
 
 

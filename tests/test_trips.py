@@ -80,7 +80,7 @@ def _random_history(seed, commits=7):
     rng = random.Random(seed)
     history = []
     for i in range(commits):
-        instant = f"2024020100000{i:04d}"
+        instant = f"20240201000{i:04d}00"
         op = "insert" if i == 0 else rng.choice(["upsert", "upsert", "delete", "overwrite"])
         rows = []
         for _ in range(rng.randint(0, 6)):
@@ -177,3 +177,20 @@ def test_rejected_rows_are_quarantined(spark):
     assert table.snapshot().count() == 1
     assert table.quarantine().count() == 2
     assert table.quarantine().select(F.max("commit")).first()[0] == "20240201000000001"
+
+
+@pytest.mark.parametrize("ordering", ["commit", EVENT_TIME])
+def test_compaction_keeps_rows_history_and_increments(spark, ordering):
+    history = _random_history(7, commits=8)
+    table = KeyedTable(spark, new_work_dir(spark, "compact"), _spec(MERGE_ON_READ, ordering))
+    for i, (instant, op, rows) in enumerate(history):
+        table.commit(spark.createDataFrame(rows, SCHEMA), instant, op)
+        if i == 4:
+            table.compact(f"{int(instant) + 50:017d}")
+    event = ordering == EVENT_TIME
+    assert _as_dict(table.snapshot()) == _model(history, event)
+    assert _as_dict(table.as_of(history[3][0])) == _model(history[:4], event)
+    begin = history[2][0]
+    expected = {k: v for k, v in _model(history, event).items() if v[1] > begin}
+    assert _as_dict(table.incremental(begin)) == expected
+    assert table.completed().where(F.col("operation") == "compact").count() == 1
