@@ -31,6 +31,7 @@ from ridelake.functions.times import epoch_hour, epoch_weekday, parse_seconds_ut
 from ridelake.operators.keyed_table import KeyedTable
 from ridelake.operators.rides import REPORT_COLUMNS, RIDE_TABLE_SPEC, ride_etl, ride_table
 from ridelake.session import new_work_dir
+from ridelake.sources.csv import RIDE_ORDER_SCHEMA, read_csv
 from ridelake.sources.tables import load_table
 
 # Commit instant of the ride table when the caller gives none.
@@ -72,6 +73,13 @@ def ride_ingest(spark: SparkSession, data_dir: str, commit: str = DEFAULT_RIDE_C
     return table.snapshot()
 
 
+def ride_ingest_csv(spark: SparkSession, csv_path: str, table_path: str,
+                    commit: str = DEFAULT_RIDE_COMMIT) -> KeyedTable:
+    """The whole batch load: headered CSV export (read with the order schema) -> ETL ->
+    keyed ride table replacing earlier contents."""
+    return ingest_rides(spark, read_csv(spark, csv_path, RIDE_ORDER_SCHEMA), table_path, commit)
+
+
 def ride_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six report columns of every ride-table row."""
     return _table(spark, data_dir).select(*REPORT_COLUMNS)

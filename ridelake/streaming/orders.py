@@ -181,6 +181,18 @@ class PreviewAndKeep:
             batch.unpersist()
 
 
+def console_preview(records: DataFrame, rows: int = 10, checkpoint: str | None = None,
+                    available_now: bool = True) -> StreamingQuery:
+    """Print decoded records to the console, ``rows`` per micro-batch, untruncated (append mode)."""
+    writer = (decode(records).writeStream.format("console").outputMode("append")
+              .option("numRows", str(rows)).option("truncate", "false"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def replay_decoded(records: DataFrame, out_path: str, checkpoint: str, preview_rows: int = 10) -> None:
     """Replay a stream of records up to the offsets present at start, previewing and keeping
     every record decoded as text."""

@@ -114,3 +114,24 @@ def test_suite_totals_equal_single_reports(spark, small):
     price = R.report_price(spark, small).first().asDict()
     assert suite == {("price", k): v for k, v in price.items()}
     assert duck_rows(small, R.RIDE_TABLE_COUNT_REFERENCE_SQL)[0][0] == R.ride_table_count(spark, small).first().rows
+
+
+def test_csv_export_loads_into_the_ride_table(spark, small):
+    orders = R._orders(spark, small)
+    csv_path = new_work_dir(spark, "export-csv")
+    write_csv(orders, csv_path)
+    table = R.ride_ingest_csv(spark, csv_path, new_work_dir(spark, "rides-from-csv"))
+    assert_matches(table.snapshot(), small, R.RIDE_TABLE_REFERENCE_SQL.replace(
+        "FROM ride_orders", "FROM (SELECT * REPLACE (nullif(city_id, '') AS city_id, nullif(district, '') AS district, "
+        "nullif(county, '') AS county, nullif(arrive_time, '') AS arrive_time, "
+        "nullif(departure_time, '') AS departure_time, nullif(normal_time, '') AS normal_time) FROM ride_orders)"))
+
+
+def test_command_line_lists_and_runs(spark, small, capsys):
+    from ridelake.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "report_product" in capsys.readouterr().out
+    out = new_work_dir(spark, "cli-out")
+    assert main(["run", "report_product", small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == R.report_product(spark, small).count()
