@@ -176,15 +176,24 @@ class KeyedTable:
         done = self.completed(as_of).select(F.col("instant").alias(SLICE))
         return rows.join(done, SLICE, "left_semi")
 
+    def _read_plan(self, as_of: str | None = None) -> tuple[str, bool]:
+        """From the timeline (table metadata): the newest completed overwrite or compaction
+        at or before ``as_of`` ('' if none), and whether a delete commit follows it."""
+        done = self.completed(as_of)
+        op = F.col("operation")
+        row = done.agg(F.max(F.when(op.isin(V.OVERWRITE, V.COMPACT), F.col("instant"))).alias("base"),
+                       F.max(F.when(op == F.lit(V.DELETE), F.col("instant"))).alias("last_delete")).first()
+        base = (row["base"] if row else None) or ""
+        last_delete = row["last_delete"] if row else None
+        return base, last_delete is not None and last_delete > base
+
     def base_instant(self, as_of: str | None = None) -> str:
         """The newest completed overwrite or compaction at or before ``as_of``, else ''.
 
         Commit folders before it no longer count, so reads start there. Read from the
-        timeline (table metadata) and used as a literal, so the scan prunes older folders.
+        timeline and used as a literal, so the scan prunes older folders.
         """
-        bases = self.completed(as_of).where(F.col("operation").isin(V.OVERWRITE, V.COMPACT))
-        row = bases.agg(F.max("instant").alias("m")).first()
-        return (row["m"] if row else None) or ""
+        return self._read_plan(as_of)[0]
 
     def _output(self, df: DataFrame) -> DataFrame:
         return df.select(*self.spec.columns, COMMIT_TIME)
@@ -204,10 +213,13 @@ class KeyedTable:
             rows = self._versions(t).join(slices, [SLICE, spec.partition_field], "left_semi")
             return self._output(rows)
         versions = self._versions(t)
-        base = self.base_instant(t)
+        base, deletes = self._read_plan(t)
         if base:
             versions = versions.where(F.col(SLICE) >= F.lit(base))
-        if spec.ordering == EVENT_TIME:
+        if spec.ordering == EVENT_TIME and not deletes:
+            # Without deletes every version counts: one aggregation, combined map-side.
+            live = V.latest_per_key(versions, spec.identity, spec.resolve_order())
+        elif spec.ordering == EVENT_TIME:
             live = V.resolve_event_time(versions, spec.identity, COMMIT_TIME, OP, spec.resolve_order())
         else:
             live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP)
