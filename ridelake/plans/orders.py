@@ -142,23 +142,26 @@ def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_stream_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, records fetched twice, producer retries, offset range.
 
-    Each distinct count is its own aggregation keyed by partition (few keys, combined
-    map-side) rather than several DISTINCT aggregates expanded over one scan.
+    One scan, then aggregations that shrink the data step by step: per fetched position
+    (copies of one position are identical records), per distinct key and value, per
+    partition. Each step combines map-side, so a record fetched very often, or one payload
+    retried very often, never reaches a reducer whole.
     """
     records = _records(spark, data_dir)
-    totals = records.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"))
-    offsets = records.select("partition", "offset").distinct().groupBy("partition").agg(
-        F.count(F.lit(1)).alias("_offsets"))
-    payloads = (records.select("partition", "offset", "key", "value").distinct()
-                .select("partition", "key", "value").distinct()
-                .groupBy("partition").agg(F.count(F.lit(1)).alias("_payloads")))
-    return (totals.join(offsets, "partition").join(payloads, "partition")
-            .select("partition", "records",
-                    (F.col("records") - F.col("_offsets")).alias("replayed"),
-                    (F.col("_offsets") - F.col("_payloads")).alias("retried"),
-                    "first_offset", "last_offset"))
+    positions = records.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("key").alias("key"), F.max("value").alias("value"))
+    payloads = positions.groupBy("partition", "key", "value").agg(
+        F.sum("_copies").alias("_records"), F.count(F.lit(1)).alias("_offsets"),
+        F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    per_partition = payloads.groupBy("partition").agg(
+        F.sum("_records").alias("records"), F.sum("_offsets").alias("_offsets"),
+        F.count(F.lit(1)).alias("_payloads"), F.min("_first").alias("first_offset"),
+        F.max("_last").alias("last_offset"))
+    return per_partition.select(
+        "partition", F.col("records").cast("bigint").alias("records"),
+        (F.col("records") - F.col("_offsets")).cast("bigint").alias("replayed"),
+        (F.col("_offsets") - F.col("_payloads")).cast("bigint").alias("retried"),
+        "first_offset", "last_offset")
 
 
 def order_late_arrivals(spark: SparkSession, data_dir: str, late_seconds: int = 600) -> DataFrame:

@@ -126,14 +126,19 @@ def commit_transitions(versions: DataFrame, commits: DataFrame) -> DataFrame:
              .withColumn("_next_commit", F.lead(COMMIT).over(by_identity))
              .withColumn("_next_op", F.lead(OP).over(by_identity)))
     live = spans.where(F.col(OP) != F.lit(V.DELETE))
-    continued = ((F.col("_prev_op") != F.lit(V.DELETE)) & (F.col("_prev_end") == F.col(COMMIT)))
-    starts = live.groupBy(F.col(COMMIT).alias("_c")).agg(
-        F.count(F.when(F.coalesce(continued, F.lit(False)), F.lit(1))).alias("updated"),
-        F.count(F.when(~F.coalesce(continued, F.lit(False)), F.lit(1))).alias("inserted"))
-    ends_replaced = (F.col("_next_commit") == F.col("_end")) & (F.col("_next_op") != F.lit(V.DELETE))
-    ends = (live.where(F.col("_end").isNotNull() & ~F.coalesce(ends_replaced, F.lit(False)))
-                .groupBy(F.col("_end").alias("_c")).agg(F.count(F.lit(1)).alias("deleted")))
-    per_commit = (commits.withColumnRenamed(COMMIT, "_c").join(starts, "_c", "left").join(ends, "_c", "left")
+    continued = F.coalesce((F.col("_prev_op") != F.lit(V.DELETE)) & (F.col("_prev_end") == F.col(COMMIT)),
+                           F.lit(False))
+    replaced = F.coalesce((F.col("_next_commit") == F.col("_end")) & (F.col("_next_op") != F.lit(V.DELETE)),
+                          F.lit(False))
+    # One pass over the spans: each emits its start event and, if it ends, its end event.
+    events = live.select(F.explode(F.array(
+        F.struct(F.col(COMMIT).alias("_c"), F.when(continued, 0).otherwise(1).alias("_ins"),
+                 F.when(continued, 1).otherwise(0).alias("_upd"), F.lit(0).alias("_del")),
+        F.struct(F.col("_end").alias("_c"), F.lit(0).alias("_ins"), F.lit(0).alias("_upd"),
+                 F.when(replaced, 0).otherwise(1).alias("_del")))).alias("_e")).select("_e.*")
+    counts = events.where(F.col("_c").isNotNull()).groupBy("_c").agg(
+        F.sum("_ins").alias("inserted"), F.sum("_upd").alias("updated"), F.sum("_del").alias("deleted"))
+    per_commit = (commits.withColumnRenamed(COMMIT, "_c").join(counts, "_c", "left")
                   .fillna(0, ["inserted", "updated", "deleted"]))
     # A running sum over the commit list (one row per commit, table metadata).
     running = Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -417,12 +422,16 @@ def trip_live_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     fare = F.col("fare").cast("decimal(38,10)")
     live = _spans(precombined(changes), V.commit_list(changes, COMMIT, OP)).where(
         F.col(OP) != F.lit(V.DELETE))
-    starts = live.groupBy(F.col(COMMIT).alias("_c"), "partitionpath").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(fare).alias("_f"), F.count(fare).alias("_fn"))
-    ends = live.where(F.col("_end").isNotNull()).groupBy(F.col("_end").alias("_c"), "partitionpath").agg(
-        (-F.count(F.lit(1))).alias("_n"), (-F.sum(fare)).alias("_f"), (-F.count(fare)).alias("_fn"))
-    deltas = starts.unionByName(ends).groupBy("_c", "partitionpath").agg(
-        F.sum("_n").alias("_n"), F.sum("_f").alias("_f"), F.sum("_fn").alias("_fn"))
+    # One pass over the spans: each adds its row and fare at its first commit and, if it
+    # ends, removes them at its end.
+    events = live.select("partitionpath", F.explode(F.array(
+        F.struct(F.col(COMMIT).alias("_c"), F.lit(1).alias("_n"), fare.alias("_f"),
+                 F.when(fare.isNotNull(), 1).otherwise(0).alias("_fn")),
+        F.struct(F.col("_end").alias("_c"), F.lit(-1).alias("_n"), (-fare).alias("_f"),
+                 F.when(fare.isNotNull(), -1).otherwise(0).alias("_fn")))).alias("_e"))
+    deltas = (events.select("partitionpath", "_e.*").where(F.col("_c").isNotNull())
+              .groupBy("_c", "partitionpath").agg(F.sum("_n").alias("_n"), F.sum("_f").alias("_f"),
+                                                  F.sum("_fn").alias("_fn")))
     by_partition = Window.partitionBy("partitionpath").orderBy("_c")
     running_rows = F.sum("_n").over(by_partition.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     occupancy = (deltas.withColumn("_rows", running_rows)
