@@ -167,7 +167,9 @@ class KeyedTable:
             done = done.where(F.col("instant") <= F.lit(as_of))
         return done.dropDuplicates(["instant"])
 
-    def _versions(self, as_of: str | None = None, after: str | None = None) -> DataFrame:
+    def versions(self, as_of: str | None = None, after: str | None = None) -> DataFrame:
+        """Stored rows of completed commits (at or before ``as_of``, after ``after``), with
+        ``commit``, the folder that holds them; the input of version resolution."""
         rows = self.stored_rows()
         if as_of is not None:
             rows = rows.where(F.col(SLICE) <= F.lit(as_of))
@@ -210,9 +212,9 @@ class KeyedTable:
             slices = (self.completed(t)
                       .select(F.col("instant"), F.explode("partitions").alias(spec.partition_field))
                       .groupBy(spec.partition_field).agg(F.max("instant").alias(SLICE)))
-            rows = self._versions(t).join(slices, [SLICE, spec.partition_field], "left_semi")
+            rows = self.versions(t).join(slices, [SLICE, spec.partition_field], "left_semi")
             return self._output(rows)
-        versions = self._versions(t)
+        versions = self.versions(t)
         base, deletes = self._read_plan(t)
         if base:
             versions = versions.where(F.col(SLICE) >= F.lit(base))
@@ -239,7 +241,7 @@ class KeyedTable:
         b = instant_digits(begin)
         spec = self.spec
         if spec.table_type == MERGE_ON_READ and spec.ordering == COMMIT_ORDER:
-            versions = self._versions(None, after=b)
+            versions = self.versions(None, after=b)
             base = self.base_instant()
             if base > b:
                 # Rows of a later overwrite or compaction hold every live record; older

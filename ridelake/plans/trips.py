@@ -247,9 +247,9 @@ def trip_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     received = changes.groupBy(COMMIT).agg(
         F.max(OP).alias(OP), F.count(F.lit(1)).alias("received"),
         F.count(F.when(rejected, F.lit(1))).alias("rejected"))
-    stored = (table._versions().groupBy(F.col("commit").alias(COMMIT))
+    stored = (table.versions().groupBy(F.col("commit").alias(COMMIT))
               .agg(F.count(F.lit(1)).alias("written")))
-    versions = table._versions().select(
+    versions = table.versions().select(
         F.col("commit").alias(COMMIT), F.col("_op").alias(OP), *TRIP_SCHEMA.fieldNames())
     commits = table.completed().select(F.col("instant").alias(COMMIT), F.col("operation").alias(OP))
     live = commit_transitions(versions, commits)
