@@ -325,34 +325,39 @@ def ride_fee_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def quality_checks(raw: DataFrame) -> DataFrame:
-    """Defect counts of a raw ride-order export, one row per check, always all eight."""
+    """Defect counts of a raw ride-order export, one row per check, always all eight.
+
+    One scan: the export is grouped into distinct lines with their repeat count (copies
+    combine map-side, however many there are), every row-level check is counted on the
+    distinct lines weighted by that count, and distinct order ids come from the lines.
+    """
     dep_bad = parse_seconds_utc(F.col("departure_time")).isNull()
     product_bad = ~F.coalesce(F.col("product_id").isin(1, 2, 3, 4), F.lit(False))
     type_bad = ~F.coalesce(F.col("type").isin(0, 1), F.lit(False))
     traffic_bad = ~F.coalesce(F.col("traffic_type").isin(0, 1, 2, 3, 4, 5, 6, 302), F.lit(False))
-
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
-    distinct_lines = raw.distinct().agg(F.count(F.lit(1))).scalar()
-    distinct_orders = raw.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        n(dep_bad).alias("bad_departure_time"),
-        n(product_bad).alias("unmapped_product"),
-        n(type_bad).alias("unmapped_type"),
-        n(traffic_bad).alias("unmapped_traffic"),
-        n(outside_bands(F.col("pre_total_fee"), FEE_BANDS)).alias("fee_outside_buckets"),
-        n(outside_bands(F.col("start_dest_distance"), DISTANCE_BANDS)).alias("distance_outside_buckets"),
-    )
-    checks = counts.select(
-        (F.col("n_rows") - distinct_lines).alias("repeated_line"),
-        (F.col("n_rows") - distinct_orders).alias("repeated_order"),
-        "bad_departure_time", "unmapped_product", "unmapped_type", "unmapped_traffic",
-        "fee_outside_buckets", "distance_outside_buckets")
-    names = checks.columns
-    pairs = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in names)
-    return checks.selectExpr(f"stack({len(names)}, {pairs}) AS (check, rows)")
+    checks = {
+        "bad_departure_time": dep_bad,
+        "unmapped_product": product_bad,
+        "unmapped_type": type_bad,
+        "unmapped_traffic": traffic_bad,
+        "fee_outside_buckets": outside_bands(F.col("pre_total_fee"), FEE_BANDS),
+        "distance_outside_buckets": outside_bands(F.col("start_dest_distance"), DISTANCE_BANDS),
+    }
+    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_order = lines.groupBy("order_id").agg(
+        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_lines"),
+        *[F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).alias(name) for name, cond in checks.items()])
+    totals = per_order.agg(
+        F.sum("_n").alias("_rows"), F.sum("_lines").alias("_lines"), F.count(F.lit(1)).alias("_orders"),
+        *[F.sum(name).alias(name) for name in checks])
+    names = ["repeated_line", "repeated_order", *checks]
+    counted = totals.select(
+        (F.col("_rows") - F.col("_lines")).alias("repeated_line"),
+        (F.col("_rows") - F.col("_orders")).alias("repeated_order"),
+        *checks)
+    pairs = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in names)
+    return counted.selectExpr(f"stack({len(names)}, {pairs}) AS (check, rows)")
 
 
 def ride_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
