@@ -40,6 +40,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from ridelake.functions.times import instant_digits
 from ridelake.operators import versions as V
@@ -436,6 +437,13 @@ class KeyedTable:
         A commit's slices are the partition values it names, plus, for an overwrite, every
         partition value that held a live row just before it (emptied by the overwrite). A
         slice holds the versions of its partition live as of its commit.
+
+        A span starts at a commit that names its record, so at a slice of its partition,
+        and ends (if it does) at the next commit naming the record or at an overwrite that
+        empties the partition, again a slice of it. Numbering each partition's slices in
+        commit order, a span belongs exactly to the slices numbered from its start up to
+        before its end: equi-joins find those numbers and ``sequence`` lists them, so no
+        span is paired with a slice it does not belong to.
         """
         spec = self.spec
         p = spec.partition_field
@@ -445,8 +453,17 @@ class KeyedTable:
                                          .select(F.col(SLICE).alias("_end")), "_end", "left_semi")
                                    .select(F.col("_end").alias(SLICE), p))
         slices = named.union(ended_by_overwrite).distinct()
+        # The slice list is table metadata: one row per (commit, partition value) written.
+        numbered = slices.withColumn("_k", F.row_number().over(Window.partitionBy(p).orderBy(SLICE)))
+        last = numbered.groupBy(p).agg(F.max("_k").alias("_last"))
         live = spans.where(F.col(OP) != F.lit(V.DELETE)).withColumnRenamed(SLICE, COMMIT_TIME)
-        joined = live.join(slices, p, "inner").where(
-            (F.col(COMMIT_TIME) <= F.col(SLICE)) & (F.col("_end").isNull() | (F.col("_end") > F.col(SLICE))))
-        rows = joined.select(*spec.columns, COMMIT_TIME, F.lit("upsert").alias(OP), SLICE)
+        first_k = numbered.select(p, F.col(SLICE).alias(COMMIT_TIME), F.col("_k").alias("_i"))
+        end_k = numbered.select(p, F.col(SLICE).alias("_end"), F.col("_k").alias("_j"))
+        located = (live.join(first_k, [p, COMMIT_TIME], "inner")
+                       .join(end_k, [p, "_end"], "left")
+                       .join(last, p, "inner"))
+        member = located.withColumn(
+            "_k", F.explode(F.sequence(F.col("_i"), F.coalesce(F.col("_j") - 1, F.col("_last")))))
+        rows = member.join(numbered, [p, "_k"], "inner").select(
+            *spec.columns, COMMIT_TIME, F.lit("upsert").alias(OP), SLICE)
         return rows, slices
