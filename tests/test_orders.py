@@ -139,3 +139,17 @@ def test_from_latest_skips_existing_records(spark, small):
     expected = records.where(F.col("offset") >= 50).collect()
     expected = [r for r in expected if r.partition not in latest or r.offset > latest[r.partition]]
     assert got.count() == len(expected)
+
+
+def test_micro_batch_delivered_twice_changes_nothing(spark, small):
+    records = O._records(spark, small)
+    table = S.order_table(spark, new_work_dir(spark, "orders-twice"))
+    writer = S.OrderTableWriter(table, "twice")
+    writer(records, 0)
+    before = sorted(map(tuple, table.snapshot().collect()))
+    commits = table.completed().count()
+    again = S.OrderTableWriter(table, "twice")
+    again(records, 0)
+    assert again.skipped == 1
+    assert sorted(map(tuple, table.snapshot().collect())) == before
+    assert table.completed().count() == commits

@@ -194,3 +194,29 @@ def test_compaction_keeps_rows_history_and_increments(spark, ordering):
     expected = {k: v for k, v in _model(history, event).items() if v[1] > begin}
     assert _as_dict(table.incremental(begin)) == expected
     assert table.completed().where(F.col("operation") == "compact").count() == 1
+
+
+def test_copy_on_write_commit_rewrites_only_touched_partitions(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "touched"), _spec(COPY_ON_WRITE))
+    rows = [("x", 1, 1.0, "a"), ("y", 1, 1.0, "b"), ("z", 1, 1.0, "c")]
+    table.commit(spark.createDataFrame(rows, SCHEMA), "20240201000000100", "insert")
+    table.commit(spark.createDataFrame([("x", 2, 2.0, "a")], SCHEMA), "20240201000000200", "upsert")
+    second = table.completed().where(F.col("instant") == "20240201000000200").first()
+    assert second.partitions == ["a"]
+    written = table.stored_rows().where(F.col("commit") == "20240201000000200")
+    assert {r.p for r in written.collect()} == {"a"}
+    assert _as_dict(table.snapshot()) == {
+        ("a", "x"): (("x", 2, 2.0, "a"), "20240201000000200"),
+        ("b", "y"): (("y", 1, 1.0, "b"), "20240201000000100"),
+        ("c", "z"): (("z", 1, 1.0, "c"), "20240201000000100"),
+    }
+
+
+def test_deleting_a_partitions_last_row_empties_it(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "emptied"), _spec(COPY_ON_WRITE))
+    table.commit(spark.createDataFrame([("x", 1, 1.0, "a"), ("y", 1, 1.0, "b")], SCHEMA),
+                 "20240201000000100", "insert")
+    table.commit(spark.createDataFrame([("x", None, None, "a"), ("q", None, None, "a")], SCHEMA),
+                 "20240201000000200", "delete")
+    assert set(_as_dict(table.snapshot())) == {("b", "y")}
+    assert set(_as_dict(table.as_of("20240201000000100"))) == {("a", "x"), ("b", "y")}
