@@ -34,6 +34,7 @@ by the caller on every open, as with any Spark data source's options.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -255,7 +256,7 @@ class KeyedTable:
 
     def commits(self, limit: int = 50, view: str | None = None) -> DataFrame:
         """Distinct ``_commit_time`` values of live rows, newest first, at most ``limit``."""
-        name = view or "keyed_table_rows"
+        name = view or f"keyed_table_{uuid.uuid4().hex[:12]}"
         self.snapshot().createOrReplaceTempView(name)
         return self.spark.sql(
             f"SELECT DISTINCT {COMMIT_TIME} AS commit_time FROM {name} "

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import messages as M
 from ridelake.operators.keyed_table import COMMIT_TIME
 from ridelake.operators.versions import latest_per_key
-from ridelake.session import new_work_dir
+from ridelake.session import new_work_dir, unique_name
 from ridelake.sources.tables import load_table
 from ridelake.sources.topic import FileTopic
 from ridelake.streaming import orders as S
@@ -201,7 +201,9 @@ def _stream_into_table(spark: SparkSession, topic: FileTopic, cap: int | None =
     table = table or S.order_table(spark, new_work_dir(spark, "order-table"))
     checkpoint = checkpoint or new_work_dir(spark, "order-stream-checkpoint")
     stream = topic.read_stream(spark, "earliest", cap)
-    writer = S.run_order_stream(stream, table, checkpoint, "order_ingest", stop_after, COMPACT_EVERY)
+    # The stream's name is its identity across restarts, so it follows the checkpoint.
+    name = "order_ingest_" + checkpoint.rstrip("/").rsplit("-", 1)[-1][:12]
+    writer = S.run_order_stream(stream, table, checkpoint, name, stop_after, COMPACT_EVERY)
     return table, checkpoint, writer
 
 
@@ -267,7 +269,7 @@ def order_stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "status-counts")
     writer = S.CompleteResultWriter(out)
     query = (S.status_counts_stream(topic.read_stream(spark, "earliest")).writeStream
-             .outputMode("complete").queryName("order_status_counts")
+             .outputMode("complete").queryName(unique_name("order_status_counts"))
              .option("checkpointLocation", new_work_dir(spark, "status-counts-checkpoint"))
              .trigger(availableNow=True).foreachBatch(writer).start())
     query.awaitTermination()

@@ -30,14 +30,14 @@ from ridelake.functions.labels import (
 from ridelake.functions.times import epoch_hour, epoch_weekday, parse_seconds_utc
 from ridelake.operators.keyed_table import KeyedTable
 from ridelake.operators.rides import REPORT_COLUMNS, RIDE_TABLE_SPEC, ride_etl, ride_table
-from ridelake.session import new_work_dir
+from ridelake.session import new_work_dir, unique_name
 from ridelake.sources.csv import RIDE_ORDER_SCHEMA, read_csv
 from ridelake.sources.tables import load_table
 
 # Commit instant of the ride table when the caller gives none.
 DEFAULT_RIDE_COMMIT = "20240101000000000"
 
-RIDE_VIEW = "ride_table"
+RIDE_VIEW = "ride_table"  # prefix of the per-run view name
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +246,9 @@ PRICE_REPORT_SQL = (
 
 
 def _sql_over_table(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    _table(spark, data_dir).createOrReplaceTempView(RIDE_VIEW)
-    return spark.sql(sql.format(table=RIDE_VIEW))
+    view = unique_name(RIDE_VIEW)
+    _table(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(sql.format(table=view))
 
 
 def sql_report_product(spark: SparkSession, data_dir: str) -> DataFrame:

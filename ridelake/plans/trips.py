@@ -32,7 +32,7 @@ from ridelake.operators.keyed_table import (
     KeyedTable,
     TableSpec,
 )
-from ridelake.session import new_work_dir
+from ridelake.session import new_work_dir, unique_name
 from ridelake.sources.schema import ddl_schema
 from ridelake.sources.tables import load_table
 
@@ -308,13 +308,13 @@ def trip_time_travel(spark: SparkSession, data_dir: str, as_of: str | None = Non
 
 def trip_commits(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Distinct commit instants that still own live rows, newest first, at most ``limit``."""
-    return replay(spark, _changes(spark, data_dir)).commits(limit, view="trips")
+    return replay(spark, _changes(spark, data_dir)).commits(limit)
 
 
 def _incremental(spark: SparkSession, data_dir: str, begin: str | None) -> DataFrame:
     table = replay(spark, _changes(spark, data_dir), TRIP_MOR_SPEC)
     if begin is None:
-        listed = [r[0] for r in table.commits(50, view="trips").collect()]
+        listed = [r[0] for r in table.commits(50).collect()]
         if not listed:
             return _out(table.snapshot()).limit(0)
         begin = listed[-1]
@@ -331,9 +331,9 @@ def trip_incremental(spark: SparkSession, data_dir: str, begin: str | None = Non
 
 def trip_incremental_fares(spark: SparkSession, data_dir: str, begin: str | None = None) -> DataFrame:
     """Incremental rows with fare above 20, five columns, selected with SQL."""
-    _incremental(spark, data_dir, begin).createOrReplaceTempView("trips_incremental")
-    return spark.sql("SELECT _commit_time, fare, begin_lon, begin_lat, ts FROM trips_incremental "
-                     "WHERE fare > 20.0")
+    view = unique_name("trips_incremental")
+    _incremental(spark, data_dir, begin).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT _commit_time, fare, begin_lon, begin_lat, ts FROM {view} WHERE fare > 20.0")
 
 
 def fare_range(trips: DataFrame, low: float = 20.0, high: float = 50.0) -> DataFrame:

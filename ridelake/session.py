@@ -52,6 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def unique_name(prefix: str) -> str:
+    """A session-unique identifier for temporary views and query names of one job run."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job.
 

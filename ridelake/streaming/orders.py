@@ -196,7 +196,7 @@ def console_preview(records: DataFrame, rows: int = 10, checkpoint: str | None =
 def replay_decoded(records: DataFrame, out_path: str, checkpoint: str, preview_rows: int = 10) -> None:
     """Replay a stream of records up to the offsets present at start, previewing and keeping
     every record decoded as text."""
-    query = (decode(records).writeStream.outputMode("append").queryName("order_replay")
+    query = (decode(records).writeStream.outputMode("append").queryName(f"order_replay_{uuid.uuid4().hex[:12]}")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
              .foreachBatch(PreviewAndKeep(out_path, preview_rows)).start())
     query.awaitTermination()
