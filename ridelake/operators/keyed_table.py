@@ -407,13 +407,31 @@ class KeyedTable:
         turn, but every commit's data is written by one Spark job: a merge-on-read commit
         is its reduced batch, and the copy-on-write slices of all commits are derived from
         the version spans of every record. Instants must be after the table's latest.
+        A copy-on-write table ordered by event time is replayed one commit at a time.
         """
         spec = self.spec
         p = spec.partition_field
         log = changes.select(F.col(commit_col).alias(SLICE), F.col(op_col).alias(OP), *spec.columns)
+        commits = V.commit_list(log, SLICE, OP)
+        # The log's commit list is table metadata (one row per batch); check it on the driver.
+        listed = [(r[SLICE], r[OP]) for r in commits.orderBy(SLICE).collect()]
+        if not listed:
+            return
+        for instant, operation in listed:
+            _validate_instant(instant)
+            if operation not in OPERATIONS:
+                raise ValueError(f"unknown operation {operation!r} in commit {instant}")
+        latest = self.latest_instant()
+        if latest is not None and listed[0][0] <= latest:
+            raise ValueError(f"log commit {listed[0][0]} is not after the latest commit {latest}")
+        if spec.table_type == COPY_ON_WRITE and spec.ordering == EVENT_TIME:
+            # Slices under event-time ordering depend on the stored rows, so replay in turn.
+            for instant, operation in listed:
+                batch = log.where(F.col(SLICE) == F.lit(instant)).select(*spec.columns)
+                latest = self.commit(batch, instant, operation, latest=latest or "")
+            return
         valid, rejected = self._split(log)
         versions = V.precombine(valid, SLICE, spec.identity, spec.precombine)
-        commits = V.commit_list(log, SLICE, OP)
 
         if spec.table_type == MERGE_ON_READ:
             rows = versions.withColumn(COMMIT_TIME, F.col(SLICE))

@@ -220,3 +220,18 @@ def test_deleting_a_partitions_last_row_empties_it(spark):
                  "20240201000000200", "delete")
     assert set(_as_dict(table.snapshot())) == {("b", "y")}
     assert set(_as_dict(table.as_of("20240201000000100"))) == {("a", "x"), ("b", "y")}
+
+
+def test_event_time_copy_on_write_replay_matches_merge_on_read(spark):
+    history = _random_history(9, commits=5)
+    log = spark.createDataFrame(
+        [(instant, op, *row) for instant, op, rows in history for row in rows],
+        "commit_time string, op string, k string, ts bigint, v double, p string")
+    results = []
+    for table_type in (COPY_ON_WRITE, MERGE_ON_READ):
+        table = KeyedTable(spark, new_work_dir(spark, "event-replay"), _spec(table_type, EVENT_TIME))
+        table.apply_log(log)
+        results.append(_as_dict(table.snapshot()))
+        with pytest.raises(ValueError):
+            table.apply_log(log)
+    assert results[0] == results[1] == _model(history, event_time=True)
