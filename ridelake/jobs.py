@@ -19,7 +19,7 @@ JOBS = {
                  "trip_recent_rows", "trip_commits", "trip_incremental", "trip_incremental_fares",
                  "trip_fare_range", "trip_top_fares", "trip_pick_keys", "trip_driver_totals",
                  "trip_partition_summary", "trip_key_history", "trip_live_counts_as_of",
-                 "trip_snapshot_diff"]),
+                 "trip_snapshot_diff", "trip_compacted_snapshot", "trip_incremental_event_time"]),
         (orders, ["message_decode", "message_key_filter", "order_payload_parse", "order_message_etl",
                   "order_message_quarantine", "message_publish", "order_batch_backfill",
                   "order_table_partitions", "order_stream_daily_status", "order_stream_user_totals",

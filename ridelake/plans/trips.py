@@ -288,6 +288,36 @@ def trip_event_time_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(replay(spark, _changes(spark, data_dir), TRIP_EVENT_TIME_SPEC).snapshot())
 
 
+def trip_compacted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merge-on-read trips table compacted half-way through the log, read at the end.
+
+    The first half of the batches is applied, the table is compacted (its resolved rows
+    become a new base commit), then the rest is applied; reads resolve only the base and
+    the later change files, and give the same rows as the uncompacted table.
+    """
+    changes = _changes(spark, data_dir)
+    commits = _commits(changes)
+    middle = commits[len(commits) // 2][0]
+    table = replay(spark, changes, TRIP_MOR_SPEC, upto=middle)
+    table.compact(f"{int(middle) + 1:017d}")
+    table.apply_log(changes.where(F.col(COMMIT) > F.lit(middle)), COMMIT, OP)
+    return _out(table.snapshot())
+
+
+def trip_incremental_event_time(spark: SparkSession, data_dir: str, begin: str | None = None) -> DataFrame:
+    """Rows of the event-time trips table whose chosen version was written after ``begin``
+    (default: the oldest of the table's listed live commits, as for the commit-order
+    table). A newer commit can lose to an older row, so the whole table is resolved before
+    filtering on ``_commit_time``."""
+    table = replay(spark, _changes(spark, data_dir), TRIP_EVENT_TIME_SPEC)
+    if begin is None:
+        listed = [r[0] for r in table.commits(50).collect()]
+        if not listed:
+            return _out(table.snapshot()).limit(0)
+        begin = listed[-1]
+    return _out(table.incremental(begin))
+
+
 def _middle_commit_text(changes: DataFrame) -> str:
     commits = _commits(changes)
     c = commits[len(commits) // 2][0]
@@ -642,3 +672,9 @@ SELECT coalesce(a.partitionpath, b.partitionpath) AS partitionpath, coalesce(a.u
        a._commit_time AS commit_from, b._commit_time AS commit_to
 FROM a FULL JOIN b ON a.partitionpath = b.partitionpath AND a.uuid = b.uuid
 WHERE a._commit_time IS DISTINCT FROM b._commit_time"""
+
+TRIP_COMPACTED_SNAPSHOT_REFERENCE_SQL = TRIP_SNAPSHOT_REFERENCE_SQL
+
+TRIP_INCREMENTAL_EVENT_TIME_REFERENCE_SQL = (
+    TRIP_EVENT_TIME_SNAPSHOT_REFERENCE_SQL + " AND commit_time > (SELECT min(c) FROM (SELECT DISTINCT "
+    "commit_time AS c FROM r WHERE rn = 1 ORDER BY c DESC LIMIT 50))")

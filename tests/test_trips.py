@@ -39,6 +39,8 @@ STORED = [
     (T.trip_commits, T.TRIP_COMMITS_REFERENCE_SQL),
     (T.trip_incremental, T.TRIP_INCREMENTAL_REFERENCE_SQL),
     (T.trip_incremental_fares, T.TRIP_INCREMENTAL_FARES_REFERENCE_SQL),
+    (T.trip_compacted_snapshot, T.TRIP_COMPACTED_SNAPSHOT_REFERENCE_SQL),
+    (T.trip_incremental_event_time, T.TRIP_INCREMENTAL_EVENT_TIME_REFERENCE_SQL),
 ]
 
 
