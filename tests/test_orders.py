@@ -153,3 +153,23 @@ def test_micro_batch_delivered_twice_changes_nothing(spark, small):
     assert again.skipped == 1
     assert sorted(map(tuple, table.snapshot().collect())) == before
     assert table.completed().count() == commits
+
+
+def test_named_stream_runs_until_stopped(spark, small):
+    records = O._records(spark, small)
+    topic = FileTopic(new_work_dir(spark, "topic-live"), records_per_file=400)
+    topic.publish_records(records.where(F.col("offset") < 40))
+    table = S.order_table(spark, new_work_dir(spark, "orders-live"))
+    query, writer = S.start_order_stream(topic.read_stream(spark, "earliest"), table,
+                                         new_work_dir(spark, "checkpoint-live"), "live_orders",
+                                         available_now=False, processing_time="1 second")
+    try:
+        assert query.name == "live_orders" and query.isActive
+        query.processAllAvailable()
+        topic.publish_records(records.where(F.col("offset") >= 40))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = sorted(map(tuple, O.order_table_rows(records).collect()))
+    assert sorted(map(tuple, table.snapshot().select(*O.ORDER_COLUMNS).collect())) == expected
+    assert writer.committed >= 2
