@@ -283,12 +283,9 @@ class KeyedTable:
                      F.col("stream_id").cast("string"), F.col("batch_id").cast("bigint"))
              .coalesce(1).write.mode("append").json(self.timeline_path))
 
-    def _complete(self, instants: list[str] | None = None, instant_col: DataFrame | None = None) -> None:
-        req = self.timeline().where(F.col("state") == F.lit(REQUESTED))
-        if instants is not None:
-            req = req.where(F.col("instant").isin(instants))
-        if instant_col is not None:
-            req = req.join(instant_col, "instant", "left_semi")
+    def _complete(self, instants: list[str]) -> None:
+        req = (self.timeline().where(F.col("state") == F.lit(REQUESTED))
+               .where(F.col("instant").isin(instants)))
         self._timeline_rows(req.dropDuplicates(["instant"]), COMPLETED)
 
     def latest_instant(self) -> str | None:
@@ -433,22 +430,24 @@ class KeyedTable:
         valid, rejected = self._split(log)
         versions = V.precombine(valid, SLICE, spec.identity, spec.precombine)
 
+        # The request records come from the commit list already on the driver.
+        listed_df = self.spark.createDataFrame(
+            listed, StructType([StructField(SLICE, StringType()), StructField(OP, StringType())]))
         if spec.table_type == MERGE_ON_READ:
             rows = versions.withColumn(COMMIT_TIME, F.col(SLICE))
-            partitions = commits.select(SLICE, F.array().cast("array<string>").alias("partitions"))
+            requested = listed_df.withColumn("partitions", F.array().cast("array<string>"))
         else:
             rows, slices = self._replayed_slices(versions, commits)
             partitions = slices.groupBy(SLICE).agg(F.collect_set(p).alias("partitions"))
-
-        requested = (commits.join(partitions, SLICE, "left")
-                     .select(F.col(SLICE).alias("instant"), F.col(OP).alias("operation"),
-                             F.coalesce("partitions", F.array().cast("array<string>")).alias("partitions"),
-                             F.lit(None).cast("string").alias("stream_id"),
-                             F.lit(None).cast("bigint").alias("batch_id")))
+            requested = listed_df.join(partitions, SLICE, "left").withColumn(
+                "partitions", F.coalesce("partitions", F.array().cast("array<string>")))
+        requested = requested.select(
+            F.col(SLICE).alias("instant"), F.col(OP).alias("operation"), "partitions",
+            F.lit(None).cast("string").alias("stream_id"), F.lit(None).cast("bigint").alias("batch_id"))
         self._timeline_rows(requested, REQUESTED)
         rejected.drop(OP).write.mode("append").partitionBy(SLICE).parquet(self.quarantine_path)
         self._write_rows(rows, self.data_path, [SLICE, p])
-        self._complete(instant_col=commits.select(F.col(SLICE).alias("instant")))
+        self._complete(instants=[instant for instant, _ in listed])
 
     def _replayed_slices(self, versions: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Copy-on-write slices of every commit of a log, from the records' version spans.
