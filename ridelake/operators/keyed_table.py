@@ -29,6 +29,10 @@ replace a newer row).
 
 The table spec (record key, partition field, precombine fields, type, ordering) is given
 by the caller on every open, as with any Spark data source's options.
+
+One writer at a time is assumed (one batch job or one streaming query per table); readers
+may run at any time. A writer that dies mid-commit leaves a requested but never completed
+commit, whose folder readers ignore; the next commit simply takes a later instant.
 """
 
 from __future__ import annotations
