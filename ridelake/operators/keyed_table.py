@@ -262,9 +262,12 @@ class KeyedTable:
         """Distinct ``_commit_time`` values of live rows, newest first, at most ``limit``."""
         name = view or f"keyed_table_{uuid.uuid4().hex[:12]}"
         self.snapshot().createOrReplaceTempView(name)
-        return self.spark.sql(
+        result = self.spark.sql(
             f"SELECT DISTINCT {COMMIT_TIME} AS commit_time FROM {name} "
             f"ORDER BY commit_time DESC LIMIT {int(limit)}")
+        if view is None:
+            self.spark.catalog.dropTempView(name)
+        return result
 
     def quarantine(self) -> DataFrame:
         """Rows that commits rejected, with the ``commit`` that received them."""

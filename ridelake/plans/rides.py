@@ -248,7 +248,9 @@ PRICE_REPORT_SQL = (
 def _sql_over_table(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     view = unique_name(RIDE_VIEW)
     _table(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(sql.format(table=view))
+    result = spark.sql(sql.format(table=view))
+    spark.catalog.dropTempView(view)  # the query is analysed; the name is no longer needed
+    return result
 
 
 def sql_report_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -363,7 +363,9 @@ def trip_incremental_fares(spark: SparkSession, data_dir: str, begin: str | None
     """Incremental rows with fare above 20, five columns, selected with SQL."""
     view = unique_name("trips_incremental")
     _incremental(spark, data_dir, begin).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT _commit_time, fare, begin_lon, begin_lat, ts FROM {view} WHERE fare > 20.0")
+    result = spark.sql(f"SELECT _commit_time, fare, begin_lon, begin_lat, ts FROM {view} WHERE fare > 20.0")
+    spark.catalog.dropTempView(view)
+    return result
 
 
 def fare_range(trips: DataFrame, low: float = 20.0, high: float = 50.0) -> DataFrame:
