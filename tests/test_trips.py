@@ -137,6 +137,9 @@ def test_commits_match_dictionary_model(spark, seed):
     middle = history[3][0]
     assert _as_dict(tables[COPY_ON_WRITE].as_of(middle)) == _model(history[:4])
     assert _as_dict(tables[MERGE_ON_READ].as_of(middle)) == _model(history[:4])
+    newest = history[-1][0]
+    for table in tables.values():
+        assert _as_dict(table.as_of(newest)) == expected
 
 
 @pytest.mark.parametrize("seed", [4])
