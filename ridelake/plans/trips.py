@@ -223,7 +223,7 @@ def trip_delete(spark: SparkSession, data_dir: str, delete_commit: str | None =
     previous = max((c for c, _ in commits if c < instant), default=None)
     table = replay(spark, changes, before=instant)
     table.commit(_batch(changes, instant), instant, V.DELETE)
-    before = table.as_of(previous) if previous else table.as_of("00000000000000000")
+    before = table.as_of(previous) if previous else table.snapshot().limit(0)
     requested = _valid(_batch(changes, instant)).select(*IDENTITY).distinct()
     missing = requested.join(before.select(*IDENTITY), IDENTITY, "left_anti")
     count = F.count(F.lit(1))
