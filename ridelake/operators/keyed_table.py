@@ -290,6 +290,15 @@ class KeyedTable:
                      F.col("stream_id").cast("string"), F.col("batch_id").cast("bigint"))
              .coalesce(1).write.mode("append").json(self.timeline_path))
 
+    def _timeline_record(self, instant: str, operation: str, partitions: list[str], state: str,
+                         stream_id: str | None = None, batch_id: int | None = None) -> None:
+        """Append one timeline record built on the driver (one commit's metadata)."""
+        row = [(instant, operation, sorted(partitions), stream_id, batch_id)]
+        schema = StructType([StructField("instant", StringType()), StructField("operation", StringType()),
+                             TIMELINE_SCHEMA["partitions"], StructField("stream_id", StringType()),
+                             TIMELINE_SCHEMA["batch_id"]])
+        self._timeline_rows(self.spark.createDataFrame(row, schema), state)
+
     def _complete(self, instants: list[str]) -> None:
         req = (self.timeline().where(F.col("state") == F.lit(REQUESTED))
                .where(F.col("instant").isin(instants)))
@@ -331,28 +340,29 @@ class KeyedTable:
 
         if spec.table_type == COPY_ON_WRITE:
             # Partition values this commit rewrites: those its batch names, and for an
-            # overwrite also every partition holding a slice, so that all are emptied.
+            # overwrite also every partition holding a slice, so that all are emptied. The
+            # list is one commit's metadata (at most the table's partition values).
             touched = valid.select(p).distinct()
             if operation == "overwrite":
                 existing = self.completed().select(F.explode("partitions").alias(p))
                 touched = touched.union(existing).distinct()
+            partitions = [r[0] for r in touched.collect()]
+            touched = self.spark.createDataFrame([(v,) for v in partitions],
+                                                 StructType([StructField(p, StringType())]))
             rows = self._merged_slices(self.snapshot(), reduced, touched, instant, operation)
-            partitions = touched.agg(F.collect_set(p).alias("partitions"))
         else:
             # Merge-on-read readers never choose slices, so the record names no partitions
             # and writing it needs no pass over the batch.
             rows = reduced.withColumn(COMMIT_TIME, F.lit(instant)).withColumn(OP, F.lit(operation))
-            partitions = self.spark.range(1).select(F.array().cast("array<string>").alias("partitions"))
+            partitions = []
 
-        requested = partitions.select(
-            F.lit(instant).alias("instant"), F.lit(operation).alias("operation"), "partitions",
-            F.lit(stream_id).cast("string").alias("stream_id"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        self._timeline_rows(requested, REQUESTED)
+        # Both records are built from the same values, so completing a commit never reads
+        # the timeline back (whose files grow with the number of commits).
+        self._timeline_record(instant, operation, partitions, REQUESTED, stream_id, batch_id)
         if quarantine:
             rejected.write.mode("append").parquet(f"{self.quarantine_path}/{SLICE}={instant}")
         self._write_rows(rows, f"{self.data_path}/{SLICE}={instant}", [p])
-        self._complete(instants=[instant])
+        self._timeline_record(instant, operation, partitions, COMPLETED, stream_id, batch_id)
         return instant
 
     def compact(self, instant: str) -> str:
@@ -369,13 +379,9 @@ class KeyedTable:
         if latest is not None and instant <= latest:
             raise ValueError(f"commit instant {instant} is not after the latest commit {latest}")
         rows = self.snapshot().withColumn(OP, F.lit("upsert"))
-        requested = self.spark.range(1).select(
-            F.lit(instant).alias("instant"), F.lit(V.COMPACT).alias("operation"),
-            F.array().cast("array<string>").alias("partitions"),
-            F.lit(None).cast("string").alias("stream_id"), F.lit(None).cast("bigint").alias("batch_id"))
-        self._timeline_rows(requested, REQUESTED)
+        self._timeline_record(instant, V.COMPACT, [], REQUESTED)
         self._write_rows(rows, f"{self.data_path}/{SLICE}={instant}", [self.spec.partition_field])
-        self._complete(instants=[instant])
+        self._timeline_record(instant, V.COMPACT, [], COMPLETED)
         return instant
 
     def _merged_slices(self, current: DataFrame, reduced: DataFrame, touched: DataFrame,
@@ -454,7 +460,10 @@ class KeyedTable:
         self._timeline_rows(requested, REQUESTED)
         rejected.drop(OP).write.mode("append").partitionBy(SLICE).parquet(self.quarantine_path)
         self._write_rows(rows, self.data_path, [SLICE, p])
-        self._complete(instants=[instant for instant, _ in listed])
+        if spec.table_type == MERGE_ON_READ:
+            self._timeline_rows(requested, COMPLETED)
+        else:
+            self._complete(instants=[instant for instant, _ in listed])
 
     def _replayed_slices(self, versions: DataFrame, commits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Copy-on-write slices of every commit of a log, from the records' version spans.
