@@ -184,16 +184,16 @@ class KeyedTable:
         done = self.completed(as_of).select(F.col("instant").alias(SLICE))
         return rows.join(done, SLICE, "left_semi")
 
-    def _read_plan(self, as_of: str | None = None) -> tuple[str, bool]:
-        """From the timeline (table metadata): the newest completed overwrite or compaction
-        at or before ``as_of`` ('' if none), and whether a delete commit follows it."""
-        done = self.completed(as_of)
-        op = F.col("operation")
-        row = done.agg(F.max(F.when(op.isin(V.OVERWRITE, V.COMPACT), F.col("instant"))).alias("base"),
-                       F.max(F.when(op == F.lit(V.DELETE), F.col("instant"))).alias("last_delete")).first()
-        base = (row["base"] if row else None) or ""
-        last_delete = row["last_delete"] if row else None
-        return base, last_delete is not None and last_delete > base
+    def _read_plan(self, as_of: str | None = None) -> tuple[str, bool, list[str]]:
+        """From the timeline (table metadata, one small read): the newest completed overwrite
+        or compaction at or before ``as_of`` ('' if none), whether a delete commit follows
+        it, and the completed instants from that base on."""
+        rows = self.completed(as_of).select("instant", "operation").collect()
+        bases = [r["instant"] for r in rows if r["operation"] in BASE_OPERATIONS]
+        base = max(bases) if bases else ""
+        live = sorted(r["instant"] for r in rows if r["instant"] >= base)
+        deletes = any(r["operation"] == V.DELETE and r["instant"] > base for r in rows)
+        return base, deletes, live
 
     def base_instant(self, as_of: str | None = None) -> str:
         """The newest completed overwrite or compaction at or before ``as_of``, else ''.
@@ -220,10 +220,10 @@ class KeyedTable:
                       .groupBy(spec.partition_field).agg(F.max("instant").alias(SLICE)))
             rows = self.versions(t).join(slices, [SLICE, spec.partition_field], "left_semi")
             return self._output(rows)
-        versions = self.versions(t)
-        base, deletes = self._read_plan(t)
-        if base:
-            versions = versions.where(F.col(SLICE) >= F.lit(base))
+        base, deletes, instants = self._read_plan(t)
+        # The completed commits from the base on, as literals: the scan prunes every other
+        # commit folder before reading, and no second pass over the timeline is needed.
+        versions = self.stored_rows().where(F.col(SLICE).isin(instants))
         if spec.ordering == EVENT_TIME and not deletes:
             # Without deletes every version counts: one aggregation, combined map-side.
             live = V.latest_per_key(versions, spec.identity, spec.resolve_order())
@@ -247,13 +247,11 @@ class KeyedTable:
         b = instant_digits(begin)
         spec = self.spec
         if spec.table_type == MERGE_ON_READ and spec.ordering == COMMIT_ORDER:
-            versions = self.versions(None, after=b)
-            base = self.base_instant()
-            if base > b:
-                # Rows of a later overwrite or compaction hold every live record; older
-                # folders no longer count. Unchanged records keep their earlier
-                # _commit_time there and are filtered out below.
-                versions = versions.where(F.col(SLICE) >= F.lit(base))
+            # Rows of a later overwrite or compaction hold every live record; older folders
+            # no longer count. Unchanged records keep their earlier _commit_time there and
+            # are filtered out below.
+            _, _, instants = self._read_plan(None)
+            versions = self.stored_rows().where(F.col(SLICE).isin([i for i in instants if i > b]))
             live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP)
             return self._output(live).where(F.col(COMMIT_TIME) > F.lit(b))
         return self.snapshot().where(F.col(COMMIT_TIME) > F.lit(b))
