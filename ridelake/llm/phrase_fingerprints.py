@@ -14,6 +14,7 @@ Null counts as empty; an empty text has an empty fingerprint, which is like othe
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -22,8 +23,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ridelake.llm.texts import BLOCK_BYTES
-
+#: Characters of text handled at once in a Python worker.
+BLOCK_CHARS = 1 << 20
 #: Hashes in a fingerprint.
 SKETCH = 48
 #: Levels of phrases; one of the last level has about 30 bytes.
@@ -37,43 +38,57 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
 def toss_coins(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Small labels that differ between neighbours, given that the symbols do.
 
     ``first`` marks the places where texts begin; they have no left neighbour.
     """
-    labels = symbols.astype(np.uint64)
+    labels = symbols
     for _ in range(4):  # 64 bits, then up to 128, 14, 8 and 6 labels
         left = np.empty_like(labels)
         left[1:] = labels[:-1]
         left[first] = ~labels[first]
-        lowest = (labels ^ left) & (~(labels ^ left) + np.uint64(1))
-        place = np.frexp(lowest.astype(np.float64))[1].astype(np.uint64) - np.uint64(1)
+        differing = labels ^ left
+        lowest = differing & (~differing + differing.dtype.type(1))
+        place = np.bitwise_count(lowest - lowest.dtype.type(1)).astype(np.uint8)
         labels = 2 * place + ((labels & lowest) != 0)
-    return labels.astype(np.uint8)
+    return labels
+
+
+@functools.cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the multiplier, and those of its inverse."""
+    inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x)])) for x in (MULTIPLIER, inverse))
 
 
 def group_phrases(symbols: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the phrases of all texts, and where each text's phrases begin and end."""
-    # A run of one symbol becomes a symbol of its own, so that neighbours differ.
+    """Names of the phrases of all texts, and where each text's phrases begin and end.
+
+    ``symbols`` are bytes, or the names of shorter phrases as unsigned 64-bit integers.
+    """
+    # A run of one symbol counts as one, so that neighbours differ.
     starts = np.empty(len(symbols), bool)
     starts[1:] = symbols[1:] != symbols[:-1]
     starts[borders[:-1]] = True
     at = np.flatnonzero(starts)
-    lengths = np.diff(at, append=len(symbols)).astype(np.uint64)
-    runs = np.where(lengths > 1, mixed(symbols[at] + lengths * MULTIPLIER), symbols[at])
-    borders = np.searchsorted(at, borders)
-    # Two neighbouring runs can only be equal through a hash collision; the label is then 0.
+    runs, borders = symbols[at], np.searchsorted(at, borders)
     labels = toss_coins(runs, borders[:-1])
     begins = np.zeros(len(runs), bool)
     begins[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
     begins[borders[1:] - 1] = False  # a text's last symbol has no right neighbour
     begins[borders[:-1]] = True
+    hashes = BYTE_HASHES[runs] if runs.dtype == np.uint8 else mixed(runs)
+    lengths = np.diff(at, append=len(symbols))
+    long = np.flatnonzero(lengths > 1)
+    hashes[long] = mixed(hashes[long] + lengths[long].astype(np.uint64) * MULTIPLIER)
     at = np.flatnonzero(begins)
-    size = np.diff(at, append=len(runs))
-    place = np.arange(len(runs)) - np.repeat(at, size)
-    powers = np.cumprod(np.full(int(size.max()), MULTIPLIER))
-    return mixed(np.add.reduceat(mixed(runs) * powers[place], at)), np.searchsorted(at, borders)
+    powers, inverses = _powers(1 << (len(runs) - 1).bit_length())
+    names = np.add.reduceat(hashes * powers[:len(runs)], at) * inverses[at]
+    return mixed(names), np.searchsorted(at, borders)
 
 
 def fingerprints(texts: list[bytes]) -> list[np.ndarray]:
@@ -82,7 +97,7 @@ def fingerprints(texts: list[bytes]) -> list[np.ndarray]:
     full = np.flatnonzero(sizes)
     found = [np.empty(0, np.uint32)] * len(texts)
     if len(full):
-        symbols = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)
+        symbols = np.frombuffer(b"".join(texts), np.uint8)
         borders = np.concatenate([[0], np.cumsum(sizes[full])])
         for _ in range(LEVELS):
             symbols, borders = group_phrases(symbols, borders)
@@ -96,9 +111,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The estimated share of phrases that two texts have in common."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    smallest = np.union1d(a, b)[:SKETCH if max(len(a), len(b)) >= SKETCH else None]
-    common = np.isin(smallest, np.intersect1d(a, b, assume_unique=True)).sum()
-    return float(2 * common / (len(smallest) + common))
+    one, other = set(a.tolist()), set(b.tolist())
+    smallest = sorted(one | other)
+    if max(len(a), len(b)) >= SKETCH:
+        smallest = smallest[:SKETCH]
+    common = len(one & other & set(smallest))
+    return 2 * common / (len(smallest) + common)
 
 
 def as_text(fingerprint: np.ndarray) -> str:
@@ -127,7 +145,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if before and before[0] == part:
                 held.append((before[1], before[2], text))
                 size += len(text)
-            if held and (size > BLOCK_BYTES or tail):
+            if held and (size > BLOCK_CHARS or tail):
                 yield _compare(held)
                 held, size = [], 0
             before = None if tail else (part, doc_id, text)

@@ -15,7 +15,7 @@ def test_phrases_do_not_depend_on_offset():
     passage = words(1, 400).encode()
     names = []
     for before in (b"", b"x", words(2, 50).encode(), b"aaaaaaaaaaaaaa"):
-        symbols = np.frombuffer(before + passage, np.uint8).astype(np.uint64)
+        symbols = np.frombuffer(before + passage, np.uint8)
         borders = np.array([0, len(symbols)])
         for _ in range(pf.LEVELS):
             symbols, borders = pf.group_phrases(symbols, borders)
