@@ -133,7 +133,7 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text"), fingerprint(text).alias("fingerprint"))
     shared = shared_fingerprints(texts.select("fingerprint")).checkpoint()
-    return (probably_in(texts, "fingerprint", shared).join(shared, "fingerprint", "left_semi")
+    return (probably_in(texts, "fingerprint", shared).join(shared, "fingerprint")
             .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
             .where("group_size > 1")
             .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
