@@ -59,7 +59,7 @@ def toss_coins(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 @functools.cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of the multiplier, and those of its inverse."""
     inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x)])) for x in (MULTIPLIER, inverse))
@@ -86,7 +86,7 @@ def group_phrases(symbols: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray,
     long = np.flatnonzero(lengths > 1)
     hashes[long] = mixed(hashes[long] + lengths[long].astype(np.uint64) * MULTIPLIER)
     at = np.flatnonzero(begins)
-    powers, inverses = _powers(1 << (len(runs) - 1).bit_length())
+    powers, inverses = powers_of(1 << (len(runs) - 1).bit_length())
     names = np.add.reduceat(hashes * powers[:len(runs)], at) * inverses[at]
     return mixed(names), np.searchsorted(at, borders)
 
