@@ -10,8 +10,7 @@ repeats throughout. What remains are the edges of repeated passages. Their suffi
 * dealt out by sampled splitters (Spark's range partitioning) over their anchors,
 * sorted in each bucket by leading bytes and then by a digest of the rest, so that equal ones
   become neighbours,
-* compared across buckets where an anchor lies at a border, which also spreads an anchor with
-  very many stretches over many tasks.
+* compared across buckets for anchors with so many stretches that they are spread over several.
 
 Matches are judged on the input, overlap, and never cross texts. Null counts as empty. Equal
 texts have equal results, so repeated rows and ids, or null ids, need no care; other columns are
@@ -37,6 +36,8 @@ STRETCH = 256
 BLOCK_BYTES = 1 << 20
 #: Bytes of stretches that a task sorts at once, unless one anchor has more.
 BUCKET_BYTES = 4 << 20
+#: Different stretches of one anchor that a bucket takes; more are spread over several buckets.
+ANCHOR_STRETCHES = 20_000
 
 
 def string_hashes(flat: np.ndarray, length: int) -> np.ndarray:
@@ -110,12 +111,15 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = [data[p["start"]:p["start"] + p["windows"] + LENGTH - 1] for p in parts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([key] * len(parts), pa.int64()),
-                 pa.array([p["start"] for p in parts], pa.int32()), pa.array([p["copied"] for p in parts], pa.bool_()),
-                 pa.array(cut, pa.binary())], ["anchor", "text_key", "start", "copied", "data"])
+                 pa.array([p["start"] for p in parts], pa.int32()), pa.array([p["buckets"] for p in parts], pa.int64()),
+                 pa.array(cut, pa.binary())], ["anchor", "text_key", "start", "buckets", "data"])
 
 
-def _compared(rows: pa.Table, open_anchors: set[int]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of all stretches; report repeated windows, and all at open anchors."""
+def _compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of all stretches and report repeated windows.
+
+    Of anchors that other buckets have too, each different window is listed for comparison.
+    """
     flat, borders = flat_bytes(rows.column("data").combine_chunks().cast(pa.large_binary()))
     digests = string_hashes(flat, LENGTH)
     counts = np.diff(borders) - LENGTH + 1
@@ -131,29 +135,28 @@ def _compared(rows: pa.Table, open_anchors: set[int]) -> Iterator[pa.RecordBatch
     repeated = np.zeros(len(at), bool)
     repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
     start = rows.column("start").to_numpy()[row] + offset
-    key, copied = rows.column("text_key").to_numpy()[row], rows.column("copied").to_numpy(zero_copy_only=False)[row]
-    is_open = np.isin(rows.column("anchor").to_numpy(), list(open_anchors))[row]
+    key = rows.column("text_key").to_numpy()[row]
     # Neighbouring repeated windows of a stretch are reported as one span.
-    wanted = repeated & ~copied & ~is_open
-    begins = wanted & ~np.append(False, wanted[:-1] & (row[1:] == row[:-1]))
-    stops = wanted & ~np.append(wanted[1:] & (row[1:] == row[:-1]), False)
+    begins = repeated & ~np.append(False, repeated[:-1] & (row[1:] == row[:-1]))
+    stops = repeated & ~np.append(repeated[1:] & (row[1:] == row[:-1]), False)
     names = ["text_key", "first", "last", "window"]
     yield pa.RecordBatch.from_arrays(
         [pa.array(key[begins]), pa.array(start[begins].astype(np.int32)),
          pa.array((start[stops] + LENGTH).astype(np.int32)), pa.nulls(int(begins.sum()), pa.int64())], names)
-    if is_open.any():
-        window = mixed(digests[is_open] + lead[is_open] * MULTIPLIER).view(np.int64)
+    one_each = order[np.append(True, ~equal)] if len(order) else order
+    shared = one_each[(rows.column("buckets").to_numpy() > 1)[row[one_each]]]
+    if len(shared):
+        window = mixed(digests[shared] + lead[shared] * MULTIPLIER).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key[is_open]), pa.array(start[is_open].astype(np.int32)),
-             pa.array((start[is_open] + LENGTH).astype(np.int32)), pa.array(window)], names)
+            [pa.array(key[shared]), pa.array(start[shared].astype(np.int32)),
+             pa.array((start[shared] + LENGTH).astype(np.int32)), pa.array(window)], names)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bucket's stretches come in order of their anchors; its first and last may go on elsewhere."""
-    held, size, first = [], 0, None
+    """A bucket's stretches come in order of their anchors, and are sorted some anchors at a time."""
+    held, size = [], 0
     for batch in batches:
         if batch.num_rows:
-            first = batch.column("anchor")[0].as_py() if first is None else first
             held.append(batch)
             size += batch.nbytes
         if size > BUCKET_BYTES:
@@ -161,15 +164,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchors = rows.column("anchor").to_numpy()
             whole = int(np.searchsorted(anchors, anchors[-1]))  # rows before the last anchor
             if whole:
-                yield from _compared(rows.slice(0, whole), {first})
+                yield from _compared(rows.slice(0, whole))
                 held = rows.slice(whole).to_batches()
             size = sum(b.nbytes for b in held) if whole else 0
     if held:
-        rows = pa.Table.from_batches(held)
-        yield from _compared(rows, {first, rows.column("anchor")[-1].as_py()})
+        yield from _compared(pa.Table.from_batches(held))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, anchor_stretches: int = ANCHOR_STRETCHES) -> DataFrame:
     """Spans of repeated bytes: ``text_key``, ``first``, ``last`` (exclusive); they may overlap.
 
     ``texts`` has ``text_key``, a hash of the text, and ``text`` without nulls.
@@ -189,15 +191,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
              .select("text_key", F.col("start").alias("first"), (F.expr("start + windows") + LENGTH - 1).alias("last")))
 
     mixed_anchors = (contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("recurs").alias("recurs"))
-                     .where("kinds > 1 or recurs").select("anchor"))
+                     .where("kinds > 1 or recurs")
+                     .select("anchor", F.ceil(F.col("kinds") / anchor_stretches).alias("buckets")))
     edges = (contents.join(mixed_anchors, "anchor")
-             .select("one.*", "anchor", (F.col("n") > 1).alias("copied"))
-             .groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "anchor", "copied")).alias("parts"))
+             .select("one.*", "anchor", "buckets")
+             .groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "anchor", "buckets")).alias("parts"))
              .checkpoint())
     stretch_bytes = (probably_in(texts, "text_key", edges.select("text_key")).dropDuplicates(["text_key"])
                      .join(edges, "text_key").select("text_key", "text", "parts")
-                     .mapInArrow(_cut_out, "anchor long, text_key long, start int, copied boolean, data binary"))
-    compared = (stretch_bytes.repartitionByRange(parts, "anchor", "text_key", "start")
+                     .mapInArrow(_cut_out, "anchor long, text_key long, start int, buckets long, data binary"))
+    compared = (stretch_bytes.repartitionByRange(parts, "anchor", F.pmod("text_key", "buckets"))
                 .sortWithinPartitions("anchor")
                 .mapInArrow(_compare, "text_key long, first int, last int, window long").checkpoint())
     across = compared.where("window is not null")
@@ -228,11 +231,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, **options) -> DataFrame:
     """One row per document: its bytes, those removed and in how many runs, and what is kept."""
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    spans = (repeated_spans(texts.select("text_key", "text")).groupBy("text_key")
+    spans = (repeated_spans(texts.select("text_key", "text"), **options).groupBy("text_key")
              .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     return (texts.join(spans, "text_key", "left").select("doc_id", "text", "spans")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -20,10 +20,10 @@ def brute(texts):
     return found
 
 
-def check(spark, texts, parts=3):
+def check(spark, texts, parts=3, **options):
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, text_key string")
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
-             for r in rp.without_repeats(rows.repartition(parts)).collect()}
+             for r in rp.without_repeats(rows.repartition(parts), **options).collect()}
     assert [found[i] for i in range(len(texts))] == brute(texts)
 
 
@@ -46,7 +46,9 @@ def test_passages_copies_and_edits(spark, odd_texts, seed):
 def test_one_passage_in_all_texts(spark):
     rng = random.Random(3)
     passage = prose(rng, 70)
-    check(spark, [prose(rng, 20) + passage + prose(rng, 20) for _ in range(400)], parts=8)
+    texts = [prose(rng, 20) + passage + prose(rng, 20) for _ in range(400)]
+    check(spark, texts, parts=8)
+    check(spark, texts, parts=8, anchor_stretches=30)  # spread over buckets
 
 
 def test_empty_table_and_stored_documents(spark, small):
