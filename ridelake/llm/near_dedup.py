@@ -8,8 +8,10 @@ points above w are left out, so that the work hardly grows with the weight; draw
 time by which all registers are filled.
 
 Texts that agree in a band of registers are compared on their whole multisets. Comparing all
-pairs of a band is not needed to find the classes: members are first compared with one leader,
-and only texts that still belong to different classes with each other.
+pairs of a band is not needed to find the classes: in each round a text is compared with one
+leader, at first the one that shares most bands with others. In the end the texts of a band that
+still belong to different classes are compared with each other, in blocks that bound what a task
+holds, and only the links found leave the task.
 
 Equal texts are always one class, null counts as empty. Texts without words are like no other text.
 The row with the greatest ``doc_id`` represents its class; a null id comes back as it is. Other
@@ -27,15 +29,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ridelake.llm.components import connected_components
 from ridelake.llm.exact_dedup import probably_in
 from ridelake.llm.phrase_fingerprints import BYTE_HASHES, MULTIPLIER, mixed, powers_of
-from ridelake.llm.texts import flat_bytes, text_blocks
+from ridelake.llm.texts import flat_bytes, sum_runs, text_blocks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 5 registers find texts of similarity 0.8 with a probability of 0.9999.
 BANDS, ROWS = 24, 5
 BLOCK_BYTES = 2 << 20
-#: Rounds in which a band's texts are compared with one leader each.
+#: Rounds in which a text is compared with one leader.
 LEADER_ROUNDS = 2
+#: Texts of a band that are compared with each other in one task.
+BLOCK_TEXTS = 1_000
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -127,37 +131,90 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles as sorted 32-bit hashes, repeats included."""
+    """Each text's shingles as sorted distinct 32-bit hashes; a repeated one has a hash for each time."""
     for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
         hashes, borders = shingles(*flat_bytes(block.column("text")))
-        small = (hashes >> np.uint64(32)).astype("<u4")
-        sets = [np.sort(small[a:b]).tobytes() for a, b in zip(borders[:-1], borders[1:])]
+        sets = []
+        for a, b in zip(borders[:-1], borders[1:]):
+            values = np.sort(hashes[a:b])
+            first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+            time = np.arange(len(values)) - np.repeat(first, np.diff(first, append=len(values)))
+            sets.append(np.unique((mixed(values + time.astype(np.uint64) * MULTIPLIER) >> np.uint64(32)).astype("<u4")).tobytes())
         yield pa.RecordBatch.from_arrays([block.column("text_key"), pa.array(sets, pa.binary())], ["text_key", "shingles"])
 
 
-def similarity(a: bytes, b: bytes) -> float:
-    """Weighted Jaccard similarity of two sorted multisets."""
-    x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-    merged = np.concatenate([x, y])
-    merged.sort(kind="stable")
-    values, total = np.unique(merged, return_counts=True)
-    in_x = np.searchsorted(x, values, "right") - np.searchsorted(x, values, "left")
-    common = np.minimum(in_x, total - in_x).sum()
-    return float(common / (len(merged) - common)) if len(merged) else 0.0
+def similarities(one: np.ndarray, flat: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of a sorted set to each of many that lie one after the other."""
+    place = np.minimum(np.searchsorted(one, flat), len(one) - 1)
+    common = sum_runs(one[place] == flat, borders)
+    return common / (len(one) + np.diff(borders) - common)
 
 
 def _verified(least: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [np.array([len(v) if v else 0 for v in batch.column(c).to_pylist()]) for c in ("x", "y")]
-            near = np.minimum(*sizes) >= least * np.maximum(*sizes)  # else too unlike in size
-            x, y = batch.column("x"), batch.column("y")
-            near = [ok and similarity(x[i].as_py(), y[i].as_py()) >= least for i, ok in enumerate(near.tolist())]
+            near = []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                fits = min(len(x), len(y)) >= least * max(len(x), len(y)) > 0
+                y = np.frombuffer(y, "<u4")
+                near.append(bool(fits and similarities(np.frombuffer(x, "<u4"), y, np.array([0, len(y)]))[0] >= least))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return verify
 
 
+def _block_links(least: float):
+    """Links between the texts of each group (``band``, ``i``, ``j``) that are not of one class yet."""
+
+    def links(rows: list[dict]) -> Iterator[tuple[int, int]]:
+        root = np.unique([r["root"] for r in rows], return_inverse=True)[1]
+        sides = np.array([r["block"] for r in rows])
+        apart = rows[0]["i"] != rows[0]["j"]  # then only texts of different blocks are compared
+        sets = [np.frombuffer(r["shingles"], "<u4") for r in rows]
+        flat, borders = np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+        for n, one in enumerate(sets[:-1]):
+            other = root[n + 1:] != root[n]
+            if apart:
+                other &= sides[n + 1:] != sides[n]
+            if len(one) and other.any():
+                start = borders[n + 1]
+                near = similarities(one, flat[start:], borders[n + 1:] - start) >= least
+                for m in np.flatnonzero(near & other) + n + 1:
+                    yield rows[n]["text_key"], rows[m]["text_key"]
+                    root[root == root[m]] = root[n]  # one class from now on
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+
+        def found() -> pa.RecordBatch:
+            pairs = list(links(held))
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if (row["band"], row["i"], row["j"]) != group:
+                    if len(held) > 1:
+                        yield found()
+                    group, held = (row["band"], row["i"], row["j"]), []
+                held.append(row)
+        if len(held) > 1:
+            yield found()
+
+    return compare
+
+
+def _remaining_links(rooted: DataFrame, multisets: DataFrame, least: float, block_texts: int) -> DataFrame:
+    """All links within bands between texts of different classes that change the classes."""
+    sizes = rooted.groupBy("band").agg(F.ceil(F.count("*") / block_texts).alias("blocks"))
+    block = F.pmod(F.xxhash64("text_key"), "blocks")
+    rows = (rooted.join(sizes, "band").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "block", "text_key", "root"))
+    return (rows.join(multisets, "text_key").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+            .mapInArrow(_block_links(least), "a long, b long"))
+
+
 def _links(pairs: DataFrame, multisets: DataFrame, least: float) -> DataFrame:
     """The pairs ``a``, ``b`` of text keys that are similar enough."""
     x = multisets.select(F.col("text_key").alias("a"), F.col("shingles").alias("x"))
@@ -165,17 +222,18 @@ def _links(pairs: DataFrame, multisets: DataFrame, least: float) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_verified(least), "a long, b long")
 
 
-def near_links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def near_links(texts: DataFrame, least: float = SIMILARITY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Classes of near-equal texts: ``node`` and ``root`` for every text key that is not a root.
 
     ``texts`` has ``text_key``, a hash of the text, and ``text`` without nulls.
     """
     bands = (texts.mapInArrow(_bands, "text_key long, bands array<long>").dropDuplicates(["text_key"])
              .select("text_key", F.explode("bands").alias("band")).checkpoint())
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    shared = bands.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     members = bands.join(shared, "band").checkpoint()
-    suspects = members.select("text_key").distinct()
-    multisets = (probably_in(texts, "text_key", suspects).join(suspects, "text_key").dropDuplicates(["text_key"])
+    suspects = members.groupBy("text_key").agg(F.sum("texts").alias("rank")).checkpoint()
+    members = members.drop("texts").join(suspects, "text_key")
+    multisets = (probably_in(texts, "text_key", suspects).join(suspects.select("text_key"), "text_key").dropDuplicates(["text_key"])
                  .select("text_key", "text").mapInArrow(_multisets, "text_key long, shingles binary").checkpoint())
 
     links, rooted = None, members.withColumn("root", F.col("text_key"))
@@ -187,29 +245,28 @@ def near_links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
         if rooted.isEmpty():
             break
         if step < LEADER_ROUNDS:
-            pick = F.min if step % 2 == 0 else F.max
-            leaders = rooted.groupBy("band").agg(pick(F.struct("root", "text_key")).alias("leader"))
+            rank = F.col("rank") if step == 0 else F.xxhash64("text_key", F.lit(step))
+            leaders = rooted.groupBy("band").agg(F.max(F.struct(rank.alias("rank"), "text_key", "root")).alias("leader"))
             pairs = (rooted.join(leaders, "band").where("root != leader.root")
-                     .select(F.col("leader.text_key").alias("a"), F.col("text_key").alias("b")))
+                     .groupBy(F.col("text_key").alias("b")).agg(F.max("leader").alias("leader"))
+                     .select(F.col("leader.text_key").alias("a"), "b"))
+            found = _links(pairs, multisets, least)
         else:
-            other = rooted.select("band", F.col("text_key").alias("b"), F.col("root").alias("other"))
-            pairs = rooted.join(other, "band").where("root < other").select(F.col("text_key").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _links(pairs, multisets, least)
+            found = _remaining_links(rooted, multisets, least, block_texts)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         classes = connected_components(links).checkpoint()
         rooted = (rooted.drop("root").join(classes, F.col("text_key") == F.col("node"), "left")
-                  .select("band", "text_key", F.coalesce("root", "text_key").alias("root")))
+                  .select("band", "text_key", "rank", F.coalesce("root", "text_key").alias("root")))
     if links is None:
         return texts.sparkSession.createDataFrame([], "node long, root long")
     return classes
 
 
-def near_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def near_classes(documents: DataFrame, least: float = SIMILARITY, **options) -> DataFrame:
     """One row per document: ``class_id``, the greatest ``doc_id`` of its class, and ``class_size``."""
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    classes = near_links(texts.select("text_key", "text"), least)
+    classes = near_links(texts.select("text_key", "text"), least, **options)
     rows = (texts.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
             .select("doc_id", F.coalesce("root", "text_key").alias("root")).checkpoint())
     named = rows.groupBy("root").agg(F.max("doc_id").alias("class_id"), F.count("*").alias("class_size"))

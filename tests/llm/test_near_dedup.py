@@ -40,15 +40,15 @@ def edited(rng, words, n):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_classes_match_brute_force(spark, odd_texts, seed):
+@pytest.mark.parametrize("seed, block_texts", [(1, 1000), (2, 3)])
+def test_classes_match_brute_force(spark, odd_texts, seed, block_texts):
     rng = random.Random(seed)
     texts = list(odd_texts) + ["of of of " * 100, "of of of " * 101, "long " * 30_000]
     for _ in range(25):
         words = [f"w{rng.randrange(400)}" for _ in range(rng.randint(30, 300))]
-        texts += [edited(rng, words, rng.choice([0, 0, 1, 2, 3])) for _ in range(rng.randint(1, 12))]
+        texts += [edited(rng, words, rng.choice([0, 0, 1, 2, 3, 5])) for _ in range(rng.randint(1, 12))]
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, text_key string")
-    found = {r.doc_id: r.class_id for r in nd.near_classes(rows.repartition(3)).collect()}
+    found = {r.doc_id: r.class_id for r in nd.near_classes(rows.repartition(3), block_texts=block_texts).collect()}
     assert found == brute_classes(texts)
     assert nd.without_near_copies(rows).count() == len(set(found.values()))
 
