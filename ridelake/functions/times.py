@@ -62,8 +62,8 @@ def partition_path(*parts: Column) -> Column:
 
 
 # An instant is 17 digits yyyyMMddHHmmssSSS, or the same time written yyyy-MM-dd HH:mm:ss.SSS.
-_INSTANT_DIGITS = r"^\d{17}$"
-_INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
+_INSTANT_DIGITS = r"\d{17}"
+_INSTANT_TEXT = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}"
 
 
 def instant_digits(text: str) -> str:
@@ -76,9 +76,9 @@ def instant_digits(text: str) -> str:
 
     if not isinstance(text, str):
         raise ValueError(f"instant must be text, got {type(text).__name__}")
-    if re.match(_INSTANT_DIGITS, text):
+    if re.fullmatch(_INSTANT_DIGITS, text):
         digits = text
-    elif re.match(_INSTANT_TEXT, text):
+    elif re.fullmatch(_INSTANT_TEXT, text):
         digits = re.sub(r"[^0-9]", "", text)
     else:
         raise ValueError(f"not an instant (yyyyMMddHHmmssSSS or yyyy-MM-dd HH:mm:ss.SSS): {text!r}")

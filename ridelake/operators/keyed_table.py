@@ -119,6 +119,12 @@ def _validate_instant(instant: str) -> str:
     return instant
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Pass over a path that no commit has written yet; raise any other error."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class KeyedTable:
     """A keyed, partitioned, versioned Parquet table at ``path``."""
 
@@ -154,7 +160,8 @@ class KeyedTable:
         try:
             df = (self.spark.read.schema(schema).option("basePath", self.data_path)
                   .parquet(self.data_path))
-        except AnalysisException:
+        except AnalysisException as exc:
+            _only_missing(exc)
             df = self._empty(schema)
         p = self.spec.partition_field
         return df.withColumn(p, F.coalesce(F.col(p), F.lit("")))
@@ -163,7 +170,8 @@ class KeyedTable:
         """All timeline records (one per commit state change)."""
         try:
             return self.spark.read.schema(TIMELINE_SCHEMA).json(self.timeline_path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            _only_missing(exc)
             return self._empty(TIMELINE_SCHEMA)
 
     def completed(self, as_of: str | None = None) -> DataFrame:
@@ -273,7 +281,8 @@ class KeyedTable:
         try:
             return self.spark.read.schema(schema).option("basePath", self.quarantine_path) \
                 .parquet(self.quarantine_path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            _only_missing(exc)
             return self._empty(schema)
 
     # ------------------------------------------------------------------ writing

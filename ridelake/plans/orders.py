@@ -192,18 +192,16 @@ def _topic(spark: SparkSession, data_dir: str, records_per_file: int = 20000) ->
     return topic
 
 
-# Compact the streamed order table after this many micro-batches.
-COMPACT_EVERY = 20
+# Records in a micro-batch at most, unless a job sets its own cap.
+RECORD_CAP = 100_000
 
 
-def _stream_into_table(spark: SparkSession, topic: FileTopic, cap: int | None = None,
+def _stream_into_table(spark: SparkSession, topic: FileTopic, cap: int | None = RECORD_CAP,
                        stop_after: int | None = None, table=None, checkpoint: str | None = None):
     table = table or S.order_table(spark, new_work_dir(spark, "order-table"))
     checkpoint = checkpoint or new_work_dir(spark, "order-stream-checkpoint")
     stream = topic.read_stream(spark, "earliest", cap)
-    # The stream's name is its identity across restarts, so it follows the checkpoint.
-    name = "order_ingest_" + checkpoint.rstrip("/").rsplit("-", 1)[-1][:12]
-    writer = S.run_order_stream(stream, table, checkpoint, name, stop_after, COMPACT_EVERY)
+    writer = S.run_order_stream(stream, table, checkpoint, unique_name("order_ingest"), stop_after)
     return table, checkpoint, writer
 
 
@@ -213,7 +211,7 @@ def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.snapshot().select(*ORDER_COLUMNS)
 
 
-def order_stream_rate_limited(spark: SparkSession, data_dir: str, cap: int = 100_000) -> DataFrame:
+def order_stream_rate_limited(spark: SparkSession, data_dir: str, cap: int = RECORD_CAP) -> DataFrame:
     """The ingest with at most ``cap`` records per micro-batch."""
     topic = _topic(spark, data_dir, records_per_file=max(1, cap // 5))
     table, _, writer = _stream_into_table(spark, topic, cap)
@@ -235,7 +233,7 @@ def order_stream_restart(spark: SparkSession, data_dir: str, batches: int = 6,
     topic.publish_records(records)
     table, checkpoint, first = _stream_into_table(spark, topic, per_file, stop_after)
     _, _, second = _stream_into_table(spark, topic, per_file, None, table, checkpoint)
-    commits = table.completed().groupBy("stream_id", "batch_id").count()
+    commits = table.completed().where("stream_id is not null").groupBy("stream_id", "batch_id").count()
     if commits.where(F.col("count") > 1).count():
         raise RuntimeError("a micro-batch was committed twice")
     return table.snapshot().select(*ORDER_COLUMNS)
@@ -283,10 +281,12 @@ def order_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic from its earliest to its latest offsets, previewing each micro-batch."""
     topic = _topic(spark, data_dir)
     out = new_work_dir(spark, "replay")
-    S.replay_decoded(topic.read_stream(spark, "earliest"), out, new_work_dir(spark, "replay-checkpoint"))
+    S.replay_decoded(topic.read_stream(spark, "earliest", RECORD_CAP), out, new_work_dir(spark, "replay-checkpoint"))
     try:
         kept = spark.read.parquet(out)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # an empty topic writes nothing
+            raise
         return M.decode(spark.createDataFrame([], M.ENVELOPE_SCHEMA))
     return kept.select("order_id", "message", "topic", "partition", "offset", "timestamp")
 

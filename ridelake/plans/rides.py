@@ -33,6 +33,7 @@ from ridelake.operators.rides import REPORT_COLUMNS, RIDE_TABLE_SPEC, ride_etl,
 from ridelake.session import new_work_dir, unique_name
 from ridelake.sources.csv import RIDE_ORDER_SCHEMA, read_csv
 from ridelake.sources.tables import load_table
+from ridelake.streaming.orders import next_instant
 
 # Commit instant of the ride table when the caller gives none.
 DEFAULT_RIDE_COMMIT = "20240101000000000"
@@ -56,25 +57,30 @@ def ride_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rides(spark: SparkSession, orders: DataFrame, table_path: str,
-                 commit: str = DEFAULT_RIDE_COMMIT) -> KeyedTable:
+                 commit: str | None = None) -> KeyedTable:
     """Store ride orders as a keyed ride table, replacing any earlier contents.
 
+    Lines without a readable order id are kept in the table's quarantine. Without ``commit``, a
+    new table starts at a fixed instant and a stored one gets an instant after its latest.
+
     One overwrite commit: ETL, one row per ``(partitionpath, order_id)``, one folder per
     ``partitionpath`` value. Returns the table; read it with ``snapshot()``.
     """
     table = KeyedTable(orders.sparkSession, table_path, RIDE_TABLE_SPEC)
-    table.commit(ride_etl(orders), commit, "overwrite", quarantine=False)
+    latest = table.latest_instant()
+    commit = commit or (DEFAULT_RIDE_COMMIT if latest is None else next_instant(latest))
+    table.commit(ride_etl(orders), commit, "overwrite", latest=latest or "")
     return table
 
 
-def ride_ingest(spark: SparkSession, data_dir: str, commit: str = DEFAULT_RIDE_COMMIT) -> DataFrame:
+def ride_ingest(spark: SparkSession, data_dir: str, commit: str | None = None) -> DataFrame:
     """Load the export into a new ride table and return the table as read back from storage."""
     table = ingest_rides(spark, _orders(spark, data_dir), new_work_dir(spark, "ride-table"), commit)
     return table.snapshot()
 
 
 def ride_ingest_csv(spark: SparkSession, csv_path: str, table_path: str,
-                    commit: str = DEFAULT_RIDE_COMMIT) -> KeyedTable:
+                    commit: str | None = None) -> KeyedTable:
     """The whole batch load: headered CSV export (read with the order schema) -> ETL ->
     keyed ride table replacing earlier contents."""
     return ingest_rides(spark, read_csv(spark, csv_path, RIDE_ORDER_SCHEMA), table_path, commit)
@@ -218,31 +224,24 @@ def _case_sql(column: str, labels: dict[int, str], default: str | None) -> str:
     return f"CASE {column} {whens}{tail} END"
 
 
-# Orders per product code, labelled after grouping; unmapped codes get no label.
-PRODUCT_REPORT_SQL = (
-    "WITH counts AS (SELECT product_id, count(*) AS total FROM {table} GROUP BY product_id) "
-    f"SELECT {_case_sql('product_id', PRODUCT_LABELS, None)} AS order_type, total FROM counts")
-
-# Orders per timeliness code; the label column is called order_type.
-TIMELINESS_REPORT_SQL = (
-    "WITH counts AS (SELECT type, count(*) AS total FROM {table} GROUP BY type) "
-    f"SELECT {_case_sql('type', TIMELINESS_LABELS, None)} AS order_type, total FROM counts")
-
-# Orders per traffic code with the SQL report's own labels; everything else is unknown.
-TRAFFIC_REPORT_SQL = (
-    "WITH counts AS (SELECT traffic_type, count(*) AS total FROM {table} GROUP BY traffic_type) "
-    f"SELECT {_case_sql('traffic_type', SQL_TRAFFIC_LABELS, TRAFFIC_UNKNOWN)} AS traffic_type, total "
-    "FROM counts")
-
-# One row of order counts per fee band; the last band is named 100_.
-PRICE_REPORT_SQL = (
-    "SELECT "
-    "sum(CASE WHEN pre_total_fee BETWEEN 0 AND 15 THEN 1 ELSE 0 END) AS `0_15`, "
-    "sum(CASE WHEN pre_total_fee BETWEEN 16 AND 30 THEN 1 ELSE 0 END) AS `16_30`, "
-    "sum(CASE WHEN pre_total_fee BETWEEN 31 AND 50 THEN 1 ELSE 0 END) AS `31_50`, "
-    "sum(CASE WHEN pre_total_fee BETWEEN 51 AND 100 THEN 1 ELSE 0 END) AS `51_100`, "
-    "sum(CASE WHEN pre_total_fee > 100 THEN 1 ELSE 0 END) AS `100_` "
-    "FROM {table}")
+def _label_report_sql(code: str, label: str, labels: dict[int, str], default: str | None) -> str:
+    """Orders per value of ``code``, with its label in column ``label``."""
+    return (f"SELECT {_case_sql(code, labels, default)} AS {label}, count(*) AS total "
+            f"FROM {{table}} GROUP BY {code}")
+
+
+PRODUCT_REPORT_SQL = _label_report_sql("product_id", "order_type", PRODUCT_LABELS, None)
+TIMELINESS_REPORT_SQL = _label_report_sql("type", "order_type", TIMELINESS_LABELS, None)
+TRAFFIC_REPORT_SQL = _label_report_sql("traffic_type", "traffic_type", SQL_TRAFFIC_LABELS, TRAFFIC_UNKNOWN)
+
+
+def _band_sql(column: str, name: str, low: float, high: float | None) -> str:
+    inside = f"{column} > {low}" if high is None else f"{column} BETWEEN {low} AND {high}"
+    return f"sum(if({inside}, 1, 0)) AS `{name.replace('+', '_')}`"
+
+
+# One row of order counts per fee band; SQL names the open band with an underscore.
+PRICE_REPORT_SQL = f"SELECT {', '.join(_band_sql('pre_total_fee', *band) for band in FEE_BANDS)} FROM {{table}}"
 
 
 def _sql_over_table(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:

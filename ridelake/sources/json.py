@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-CORRUPT_FIELD = "_corrupt_record"
+from pyspark.sql.types import ArrayType, StructType
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -27,13 +25,15 @@ def parse_json_column(text: Column, schema: StructType) -> tuple[Column, Column]
     fields are ignored. For a string field, a JSON number gives its shortest decimal text
     (``12.50`` gives ``12.5``).
     """
-    with_corrupt = StructType(list(schema.fields)).add(CORRUPT_FIELD, "string")
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE",
-                                              "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    # from_json stops after the first complete value, so text after the closing brace
-    # (e.g. '{"a":1} junk') would parse; such text is not one JSON object either.
+    # from_json stops after the first complete value. Read as the elements of an array, the text
+    # must be a single one: two objects, or text after the object, make more or break the array.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema),
+                           {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.get(elements, F.lit(0))
     closes = F.rtrim(F.regexp_replace(text, r"[\t\n\r ]+$", "")).endswith("}")
-    malformed = text.isNotNull() & (parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~closes)
+    opens = F.ltrim(F.regexp_replace(text, r"^[\t\n\r ]+", "")).startswith("{")
+    whole = (F.size(elements) == 1) & parsed.isNotNull() & opens & closes
+    malformed = text.isNotNull() & ~F.coalesce(whole, F.lit(False))
     record = F.when(text.isNotNull() & ~malformed,
                     F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
     return record, malformed

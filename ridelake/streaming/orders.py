@@ -7,7 +7,8 @@ time when the table is read, so the table does not depend on micro-batch boundar
 arrival order or records delivered twice.
 
 Exactly-once across restarts: Spark's checkpoint records source offsets, and every table
-commit stores the stream's identity and micro-batch id. A micro-batch that Spark delivers
+commit stores the stream's identity and micro-batch id. The identity is Spark's query id, which
+the checkpoint keeps, so several streams can fill one table. A micro-batch that Spark delivers
 again after a failure (its table commit completed but the checkpoint did not record it) is
 recognised and skipped, so the commit list never holds a batch twice.
 
@@ -40,43 +41,50 @@ class StopAfterBatches(Exception):
 
 def next_instant(last: str | None) -> str:
     """A 17-digit commit instant for now (UTC), strictly after ``last``."""
-    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:17]
-    if last is not None and now <= last:
-        now = f"{int(last) + 1:017d}"
-    return now
+    now = datetime.datetime.now(datetime.timezone.utc)
+    if last is not None:
+        after = datetime.datetime.strptime(last + "000+0000", "%Y%m%d%H%M%S%f%z")
+        now = max(now, after + datetime.timedelta(milliseconds=1))
+    return now.strftime("%Y%m%d%H%M%S%f")[:17]
 
 
 class OrderTableWriter:
     """``foreachBatch`` target that upserts each micro-batch into the order table.
 
-    ``stream_id`` names the stream (for example its query name); together with Spark's
-    batch id it identifies a micro-batch across restarts. ``compact_every`` compacts the
-    table after every that many committed micro-batches, so reads resolve only the change
-    files written since. ``stop_after`` ends the run after that many micro-batches of this
-    run have been committed.
+    Spark's query id and batch id identify a micro-batch across restarts; ``stream_id`` stands
+    in for the query id where batches do not come from a running query. ``stop_after`` ends
+    the run after that many micro-batches of this run have been committed. ``batch_sizes``
+    holds the records of each micro-batch.
     """
 
-    def __init__(self, table: KeyedTable, stream_id: str, stop_after: int | None = None,
-                 compact_every: int | None = None):
+    def __init__(self, table: KeyedTable, stream_id: str, stop_after: int | None = None):
         self.table = table
         self.stream_id = stream_id
         self.stop_after = stop_after
-        self.compact_every = compact_every
-        done = (table.completed().where(F.col("stream_id") == F.lit(stream_id))
-                .select("batch_id").collect())
-        self.applied = {r["batch_id"] for r in done}
+        self.applied: int | None = None
         self.last_instant = table.latest_instant()
         self.committed = 0
         self.skipped = 0
         self.batch_sizes: list[int] = []
 
+    def _find_applied(self, batch: DataFrame) -> int:
+        """The greatest batch id of this stream that the table holds, or -1."""
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.stream_id = query_id or self.stream_id
+        greatest = (self.table.completed().where(F.col("stream_id") == F.lit(self.stream_id))
+                    .agg(F.max("batch_id")).first()[0])
+        return -1 if greatest is None else greatest
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.applied:
+        if self.applied is None:
+            self.applied = self._find_applied(batch)
+        if batch_id <= self.applied:
             self.skipped += 1
             return
         instant = next_instant(self.last_instant)
         batch.persist()
         try:
+            self.batch_sizes.append(batch.count())
             rows = classify(batch)
             rejected = rows.where(F.col("_reason").isNotNull()).select(
                 "partition", "offset", F.col("_reason").alias("reason"),
@@ -88,24 +96,22 @@ class OrderTableWriter:
         finally:
             batch.unpersist()
         self.last_instant = instant
-        self.applied.add(batch_id)
+        self.applied = batch_id
         self.committed += 1
-        if self.compact_every and self.committed % self.compact_every == 0:
-            self.last_instant = self.table.compact(next_instant(self.last_instant))
         if self.stop_after is not None and self.committed >= self.stop_after:
             raise StopAfterBatches(f"stopped after {self.committed} micro-batches")
 
 
 def start_order_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
                        query_name: str = "order_ingest", available_now: bool = True,
-                       processing_time: str | None = None, stop_after: int | None = None,
-                       compact_every: int | None = None) -> tuple[StreamingQuery, OrderTableWriter]:
+                       processing_time: str | None = None,
+                       stop_after: int | None = None) -> tuple[StreamingQuery, OrderTableWriter]:
     """Start the named ingest query of ``records`` (a streaming DataFrame) into ``table``.
 
     ``available_now`` processes what the source holds when it starts and then stops;
     otherwise the query runs until stopped, triggering every ``processing_time``.
     """
-    writer = OrderTableWriter(table, query_name, stop_after, compact_every)
+    writer = OrderTableWriter(table, query_name, stop_after)
     stream = (records.writeStream.queryName(query_name).outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(writer))
     if available_now:
@@ -116,19 +122,16 @@ def start_order_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
 
 
 def run_order_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
-                     query_name: str = "order_ingest", stop_after: int | None = None,
-                     compact_every: int | None = None) -> OrderTableWriter:
+                     query_name: str = "order_ingest", stop_after: int | None = None) -> OrderTableWriter:
     """Run the ingest until the source is caught up (or ``stop_after`` batches) and return
-    its writer, whose counters describe the run; ``batch_sizes`` holds the input rows of
-    each micro-batch, from the query's progress reports."""
+    its writer, whose counters describe the run."""
     query, writer = start_order_stream(records, table, checkpoint, query_name, True, None,
-                                       stop_after, compact_every)
+                                       stop_after)
     try:
         query.awaitTermination()
     except Exception as exc:
         if not _stopped_on_purpose(exc):
             raise
-    writer.batch_sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
     return writer
 
 

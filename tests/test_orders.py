@@ -4,10 +4,12 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridelake.operators import messages as M
 from ridelake.plans import orders as O
 from ridelake.session import new_work_dir
+from ridelake.sources.json import parse_json_column
 from ridelake.sources.topic import FileTopic
 from ridelake.streaming import orders as S
 from tests.reference import assert_matches, duck_rows
@@ -173,3 +175,25 @@ def test_named_stream_runs_until_stopped(spark, small):
     expected = sorted(map(tuple, O.order_table_rows(records).collect()))
     assert sorted(map(tuple, table.snapshot().select(*O.ORDER_COLUMNS).collect())) == expected
     assert writer.committed >= 2
+
+
+def test_only_one_complete_json_object_is_a_payload(spark):
+    # Payloads that are deliberately not a single JSON object.
+    bad = ['{"a":"1"}{"a":"2"}', '{"a":"1"} junk}', '{"a":"1"},{"a":"2"}', '[{"a":"1"}]', "{'a':'1'}", "", "1", '{"a":',
+           '"{}"', "null"]
+    good = ['{"a":"1"}', ' {"a":"1","b":[{"c":2}]}\n', "{}"]
+    rows = spark.createDataFrame([(t,) for t in [*bad, *good, None]], "t string")
+    record, malformed = parse_json_column(F.col("t"), StructType([StructField("a", StringType())]))
+    found = {r.t: (r.m, r.a) for r in rows.select("t", malformed.alias("m"), record["a"].alias("a")).collect()}
+    assert {t: found[t] for t in bad} == dict.fromkeys(bad, (True, None))
+    assert [found[t] for t in [*good, None]] == [(False, "1"), (False, "1"), (False, None), (False, None)]
+
+
+def test_two_streams_fill_one_table(spark, small):
+    records = spark.read.parquet(f"{small}/order_messages.parquet")
+    table = S.order_table(spark, new_work_dir(spark, "shared-orders"))
+    for half in (0, 1):
+        topic = FileTopic(new_work_dir(spark, "half-topic"), 100)
+        topic.publish_records(records.where(F.pmod("offset", F.lit(2)) == half))
+        S.run_order_stream(topic.read_stream(spark, "earliest"), table, new_work_dir(spark, "half-checkpoint"))
+    assert table.snapshot().count() == O.order_batch_backfill(spark, small).count()

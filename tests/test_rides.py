@@ -135,3 +135,12 @@ def test_command_line_lists_and_runs(spark, small, capsys):
     out = new_work_dir(spark, "cli-out")
     assert main(["run", "report_product", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == R.report_product(spark, small).count()
+
+
+def test_ride_table_loads_again(spark, small):
+    path = new_work_dir(spark, "ride-reload")
+    orders = R._orders(spark, small)
+    first = R.ingest_rides(spark, orders, path).snapshot().count()
+    table = R.ingest_rides(spark, orders.limit(50), path)
+    assert 0 < table.snapshot().count() <= 50 < first
+    assert table.commits().count() == 1
