@@ -42,7 +42,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
@@ -109,8 +109,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def resolve_order(self) -> tuple[str, ...]:
-        return self.event_order or (*self.precombine, COMMIT_TIME)
+    def resolve_order(self) -> tuple[str | Column, ...]:
+        """Ordering across commits. A row stored again by a later commit counts as unchanged, so
+        the earlier commit wins a tie."""
+        return (*(self.event_order or (*self.precombine, COMMIT_TIME)), -F.col(COMMIT_TIME).cast("bigint"))
 
 
 def _validate_instant(instant: str) -> str:
@@ -223,11 +225,7 @@ class KeyedTable:
         t = instant_digits(instant) if instant is not None else None
         spec = self.spec
         if spec.table_type == COPY_ON_WRITE:
-            slices = (self.completed(t)
-                      .select(F.col("instant"), F.explode("partitions").alias(spec.partition_field))
-                      .groupBy(spec.partition_field).agg(F.max("instant").alias(SLICE)))
-            rows = self.versions(t).join(slices, [SLICE, spec.partition_field], "left_semi")
-            return self._output(rows)
+            return self._output(self._newest_slices(t))
         base, deletes, instants = self._read_plan(t)
         # The completed commits from the base on, as literals: the scan prunes every other
         # commit folder before reading, and no second pass over the timeline is needed.
@@ -241,6 +239,19 @@ class KeyedTable:
             live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP)
         return self._output(live)
 
+    def _newest_slices(self, as_of: str | None = None, after: str = "") -> DataFrame:
+        """Rows of each partition's newest slice, where commit ``after`` is older than it.
+
+        The slices' commits are table metadata (at most one for each partition value). As
+        literals they keep the scan from listing or reading any other commit folder.
+        """
+        p = self.spec.partition_field
+        newest = (self.completed(as_of).select("instant", F.explode("partitions").alias(p))
+                  .groupBy(p).agg(F.max("instant").alias(SLICE)).where(F.col(SLICE) > F.lit(after)))
+        instants = [r[0] for r in newest.select(SLICE).distinct().orderBy(SLICE).collect()]
+        return (self.stored_rows().where(F.col(SLICE).isin(instants))
+                .join(newest, [SLICE, p], "left_semi"))
+
     def snapshot(self) -> DataFrame:
         """The current table: one row per live identity with its latest version."""
         return self.as_of(None)
@@ -250,7 +261,9 @@ class KeyedTable:
 
         Under commit order on a merge-on-read table only the commit folders after ``begin``
         are read: a record's current version comes from the latest commit naming it, so
-        every changed record is named there. Otherwise the snapshot is filtered.
+        every changed record is named there. On a copy-on-write table only slices written
+        after ``begin`` are read, as older ones hold no newer rows. Otherwise the snapshot is
+        filtered.
         """
         b = instant_digits(begin)
         spec = self.spec
@@ -262,6 +275,8 @@ class KeyedTable:
             versions = self.stored_rows().where(F.col(SLICE).isin([i for i in instants if i > b]))
             live = V.resolve_commit_order(versions.drop(SLICE), spec.identity, COMMIT_TIME, OP)
             return self._output(live).where(F.col(COMMIT_TIME) > F.lit(b))
+        if spec.table_type == COPY_ON_WRITE:
+            return self._output(self._newest_slices(after=b)).where(F.col(COMMIT_TIME) > F.lit(b))
         return self.snapshot().where(F.col(COMMIT_TIME) > F.lit(b))
 
     def commits(self, limit: int = 50, view: str | None = None) -> DataFrame:

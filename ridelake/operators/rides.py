@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,9 +49,10 @@ def ride_etl(orders: DataFrame) -> DataFrame:
     )
 
 
-def ride_table(orders: DataFrame, commit: str) -> DataFrame:
+def ride_table(orders: DataFrame, commit: str, keep: Sequence[str] | None = None) -> DataFrame:
     """The ride table as one commit would store it: ETL, then one row per
-    ``(partitionpath, order_id)`` by :data:`RIDE_PRECOMBINE`, stamped with ``commit``."""
+    ``(partitionpath, order_id)`` by :data:`RIDE_PRECOMBINE`, stamped with ``commit``.
+    ``keep`` names the columns wanted besides those two (default: all)."""
     etl = ride_etl(orders).select(*RIDE_TABLE_SCHEMA.fieldNames())
-    reduced = latest_per_key(etl, ["partitionpath", "order_id"], RIDE_PRECOMBINE)
+    reduced = latest_per_key(etl, ["partitionpath", "order_id"], RIDE_PRECOMBINE, keep)
     return reduced.withColumn("_commit_time", F.lit(commit))

@@ -19,6 +19,7 @@ Terms used throughout:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,25 +34,43 @@ def _ordering_struct(order: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).alias(f"_k{i}") for i, c in enumerate(order)]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def _tie_break(columns: Sequence[str]) -> list[Column]:
+    """Ranks equally ranked rows: the one that fills the first column where only one of them has
+    a value, then the greater hash of all values. Filled columns are bits, 62 to a number."""
+    groups = [columns[i:i + 62] for i in range(0, len(columns), 62)]
+    filled = [reduce(lambda bits, c: bits * 2 + F.col(c).isNotNull().cast("bigint"), group, F.lit(0))
+              for group in groups]
+    return [*[bits.alias(f"_filled{i}") for i, bits in enumerate(filled)],
+            *([F.xxhash64(*columns).alias("_hash")] if columns else [])]
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                   keep: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct ``keys``: the row greatest in ``order``, NULL lowest.
 
-    Rows still tied on ``order`` are told apart by their remaining columns, so the result
-    is deterministic. NULL key values form their own group. Implemented as one ``max`` over
-    a struct, which Spark aggregates partially before the shuffle, so a key with very many
-    rows is reduced on the map side instead of landing whole in one task.
+    ``keep`` names the columns wanted besides the keys (default: all). Rows still tied on
+    ``order`` are told apart by which columns they fill, then by a hash of all of them, so the
+    same row is chosen whichever columns are kept, and only those are shuffled. NULL key values form their own
+    group. Implemented as one ``max`` over a struct, which Spark aggregates partially before
+    the shuffle, so a key with very many rows is reduced on the map side instead of landing
+    whole in one task.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*_ordering_struct(order), F.struct(*[F.col(c) for c in rest]).alias("_row"))
-    best = df.groupBy(*[F.col(k) for k in keys]).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col(k) for k in keys], *[F.col(f"_best._row.{c}").alias(c) for c in rest]) \
-               .select(*df.columns)
+    ranks = {c: f"_k{i}" for i, c in enumerate(order) if isinstance(c, str)}
+    kept = [c for c in rest if keep is None or c in keep]
+    carried = [c for c in kept if c not in ranks]
+    packed = F.struct(*_ordering_struct(order), *_tie_break(rest),
+                      *[F.col(c).alias(f"_v{i}") for i, c in enumerate(carried)])
+    best = df.select(*keys, packed.alias("_ranked")).groupBy(*keys).agg(F.max("_ranked").alias("_best"))
+    fields = ranks | {c: f"_v{i}" for i, c in enumerate(carried)}
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{fields[c]}").alias(c)
+                         for c in df.columns if c in keys or c in kept])
 
 
 def precombine(changes: DataFrame, commit_col: str, identity: Sequence[str],
-               order: Sequence[str]) -> DataFrame:
+               order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
     """Reduce every commit's batch to one row per identity: greatest ``order``, NULL lowest."""
-    return latest_per_key(changes, [commit_col, *identity], order)
+    return latest_per_key(changes, [commit_col, *identity], order, keep)
 
 
 def overwrite_floor(commits: DataFrame, commit_col: str, op_col: str,

@@ -13,6 +13,7 @@ Every public function takes ``(spark, data_dir)`` where ``data_dir`` holds
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "order_messages")
 
 
-def order_table_rows(records: DataFrame) -> DataFrame:
-    """The order table resolved from records: one row per ``(day, order_id)``."""
-    return latest_per_key(M.accepted_rows(records), ORDER_KEY, ORDER_RANK).select(*ORDER_COLUMNS)
+def order_table_rows(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """``columns`` of the order table resolved from records: one row per ``(day, order_id)``."""
+    return latest_per_key(M.accepted_rows(records), ORDER_KEY, ORDER_RANK, columns).select(*columns)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_table_rows(_records(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return order_table_rows(_records(spark, data_dir), columns or ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------- record-level jobs
@@ -99,7 +100,7 @@ def order_table_partitions(spark: SparkSession, data_dir: str, late_seconds: int
 
 def order_stream_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and money per day and current status of the order table."""
-    return _current(spark, data_dir).groupBy("day", "order_status").agg(
+    return _current(spark, data_dir, "day", "order_status", "order_money").groupBy("day", "order_status").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(M.money(F.col("order_money"))).cast("double").alias("money_total"))
 
@@ -110,7 +111,7 @@ def order_stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     One user holds a large share of orders; the aggregation combines map-side, so that
     user reaches the reducer as one partial row per map task.
     """
-    return _current(spark, data_dir).groupBy("user_id").agg(
+    return _current(spark, data_dir, "user_id", "order_money", "order_status", "ts").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(M.money(F.col("order_money"))).cast("double").alias("money_total"),
         F.count(F.when(F.col("order_status") == F.lit("2"), F.lit(1))).alias("closed"),

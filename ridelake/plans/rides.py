@@ -45,8 +45,9 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "ride_orders")
 
 
-def _table(spark: SparkSession, data_dir: str, commit: str = DEFAULT_RIDE_COMMIT) -> DataFrame:
-    return ride_table(_orders(spark, data_dir), commit)
+def _table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ride table with its key and ``columns``: a report shuffles only what it counts."""
+    return ride_table(_orders(spark, data_dir), DEFAULT_RIDE_COMMIT, columns)
 
 
 # ---------------------------------------------------------------- ETL, ingest, table reads
@@ -88,7 +89,7 @@ def ride_ingest_csv(spark: SparkSession, csv_path: str, table_path: str,
 
 def ride_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six report columns of every ride-table row."""
-    return _table(spark, data_dir).select(*REPORT_COLUMNS)
+    return _table(spark, data_dir, *REPORT_COLUMNS).select(*REPORT_COLUMNS)
 
 
 def ride_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def ride_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product, timeliness, traffic and weekday labels of every ride-table row."""
-    t = _table(spark, data_dir)
+    t = _table(spark, data_dir, "product_id", "type", "traffic_type", "ts")
     return t.select(
         "order_id", "partitionpath",
         label_product(F.col("product_id")).alias("product_label"),
@@ -156,27 +157,27 @@ def distance_report(rides: DataFrame) -> DataFrame:
 
 
 def report_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_report(_table(spark, data_dir))
+    return product_report(_table(spark, data_dir, "product_id"))
 
 
 def report_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeliness_report(_table(spark, data_dir))
+    return timeliness_report(_table(spark, data_dir, "type"))
 
 
 def report_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic_report(_table(spark, data_dir))
+    return traffic_report(_table(spark, data_dir, "traffic_type"))
 
 
 def report_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekday_report(_table(spark, data_dir))
+    return weekday_report(_table(spark, data_dir, "departure_time"))
 
 
 def report_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_report(_table(spark, data_dir))
+    return price_report(_table(spark, data_dir, "pre_total_fee"))
 
 
 def report_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distance_report(_table(spark, data_dir))
+    return distance_report(_table(spark, data_dir, "start_dest_distance"))
 
 
 def stacked_reports(projection: DataFrame) -> DataFrame:
@@ -244,28 +245,28 @@ def _band_sql(column: str, name: str, low: float, high: float | None) -> str:
 PRICE_REPORT_SQL = f"SELECT {', '.join(_band_sql('pre_total_fee', *band) for band in FEE_BANDS)} FROM {{table}}"
 
 
-def _sql_over_table(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+def _sql_over_table(spark: SparkSession, data_dir: str, sql: str, *columns: str) -> DataFrame:
     view = unique_name(RIDE_VIEW)
-    _table(spark, data_dir).createOrReplaceTempView(view)
+    _table(spark, data_dir, *columns).createOrReplaceTempView(view)
     result = spark.sql(sql.format(table=view))
     spark.catalog.dropTempView(view)  # the query is analysed; the name is no longer needed
     return result
 
 
 def sql_report_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sql_over_table(spark, data_dir, PRODUCT_REPORT_SQL)
+    return _sql_over_table(spark, data_dir, PRODUCT_REPORT_SQL, "product_id")
 
 
 def sql_report_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sql_over_table(spark, data_dir, TIMELINESS_REPORT_SQL)
+    return _sql_over_table(spark, data_dir, TIMELINESS_REPORT_SQL, "type")
 
 
 def sql_report_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sql_over_table(spark, data_dir, TRAFFIC_REPORT_SQL)
+    return _sql_over_table(spark, data_dir, TRAFFIC_REPORT_SQL, "traffic_type")
 
 
 def sql_report_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sql_over_table(spark, data_dir, PRICE_REPORT_SQL)
+    return _sql_over_table(spark, data_dir, PRICE_REPORT_SQL, "pre_total_fee")
 
 
 # ---------------------------------------------------------------- further ride reports
@@ -276,7 +277,7 @@ def ride_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One city holds a large share of rows; the aggregation is partial before the shuffle,
     so that city reaches the reducer as one partial row per map task.
     """
-    t = _table(spark, data_dir)
+    t = _table(spark, data_dir, "city_id", "product_id", "pre_total_fee")
     premium = F.when(F.col("product_id").isin(1, 2), F.lit(1.0)).otherwise(F.lit(0.0))
     return t.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -288,7 +289,7 @@ def ride_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, fee total, mean distance and reserved orders per day partition."""
-    t = _table(spark, data_dir)
+    t = _table(spark, data_dir, "pre_total_fee", "start_dest_distance", "type")
     return t.groupBy("partitionpath").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("pre_total_fee").alias("fee_total"),
@@ -299,7 +300,7 @@ def ride_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and mean fee per UTC hour of departure and timeliness."""
-    t = _table(spark, data_dir)
+    t = _table(spark, data_dir, "ts", "type", "pre_total_fee")
     return t.groupBy(epoch_hour(F.col("ts")).alias("hour"), F.col("type")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("pre_total_fee").alias("fee_avg"),
@@ -308,7 +309,7 @@ def ride_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_weekday_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per weekday of departure and product code."""
-    t = _weekday_of_departure(_table(spark, data_dir))
+    t = _weekday_of_departure(_table(spark, data_dir, "departure_time", "product_id"))
     counts = t.groupBy("_weekday", "product_id").agg(F.count(F.lit(1)).alias("total"))
     return counts.select(label_weekday(F.col("_weekday")).alias("week"), "product_id", "total")
 
@@ -319,7 +320,7 @@ def ride_fee_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
     ``percentile_approx`` keeps a mergeable sketch per group, so it aggregates partially
     before the shuffle; its rank error is at most ``n / accuracy``.
     """
-    t = _table(spark, data_dir).where(F.col("pre_total_fee").isNotNull())
+    t = _table(spark, data_dir, "product_id", "pre_total_fee").where(F.col("pre_total_fee").isNotNull())
     q = F.percentile_approx("pre_total_fee", [0.5, 0.9, 0.99], accuracy)
     return t.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "product_id", "n",

@@ -19,6 +19,8 @@ parameters and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -80,13 +82,16 @@ def _out(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- resolution from the log
 
-def precombined(changes: DataFrame) -> DataFrame:
-    """Every batch reduced to one row per identity: greatest ts, then fare, NULL lowest."""
-    return V.precombine(_valid(changes), COMMIT, IDENTITY, ["ts", "fare"])
+def precombined(changes: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Every batch reduced to one row per identity: greatest ts, then fare, NULL lowest.
+    ``keep`` names the columns wanted besides commit and identity (default: all)."""
+    return V.precombine(_valid(changes), COMMIT, IDENTITY, ["ts", "fare"], keep)
 
 
-def trips_as_of(changes: DataFrame, as_of: str | None = None) -> DataFrame:
-    """The trip table as of ``as_of`` (inclusive; None for all batches), under commit order.
+def trips_as_of(changes: DataFrame, as_of: str | None = None,
+                columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
+    """``columns`` of the trip table as of ``as_of`` (inclusive; None for all batches), under
+    commit order.
 
     One aggregation per identity: the greatest (commit, ts, fare) row is the version of the
     latest commit naming it, already precombined within that commit.
@@ -95,15 +100,15 @@ def trips_as_of(changes: DataFrame, as_of: str | None = None) -> DataFrame:
     commits = V.commit_list(changes, COMMIT, OP)
     if as_of is not None:
         log = log.where(F.col(COMMIT) <= F.lit(as_of))
-    latest = V.latest_per_key(log, IDENTITY, [COMMIT, "ts", "fare"])
+    latest = V.latest_per_key(log, IDENTITY, [COMMIT, "ts", "fare"], [COMMIT, OP, *columns])
     live = latest.where((F.col(OP) != F.lit(V.DELETE))
                         & (F.col(COMMIT) >= V.overwrite_floor(commits, COMMIT, OP, as_of)))
-    return _out(live.withColumnRenamed(COMMIT, COMMIT_TIME))
+    return live.withColumnRenamed(COMMIT, COMMIT_TIME).select(*columns)
 
 
-def current_trips(changes: DataFrame) -> DataFrame:
-    """The current trip table: every batch applied."""
-    return trips_as_of(changes, None)
+def current_trips(changes: DataFrame, *columns: str) -> DataFrame:
+    """The current trip table, every batch applied, with ``columns`` (default: all)."""
+    return trips_as_of(changes, None, columns or TABLE_COLUMNS)
 
 
 def _spans(versions: DataFrame, commits: DataFrame) -> DataFrame:
@@ -206,7 +211,7 @@ def trip_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored table with the overwrite batch; every other partition is emptied."""
     changes = _changes(spark, data_dir)
     instant = next(c for c, op in _commits(changes) if op == V.OVERWRITE)
-    table = replay(spark, changes, before=instant)
+    table = replay(spark, changes, TRIP_MOR_SPEC, before=instant)
     table.commit(_batch(changes, instant), instant, V.OVERWRITE)
     return _out(table.snapshot())
 
@@ -221,7 +226,7 @@ def trip_delete(spark: SparkSession, data_dir: str, delete_commit: str | None =
     commits = _commits(changes)
     instant = delete_commit or next(c for c, op in commits if op == V.DELETE)
     previous = max((c for c, _ in commits if c < instant), default=None)
-    table = replay(spark, changes, before=instant)
+    table = replay(spark, changes, TRIP_MOR_SPEC, before=instant)
     table.commit(_batch(changes, instant), instant, V.DELETE)
     before = table.as_of(previous) if previous else table.snapshot().limit(0)
     requested = _valid(_batch(changes, instant)).select(*IDENTITY).distinct()
@@ -262,15 +267,15 @@ def trip_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_commit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per commit: identities inserted, updated, deleted and left unchanged."""
     changes = _changes(spark, data_dir)
-    t = commit_transitions(precombined(changes), V.commit_list(changes, COMMIT, OP))
+    t = commit_transitions(precombined(changes, [OP]), V.commit_list(changes, COMMIT, OP))
     before = F.coalesce(F.lag("live_after").over(Window.orderBy(COMMIT)), F.lit(0))
     return t.select(COMMIT, OP, "inserted", "updated", "deleted",
                     (before - F.col("updated") - F.col("deleted")).cast("bigint").alias("unchanged"))
 
 
 def trip_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current trips table read back from storage (copy-on-write, commit order)."""
-    return _out(replay(spark, _changes(spark, data_dir)).snapshot())
+    """The current trips table read back from storage (merge-on-read, commit order)."""
+    return _out(replay(spark, _changes(spark, data_dir), TRIP_MOR_SPEC).snapshot())
 
 
 def trip_copy_on_write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,12 +338,12 @@ def trip_time_travel(spark: SparkSession, data_dir: str, as_of: str | None = Non
     changes = _changes(spark, data_dir)
     as_of = as_of or _middle_commit_text(changes)
     instant_digits(as_of)
-    return _out(replay(spark, changes).as_of(as_of))
+    return _out(replay(spark, changes, TRIP_MOR_SPEC).as_of(as_of))
 
 
 def trip_commits(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Distinct commit instants that still own live rows, newest first, at most ``limit``."""
-    return replay(spark, _changes(spark, data_dir)).commits(limit)
+    return replay(spark, _changes(spark, data_dir), TRIP_MOR_SPEC).commits(limit)
 
 
 def _incremental(spark: SparkSession, data_dir: str, begin: str | None) -> DataFrame:
@@ -368,14 +373,16 @@ def trip_incremental_fares(spark: SparkSession, data_dir: str, begin: str | None
     return result
 
 
+FARE_COLUMNS = ("driver", "rider", "fare", "begin_lat", "begin_lon", "partitionpath", COMMIT_TIME)
+
+
 def fare_range(trips: DataFrame, low: float = 20.0, high: float = 50.0) -> DataFrame:
-    return trips.where(F.col("fare").between(F.lit(low), F.lit(high))).select(
-        "driver", "rider", "fare", "begin_lat", "begin_lon", "partitionpath", COMMIT_TIME)
+    return trips.where(F.col("fare").between(F.lit(low), F.lit(high))).select(*FARE_COLUMNS)
 
 
 def trip_fare_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current trips with 20 <= fare <= 50."""
-    return fare_range(current_trips(_changes(spark, data_dir)))
+    return fare_range(current_trips(_changes(spark, data_dir), *FARE_COLUMNS))
 
 
 def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -385,40 +392,41 @@ def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 def trip_top_fares(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` highest fares in the 20-50 range; ties by newer commit, then identity."""
-    ranged = current_trips(_changes(spark, data_dir)).where(
+    ranged = current_trips(_changes(spark, data_dir), *FARE_COLUMNS, "uuid").where(
         F.col("fare").between(F.lit(20.0), F.lit(50.0)))
     order = [F.col("fare").desc(), F.col(COMMIT_TIME).desc(), F.col("partitionpath").asc(),
              F.col("uuid").asc()]
     top = ranged.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "driver", "rider", "fare", "begin_lat", "begin_lon", "partitionpath", COMMIT_TIME)
+                      *FARE_COLUMNS)
 
 
 def trip_recent_rows(spark: SparkSession, data_dir: str, as_of: str | None = None, n: int = 5) -> DataFrame:
     """The ``n`` most recently committed rows of the stored table as of ``as_of``."""
     changes = _changes(spark, data_dir)
     as_of = as_of or _middle_commit_text(changes)
-    rows = replay(spark, changes).as_of(as_of)
+    rows = replay(spark, changes, TRIP_MOR_SPEC).as_of(as_of)
     order = [F.col(COMMIT_TIME).desc(), F.col("partitionpath").asc(), F.col("uuid").asc()]
     return _ranked(_out(rows), order, n)
 
 
 def trip_pick_keys(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The first ``n`` live ``(uuid, partitionpath)`` pairs by code point, to feed a delete."""
-    return (current_trips(_changes(spark, data_dir)).select("uuid", "partitionpath")
+    return (current_trips(_changes(spark, data_dir), "uuid", "partitionpath")
             .orderBy("uuid", "partitionpath").limit(n))
 
 
 def trip_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, fare earned, distinct riders and partitions per driver of the current table."""
-    return current_trips(_changes(spark, data_dir)).groupBy("driver").agg(
+    return current_trips(_changes(spark, data_dir), "driver", "fare", "rider", "partitionpath").groupBy("driver").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fare_total"),
         F.countDistinct("rider").alias("riders"), F.countDistinct("partitionpath").alias("partitions"))
 
 
 def trip_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trips, fare totals, newest commit and distinct drivers per partition path."""
-    return current_trips(_changes(spark, data_dir)).groupBy("partitionpath").agg(
+    return current_trips(_changes(spark, data_dir), "partitionpath", "fare", "driver", COMMIT_TIME).groupBy(
+        "partitionpath").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fare_total"),
         F.avg("fare").alias("fare_avg"), F.max(COMMIT_TIME).alias("last_commit"),
         F.countDistinct("driver").alias("drivers"))
@@ -430,13 +438,13 @@ def trip_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are aggregated by identity, so the join reuses their partitioning.
     """
     changes = _changes(spark, data_dir)
-    pre = precombined(changes)
+    pre = precombined(changes, [OP])
     is_delete = F.col(OP) == F.lit(V.DELETE)
     history = pre.groupBy(*IDENTITY).agg(
         F.count(F.when(~is_delete, F.lit(1))).alias("versions"),
         F.count(F.when(is_delete, F.lit(1))).alias("deletes"),
         F.min(COMMIT).alias("first_commit"), F.max(COMMIT).alias("last_commit"))
-    live = current_trips(changes).select(*IDENTITY, F.lit(True).alias("_live"))
+    live = current_trips(changes, *IDENTITY).select(*IDENTITY, F.lit(True).alias("_live"))
     return history.join(live, IDENTITY, "left").select(
         *IDENTITY, "versions", "deletes", "first_commit", "last_commit",
         F.coalesce("_live", F.lit(False)).alias("live"))
@@ -452,7 +460,7 @@ def trip_live_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changes = _changes(spark, data_dir)
     fare = F.col("fare").cast("decimal(38,10)")
-    live = _spans(precombined(changes), V.commit_list(changes, COMMIT, OP)).where(
+    live = _spans(precombined(changes, [OP, "fare"]), V.commit_list(changes, COMMIT, OP)).where(
         F.col(OP) != F.lit(V.DELETE))
     # One pass over the spans: each adds its row and fare at its first commit and, if it
     # ends, removes them at its end.
@@ -495,8 +503,8 @@ def trip_snapshot_diff(spark: SparkSession, data_dir: str, from_instant: str | N
     commits = _commits(changes)
     a = instant_digits(from_instant or commits[len(commits) // 2][0])
     b = instant_digits(to_instant or commits[-1][0])
-    left = trips_as_of(changes, a).select(*IDENTITY, F.col(COMMIT_TIME).alias("commit_from"))
-    right = trips_as_of(changes, b).select(*IDENTITY, F.col(COMMIT_TIME).alias("commit_to"))
+    left = trips_as_of(changes, a, [*IDENTITY, COMMIT_TIME]).select(*IDENTITY, F.col(COMMIT_TIME).alias("commit_from"))
+    right = trips_as_of(changes, b, [*IDENTITY, COMMIT_TIME]).select(*IDENTITY, F.col(COMMIT_TIME).alias("commit_to"))
     both = left.join(right, IDENTITY, "full_outer")
     change = (F.when(F.col("commit_from").isNull(), F.lit("added"))
               .when(F.col("commit_to").isNull(), F.lit("removed"))

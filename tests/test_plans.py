@@ -51,3 +51,23 @@ def test_incremental_reads_only_later_commits(spark, small):
     begin = T._commits(changes)[-3][0]
     text = _plan(table.incremental(begin))
     assert begin in text and "PartitionFilters" in text
+
+
+@pytest.mark.parametrize("job,used,unused", [
+    (R.report_product, "product_id", "city_id"), (T.trip_driver_totals, "driver", "begin_lat"),
+    (O.order_stream_daily_status, "order_status", "user_id")])
+def test_report_shuffles_only_what_it_uses(spark, small, job, used, unused):
+    packed = [part.split("_ranked")[0] for part in _plan(job(spark, small)).split("_v0, ")[1:]]
+    assert packed and used in packed[0]
+    assert all(unused not in part for part in packed)
+
+
+def test_copy_on_write_increment_skips_older_slices(spark, small):
+    changes = T._changes(spark, small)
+    table = T.replay(spark, changes, T.TRIP_SPEC)
+    commits = [instant for instant, _ in T._commits(changes)]
+    begin = commits[-3]
+    scan = next(line for line in _plan(table.incremental(begin)).splitlines() if line.startswith("PartitionFilters"))
+    assert not [instant for instant in commits if instant < begin and instant in scan]
+    expected = table.snapshot().where(f"_commit_time > '{begin}'")
+    assert sorted(map(str, table.incremental(begin).collect())) == sorted(map(str, expected.collect()))
