@@ -291,14 +291,19 @@ class KeyedTable:
         return result
 
     def quarantine(self) -> DataFrame:
-        """Rows that commits rejected, with the ``commit`` that received them."""
-        schema = StructType([f for f in self.spec.schema.fields] + [StructField(SLICE, StringType())])
+        """Rows that completed commits rejected, with the columns they were stored with (an order
+        table keeps the reason and the raw value) and the ``commit`` that received them."""
         try:
-            return self.spark.read.schema(schema).option("basePath", self.quarantine_path) \
-                .parquet(self.quarantine_path)
+            rows = (self.spark.read.option("mergeSchema", "true").option("basePath", self.quarantine_path)
+                    .parquet(self.quarantine_path))
         except AnalysisException as exc:
-            _only_missing(exc)
-            return self._empty(schema)
+            # A folder without files has no schema: nothing was rejected.
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self._empty(StructType([*self.spec.schema.fields, StructField(SLICE, StringType())]))
+        done = self.completed().select(F.col("instant").alias(SLICE))
+        return (rows.withColumn(SLICE, F.col(SLICE).cast("string"))
+                .join(done, SLICE, "left_semi").select(*rows.columns))
 
     # ------------------------------------------------------------------ writing
 

@@ -197,3 +197,12 @@ def test_two_streams_fill_one_table(spark, small):
         topic.publish_records(records.where(F.pmod("offset", F.lit(2)) == half))
         S.run_order_stream(topic.read_stream(spark, "earliest"), table, new_work_dir(spark, "half-checkpoint"))
     assert table.snapshot().count() == O.order_batch_backfill(spark, small).count()
+
+
+def test_streamed_table_shows_rejected_records(spark, odd):
+    table, _, _ = O._stream_into_table(spark, O._topic(spark, odd))
+    columns = ["partition", "offset", "reason", "raw_value"]
+    expected = O.order_message_quarantine(spark, odd).select(*columns).distinct()
+    stored = table.quarantine().select(*columns).distinct()
+    assert expected.count() > 0
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
