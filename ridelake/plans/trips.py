@@ -37,6 +37,7 @@ from ridelake.operators.keyed_table import (
 from ridelake.session import new_work_dir, unique_name
 from ridelake.sources.schema import ddl_schema
 from ridelake.sources.tables import load_table
+from ridelake.streaming.orders import next_instant
 
 TRIP_SCHEMA = ddl_schema(
     "uuid string, ts bigint, rider string, driver string, begin_lat double, begin_lon double, "
@@ -410,10 +411,34 @@ def trip_recent_rows(spark: SparkSession, data_dir: str, as_of: str | None = Non
     return _ranked(_out(rows), order, n)
 
 
+def pick_keys(trips: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` ``(uuid, partitionpath)`` pairs by code point."""
+    return trips.select("uuid", "partitionpath").orderBy("uuid", "partitionpath").limit(n)
+
+
 def trip_pick_keys(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The first ``n`` live ``(uuid, partitionpath)`` pairs by code point, to feed a delete."""
-    return (current_trips(_changes(spark, data_dir), "uuid", "partitionpath")
-            .orderBy("uuid", "partitionpath").limit(n))
+    return pick_keys(current_trips(_changes(spark, data_dir), "uuid", "partitionpath"), n)
+
+
+def trip_delete_picked(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Delete the first ``n`` live trips from the stored table; count its rows before and after.
+
+    The delete is one further commit whose request names only key and partition. ``left_over``
+    counts picked trips that the table still holds when read back.
+    """
+    table = replay(spark, _changes(spark, data_dir), TRIP_MOR_SPEC)
+    before = table.snapshot()
+    picked = pick_keys(before, n)
+    request = picked.select(*[F.col(f.name) if f.name in IDENTITY else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in TRIP_SCHEMA.fields])
+    table.commit(request, next_instant(table.latest_instant()), V.DELETE)
+    after = table.snapshot()
+    count = F.count(F.lit(1))
+    return picked.agg(count.alias("picked")).select(
+        before.agg(count).scalar().alias("rows_before"), "picked",
+        after.agg(count).scalar().alias("rows_after"),
+        after.join(picked, IDENTITY, "left_semi").agg(count).scalar().alias("left_over"))
 
 
 def trip_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -622,6 +647,10 @@ SELECT * FROM (
 TRIP_PICK_KEYS_REFERENCE_SQL = _with(_CURRENT) + """
 SELECT uuid, partitionpath FROM cur ORDER BY uuid, partitionpath LIMIT 2"""
 
+TRIP_DELETE_PICKED_REFERENCE_SQL = _with(_CURRENT) + """
+SELECT count(*) AS rows_before, least(2, count(*)) AS picked, count(*) - least(2, count(*)) AS rows_after,
+       0 AS left_over FROM cur"""
+
 TRIP_DRIVER_TOTALS_REFERENCE_SQL = _with(_CURRENT) + """
 SELECT driver, count(*) AS trips, sum(fare) AS fare_total, count(DISTINCT rider) AS riders,
        count(DISTINCT partitionpath) AS partitions FROM cur GROUP BY driver"""

@@ -29,6 +29,7 @@ STORED = [
     (T.trip_upsert, T.TRIP_UPSERT_REFERENCE_SQL),
     (T.trip_overwrite, T.TRIP_OVERWRITE_REFERENCE_SQL),
     (T.trip_delete, T.TRIP_DELETE_REFERENCE_SQL),
+    (T.trip_delete_picked, T.TRIP_DELETE_PICKED_REFERENCE_SQL),
     (T.trip_change_apply, T.TRIP_CHANGE_APPLY_REFERENCE_SQL),
     (T.trip_snapshot, T.TRIP_SNAPSHOT_REFERENCE_SQL),
     (T.trip_copy_on_write_snapshot, T.TRIP_SNAPSHOT_REFERENCE_SQL),
