@@ -2,7 +2,7 @@
 
 A byte goes if a 200-byte string covers it that starts anywhere else too, in the same text or
 another. Sorting a suffix for every byte would move the corpus many times over, so most are ruled
-out first: each 200-byte window has an anchor, the smallest hash of the 32-byte strings in it.
+out first: each 200-byte window has an anchor, the smallest hash of the 100-byte strings in it.
 Equal windows have equal anchors, and windows in a row mostly share one, so a stretch of windows
 whose anchor occurs nowhere else holds no repeat, and stretches that are equal as a whole are
 repeats throughout. What remains are the edges of repeated passages. Their suffixes are
@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ridelake.llm.exact_dedup import probably_in
 from ridelake.llm.phrase_fingerprints import BYTE_HASHES, MULTIPLIER, mixed, powers_of
 from ridelake.llm.texts import flat_bytes, text_blocks
+from ridelake.session import new_work_dir
 
-#: Bytes of a repeated string, and of the strings that anchor it.
-LENGTH, ANCHOR = 200, 32
+#: Bytes of a repeated string, and of the strings that anchor it. Shorter anchors are fewer, but common
+#: lines that never fill a repeated string would tie many stretches together.
+LENGTH, ANCHOR = 200, 100
 #: Windows in a stretch at most.
 STRETCH = 256
 BLOCK_BYTES = 1 << 20
@@ -178,8 +180,10 @@ def repeated_spans(texts: DataFrame, anchor_stretches: int = ANCHOR_STRETCHES) -
     """
     spark = texts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = texts.mapInArrow(_stretches, "text_key long, start int, windows int, anchor long, content long, "
-                                         "loops boolean").checkpoint()
+    path = new_work_dir(spark, "stretches")  # columns take much less room than checkpointed rows
+    texts.mapInArrow(_stretches, "text_key long, start int, windows int, anchor long, content long, "
+                                 "loops boolean").write.parquet(path)
+    found = spark.read.parquet(path)
     again = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("recurs"))
              .where("n > 1 or recurs").select("anchor", "recurs").checkpoint())
     likely = probably_in(found, "anchor", again).join(again, "anchor").checkpoint()
