@@ -1,55 +1 @@
 """Column expressions shared by the operators and reports."""
-
-from ridelake.functions.labels import (
-    PRODUCT_LABELS,
-    SQL_TRAFFIC_LABELS,
-    TIMELINESS_LABELS,
-    TRAFFIC_LABELS,
-    TRAFFIC_UNKNOWN,
-    WEEKDAY_NAMES,
-    label_product,
-    label_timeliness,
-    label_traffic,
-    label_traffic_sql,
-    label_weekday,
-)
-from ridelake.functions.text import has_visible_text, strip_control
-from ridelake.functions.times import (
-    day_prefix,
-    epoch_hour,
-    epoch_seconds,
-    epoch_weekday,
-    instant_digits,
-    parse_millis_utc,
-    parse_seconds_utc,
-    partition_path,
-)
-from ridelake.functions.bands import DISTANCE_BANDS, FEE_BANDS, band_counts, outside_bands
-
-__all__ = [
-    "DISTANCE_BANDS",
-    "FEE_BANDS",
-    "PRODUCT_LABELS",
-    "SQL_TRAFFIC_LABELS",
-    "TIMELINESS_LABELS",
-    "TRAFFIC_LABELS",
-    "TRAFFIC_UNKNOWN",
-    "WEEKDAY_NAMES",
-    "band_counts",
-    "day_prefix",
-    "epoch_hour",
-    "epoch_seconds",
-    "epoch_weekday",
-    "has_visible_text",
-    "instant_digits",
-    "label_product",
-    "label_timeliness",
-    "label_traffic",
-    "label_traffic_sql",
-    "label_weekday",
-    "outside_bands",
-    "parse_millis_utc",
-    "parse_seconds_utc",
-    "partition_path",
-    "strip_control",
-]

@@ -24,7 +24,7 @@ from ridelake.operators.keyed_table import COMMIT_TIME
 from ridelake.operators.versions import latest_per_key
 from ridelake.session import new_work_dir, unique_name
 from ridelake.sources.tables import load_table
-from ridelake.sources.topic import FileTopic
+from ridelake.sources.topic import RECORD_CAP, FileTopic
 from ridelake.streaming import orders as S
 
 ORDER_KEY = ["day", "order_id"]
@@ -176,6 +176,26 @@ def order_late_arrivals(spark: SparkSession, data_dir: str, late_seconds: int =
         (F.max(delay_us) / F.lit(1_000_000.0)).alias("max_delay_seconds"))
 
 
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order from opening to end over all its accepted records, whatever day they fall on.
+
+    Statuses '1', '2' and '3' end an order; more than one of them contradict each other, which
+    ``endings`` shows. Repeated records count once.
+    """
+    events = M.accepted_rows(_records(spark, data_dir)).select("order_id", "ts", "order_status").distinct()
+    status = F.col("order_status")
+    orders = events.groupBy("order_id").agg(
+        F.min(F.when(status == "0", F.col("ts"))).alias("opened_at"),
+        F.max(F.struct("ts", "order_status")).alias("last"),
+        F.count(F.lit(1)).alias("events"),
+        *[F.max(F.when(status == code, 1).otherwise(0)).alias(f"_{code}") for code in ("1", "2", "3")])
+    ended = F.when(F.col("last.order_status").isin("1", "2", "3"), F.col("last.ts"))
+    return orders.select(
+        "order_id", "opened_at", F.col("last.order_status").alias("final_status"), ended.alias("ended_at"),
+        ((F.unix_micros(ended) - F.unix_micros("opened_at")) / F.lit(1_000_000.0)).alias("duration_seconds"),
+        "events", (F.col("_1") + F.col("_2") + F.col("_3")).cast("bigint").alias("endings"))
+
+
 def order_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users per event day (HyperLogLog++, relative standard deviation
     ``rsd``) and the exact number of accepted records."""
@@ -193,10 +213,6 @@ def _topic(spark: SparkSession, data_dir: str, records_per_file: int = 20000) ->
     return topic
 
 
-# Records in a micro-batch at most, unless a job sets its own cap.
-RECORD_CAP = 100_000
-
-
 def _stream_into_table(spark: SparkSession, topic: FileTopic, cap: int | None = RECORD_CAP,
                        stop_after: int | None = None, table=None, checkpoint: str | None = None):
     table = table or S.order_table(spark, new_work_dir(spark, "order-table"))
@@ -284,7 +300,7 @@ def order_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "replay")
     S.replay_decoded(topic.read_stream(spark, "earliest", RECORD_CAP), out, new_work_dir(spark, "replay-checkpoint"))
     try:
-        kept = spark.read.parquet(out)
+        kept = S.kept_records(spark, out)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":  # an empty topic writes nothing
             raise
@@ -378,6 +394,19 @@ SELECT day, order_status, count(*) AS records,
        sum(try_cast(order_money AS DECIMAL(38, 10)))::DOUBLE AS money_total
 FROM accepted GROUP BY day, order_status""")
 
+ORDER_LIFECYCLE_REFERENCE_SQL = _orders_with("""
+, events AS (SELECT DISTINCT order_id, ts, order_status FROM accepted),
+ends AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, order_status DESC NULLS LAST) AS rn
+         FROM events),
+orders AS (
+  SELECT e.order_id, min(e.ts) FILTER (WHERE e.order_status = '0') AS opened_at, l.order_status AS final_status,
+         CASE WHEN l.order_status IN ('1', '2', '3') THEN l.ts END AS ended_at, count(*) AS events,
+         count(DISTINCT e.order_status) FILTER (WHERE e.order_status IN ('1', '2', '3')) AS endings
+  FROM events e JOIN ends l ON l.order_id = e.order_id AND l.rn = 1 GROUP BY e.order_id, l.order_status, l.ts)
+SELECT order_id, opened_at, final_status, ended_at,
+       (epoch_us(ended_at) - epoch_us(opened_at)) / 1000000.0 AS duration_seconds, events, endings
+FROM orders""")
+
 ORDER_STREAM_RETRY_REPORT_REFERENCE_SQL = """
 SELECT m."partition", count(*) AS records, count(*) - count(DISTINCT m."offset") AS replayed,
        count(DISTINCT m."offset") - (SELECT count(*) FROM (SELECT DISTINCT key, value FROM order_messages x

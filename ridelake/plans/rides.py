@@ -12,7 +12,7 @@ Every public function here takes ``(spark, data_dir)`` where ``data_dir`` holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.bands import DISTANCE_BANDS, FEE_BANDS, band_counts, outside_bands
@@ -74,6 +74,12 @@ def ingest_rides(spark: SparkSession, orders: DataFrame, table_path: str,
     return table
 
 
+def stored_rides(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a stored ride table. Every ``*_report`` function takes them, and then reads
+    only the columns it counts instead of the raw export."""
+    return KeyedTable(spark, table_path, RIDE_TABLE_SPEC).snapshot()
+
+
 def ride_ingest(spark: SparkSession, data_dir: str, commit: str | None = None) -> DataFrame:
     """Load the export into a new ride table and return the table as read back from storage."""
     table = ingest_rides(spark, _orders(spark, data_dir), new_work_dir(spark, "ride-table"), commit)
@@ -314,6 +320,32 @@ def ride_weekday_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(label_weekday(F.col("_weekday")).alias("week"), "product_id", "total")
 
 
+def ride_supply_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups against drop-offs per UTC hour of day and map cell of a tenth of a degree.
+
+    A negative balance shows where drivers run short. A ride ends ``normal_time`` minutes after
+    its departure; ends without a time or a position (NULL, NaN or 0, 0) are left out.
+    """
+    rides = _table(spark, data_dir, "ts", "starting_lng", "starting_lat", "dest_lng", "dest_lat", "normal_time")
+    minutes = F.when(F.col("normal_time").rlike(r"\A[0-9]+(\.[0-9]+)?\z"),
+                     F.col("normal_time").try_cast("decimal(30,18)"))
+    arrival = F.col("ts") + F.floor(minutes * F.lit(60).cast("decimal(2,0)")).cast("bigint")
+
+    def end(time: Column, lng: str, lat: str, pickup: int) -> Column:
+        return F.struct(time.alias("time"), F.col(lng).alias("lng"), F.col(lat).alias("lat"),
+                        F.lit(pickup).alias("pickup"))
+
+    ends = rides.select(F.explode(F.array(end(F.col("ts"), "starting_lng", "starting_lat", 1),
+                                          end(arrival, "dest_lng", "dest_lat", 0))).alias("end")).select("end.*")
+    placed = ends.where("time is not null and lng is not null and lat is not null and not isnan(lng) "
+                        "and not isnan(lat) and not (lng = 0 and lat = 0)")
+    pickups, rows = F.sum("pickup"), F.count(F.lit(1))
+    return placed.groupBy(
+        epoch_hour(F.col("time")).cast("int").alias("hour"), F.floor(F.col("lng") * 10).cast("int").alias("cell_lng"),
+        F.floor(F.col("lat") * 10).cast("int").alias("cell_lat")).agg(
+        pickups.alias("pickups"), (rows - pickups).alias("dropoffs"), (rows - 2 * pickups).alias("balance"))
+
+
 def ride_fee_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate fee median, 90th and 99th percentile per product code.
 
@@ -478,6 +510,19 @@ HOURLY_DEMAND_REFERENCE_SQL = _over_ride_table(
 WEEKDAY_PRODUCT_REFERENCE_SQL = _over_ride_table(
     f"SELECT {_WEEKDAY_SQL} AS week, product_id, count(*)::BIGINT AS total FROM ride GROUP BY 1, 2")
 
+SUPPLY_BALANCE_REFERENCE_SQL = _over_ride_table(r"""
+, ends AS (
+  SELECT ts AS t, starting_lng AS lng, starting_lat AS lat, 1 AS pickup FROM ride
+  UNION ALL
+  SELECT ts + CASE WHEN regexp_full_match(normal_time, '[0-9]+(\.[0-9]+)?')
+                   THEN floor(try_cast(normal_time AS DECIMAL(24, 12)) * 60::DECIMAL(2, 0)) END::BIGINT,
+         dest_lng, dest_lat, 0 FROM ride)
+SELECT (((t % 86400 + 86400) % 86400) // 3600)::INTEGER AS hour, floor(lng * 10)::INTEGER AS cell_lng,
+       floor(lat * 10)::INTEGER AS cell_lat, sum(pickup)::BIGINT AS pickups, sum(1 - pickup)::BIGINT AS dropoffs,
+       sum(1 - 2 * pickup)::BIGINT AS balance
+FROM ends WHERE t IS NOT NULL AND lng IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lng) AND NOT isnan(lat)
+          AND NOT (lng = 0 AND lat = 0) GROUP BY 1, 2, 3""")
+
 QUALITY_REPORT_REFERENCE_SQL = r"""
 WITH r AS (SELECT * FROM ride_orders),
 c AS (

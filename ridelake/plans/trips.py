@@ -475,6 +475,26 @@ def trip_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("_live", F.lit(False)).alias("live"))
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trip with the commits between which it was the live row.
+
+    ``valid_to`` is the commit that ended a version and ``ended_by`` says how: a new version
+    replaced it, a delete removed it, or an overwrite left it out. Both are NULL while it is live.
+    """
+    changes = _changes(spark, data_dir)
+    by_identity = Window.partitionBy(*IDENTITY).orderBy(COMMIT)
+    spans = (_spans(precombined(changes), V.commit_list(changes, COMMIT, OP))
+             .withColumn("_next", F.lead(COMMIT).over(by_identity))
+             .withColumn("_next_op", F.lead(OP).over(by_identity)))
+    ended_by = (F.when(F.col("_end").isNull(), F.lit(None))
+                .when(~F.col("_next").eqNullSafe(F.col("_end")), F.lit("overwritten"))
+                .when(F.col("_next_op") == F.lit(V.DELETE), F.lit("deleted"))
+                .otherwise(F.lit("replaced")))
+    values = [c for c in TRIP_SCHEMA.fieldNames() if c not in IDENTITY]
+    return spans.where(F.col(OP) != F.lit(V.DELETE)).select(
+        *IDENTITY, F.col(COMMIT).alias("valid_from"), F.col("_end").alias("valid_to"), ended_by.alias("ended_by"), *values)
+
+
 def trip_live_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, partition values and fare total of the table as of every commit.
 
@@ -666,7 +686,21 @@ SELECT p.partitionpath, p.uuid, count(*) FILTER (WHERE p.op <> 'delete') AS vers
 FROM pre p LEFT JOIN cur c ON c.partitionpath = p.partitionpath AND c.uuid = p.uuid
 GROUP BY p.partitionpath, p.uuid"""
 
-TRIP_LIVE_COUNTS_AS_OF_REFERENCE_SQL = _with(_ALL_STATES_SQL) + """
+TRIP_VERSION_HISTORY_REFERENCE_SQL = _with() + """,
+named AS (SELECT *, lead(commit_time) OVER w AS next_commit, lead(op) OVER w AS next_op FROM pre
+          WINDOW w AS (PARTITION BY partitionpath, uuid ORDER BY commit_time)),
+floors AS (SELECT c.t, min(o.t) AS next_overwrite FROM commits c
+           LEFT JOIN commits o ON o.op = 'overwrite' AND o.t > c.t GROUP BY c.t),
+ended AS (SELECT n.*, CASE WHEN next_commit IS NULL OR next_overwrite < next_commit THEN next_overwrite
+                           ELSE next_commit END AS valid_to
+          FROM named n JOIN floors f ON f.t = n.commit_time WHERE op <> 'delete')
+SELECT partitionpath, uuid, commit_time AS valid_from, valid_to,
+       CASE WHEN valid_to IS NULL THEN NULL WHEN next_commit IS DISTINCT FROM valid_to THEN 'overwritten'
+            WHEN next_op = 'delete' THEN 'deleted' ELSE 'replaced' END AS ended_by,
+       ts, rider, driver, begin_lat, begin_lon, end_lat, end_lon, fare
+FROM ended"""
+
+TRIP_LIVE_COUNTS_AS_OF_REFERENCE_SQL =_with(_ALL_STATES_SQL) + """
 SELECT c.t AS commit_time, count(s.uuid) AS live, count(DISTINCT s.partitionpath) AS partitions,
        sum(s.fare) AS fare_total
 FROM commits c LEFT JOIN states s ON s.t = c.t GROUP BY c.t"""

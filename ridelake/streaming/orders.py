@@ -19,6 +19,7 @@ DataFrame, so each micro-batch is reduced inside ``foreachBatch`` by the table c
 from __future__ import annotations
 
 import datetime
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,7 +169,10 @@ class CompleteResultWriter:
 
 class PreviewAndKeep:
     """``foreachBatch`` target of a replay: prints up to ``rows`` records of each micro-batch
-    untruncated, and appends all of them to ``path``."""
+    untruncated, and stores all of them under ``path``.
+
+    Each delivery of a micro-batch gets a folder of its own, of which ``kept_records`` reads the
+    latest, so a micro-batch that is delivered again after a failure counts once."""
 
     def __init__(self, path: str, rows: int = 10):
         self.path = path
@@ -179,11 +183,18 @@ class PreviewAndKeep:
         try:
             print(f"-- micro-batch {batch_id}")
             batch.show(self.rows, truncate=False)
-            batch.write.mode("append").parquet(self.path)
+            batch.write.parquet(f"{self.path}/batch={batch_id}/delivery={time.time_ns()}")
         finally:
             batch.unpersist()
 
 
+def kept_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records that ``PreviewAndKeep`` stored, from the latest delivery of each micro-batch."""
+    rows = spark.read.option("basePath", path).parquet(path)
+    latest = rows.groupBy("batch").agg(F.max("delivery").alias("delivery"))
+    return rows.join(latest, ["batch", "delivery"], "left_semi").drop("batch", "delivery")
+
+
 def console_preview(records: DataFrame, rows: int = 10, checkpoint: str | None = None,
                     available_now: bool = True) -> StreamingQuery:
     """Print decoded records to the console, ``rows`` per micro-batch, untruncated (append mode)."""

@@ -10,7 +10,7 @@ from ridelake.operators import messages as M
 from ridelake.plans import orders as O
 from ridelake.session import new_work_dir
 from ridelake.sources.json import parse_json_column
-from ridelake.sources.topic import FileTopic
+from ridelake.sources.topic import FileTopic, KafkaTopic, enveloped
 from ridelake.streaming import orders as S
 from tests.reference import assert_matches, duck_rows
 
@@ -24,6 +24,7 @@ BATCH = [
     (O.order_stream_user_totals, O.ORDER_STREAM_USER_TOTALS_REFERENCE_SQL),
     (O.order_stream_retry_report, O.ORDER_STREAM_RETRY_REPORT_REFERENCE_SQL),
     (O.order_late_arrivals, O.ORDER_LATE_ARRIVALS_REFERENCE_SQL),
+    (O.order_lifecycle, O.ORDER_LIFECYCLE_REFERENCE_SQL),
 ]
 
 STORED = [
@@ -92,12 +93,11 @@ def test_publish_round_trips_through_parsing(spark, small):
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"))
     back = M.order_rows(as_records).collect()
     assert len(back) == len(table)
-    for r in back[:500]:
+    for r in back:
         src = table[r.order_id]
         assert (r.user_id, r.order_time, r.ip, r.order_status, r.ts, r.day) == \
                (src.user_id, src.order_time, src.ip, src.order_status, src.ts, src.day)
-        assert json.loads(next(p.value for p in published.where(F.col("key") == r.order_id).collect()))["orderId"] \
-            == r.order_id
+    assert all(json.loads(p.value)["orderId"] == p.key for p in published.collect())
 
 
 def test_distinct_users_within_five_percent(spark, odd):
@@ -140,7 +140,49 @@ def test_from_latest_skips_existing_records(spark, small):
     latest = {r.partition: r.m for r in first.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
     expected = records.where(F.col("offset") >= 50).collect()
     expected = [r for r in expected if r.partition not in latest or r.offset > latest[r.partition]]
-    assert got.count() == len(expected)
+    assert sorted((r.partition, r.offset, r.value) for r in got.collect()) == \
+        sorted((r.partition, r.offset, r.value) for r in expected)
+
+
+def test_incremental_rows_are_those_a_later_stream_changed(spark, small):
+    records = O._records(spark, small).where("value is not null")
+    table = S.order_table(spark, new_work_dir(spark, "orders-changed"))
+    states = []
+    for half in (0, 1):
+        topic = FileTopic(new_work_dir(spark, "changing-topic"))
+        topic.publish_records(records.where(F.pmod("offset", F.lit(2)) == half))
+        S.run_order_stream(topic.read_stream(spark, "earliest"), table, new_work_dir(spark, "changing-checkpoint"))
+        states.append({tuple(r) for r in table.snapshot().select(*O.ORDER_COLUMNS).collect()})
+    first = table.completed().agg(F.min("instant")).first()[0]
+    changed = {tuple(r) for r in table.incremental(first).select(*O.ORDER_COLUMNS).collect()}
+    assert changed and changed == states[1] - states[0]
+
+
+def test_replay_keeps_a_batch_delivered_twice_once(spark, small):
+    records = O._records(spark, small)
+    path = new_work_dir(spark, "kept")
+    for batch_id in (0, 1, 1):
+        S.PreviewAndKeep(path, rows=1)(records.where(F.pmod("offset", F.lit(2)) == batch_id), batch_id)
+    assert S.kept_records(spark, path).count() == records.count()
+    assert S.kept_records(spark, path).columns == records.columns
+
+
+def test_topic_files_are_filled(spark, small):
+    records = O._records(spark, small)
+    topic = FileTopic(new_work_dir(spark, "filled"), records_per_file=100)
+    topic.publish_records(records.repartition(45))
+    files = topic.read(spark).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) <= 100 and len(files) <= -(-records.count() // 100) + 1
+
+
+def test_broker_options_and_columns(spark):
+    topic = KafkaTopic("broker:9092", "orders")
+    assert topic.stream_options() == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "orders", "startingOffsets": "latest",
+        "failOnDataLoss": "false", "maxOffsetsPerTrigger": "100000"}
+    assert "maxOffsetsPerTrigger" not in topic.stream_options("earliest", None, True)
+    from_broker = spark.createDataFrame([], M.ENVELOPE_SCHEMA).withColumnRenamed("timestamp_type", "timestampType")
+    assert enveloped(from_broker).columns == M.ENVELOPE_SCHEMA.fieldNames()
 
 
 def test_micro_batch_delivered_twice_changes_nothing(spark, small):

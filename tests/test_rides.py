@@ -30,6 +30,7 @@ REPORTS = [
     (R.ride_daily_summary, R.DAILY_SUMMARY_REFERENCE_SQL),
     (R.ride_hourly_demand, R.HOURLY_DEMAND_REFERENCE_SQL),
     (R.ride_weekday_product, R.WEEKDAY_PRODUCT_REFERENCE_SQL),
+    (R.ride_supply_balance, R.SUPPLY_BALANCE_REFERENCE_SQL),
 ]
 
 STORED = [
@@ -137,6 +138,12 @@ def test_command_line_lists_and_runs(spark, small, capsys):
     assert spark.read.parquet(out).count() == R.report_product(spark, small).count()
 
 
+def test_reports_run_on_a_stored_table(spark, small):
+    path = new_work_dir(spark, "ride-reports")
+    R.ingest_rides(spark, R._orders(spark, small), path)
+    assert_matches(R.product_report(R.stored_rides(spark, path)), small, R.PRODUCT_REPORT_REFERENCE_SQL)
+
+
 def test_ride_table_loads_again(spark, small):
     path = new_work_dir(spark, "ride-reload")
     orders = R._orders(spark, small)

@@ -19,6 +19,7 @@ FROM_LOG = [
     (T.trip_driver_totals, T.TRIP_DRIVER_TOTALS_REFERENCE_SQL),
     (T.trip_partition_summary, T.TRIP_PARTITION_SUMMARY_REFERENCE_SQL),
     (T.trip_key_history, T.TRIP_KEY_HISTORY_REFERENCE_SQL),
+    (T.trip_version_history, T.TRIP_VERSION_HISTORY_REFERENCE_SQL),
     (T.trip_live_counts_as_of, T.TRIP_LIVE_COUNTS_AS_OF_REFERENCE_SQL),
     (T.trip_commit_changes, T.TRIP_COMMIT_CHANGES_REFERENCE_SQL),
     (T.trip_snapshot_diff, T.TRIP_SNAPSHOT_DIFF_REFERENCE_SQL),
