@@ -113,9 +113,10 @@ def pretoken_starts(flat: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Places where a byte-level BPE pre-tokenizer is sure to begin a new pre-token.
 
     Those are text starts, a space before a visible character, punctuation or a line break
-    after an ASCII letter, a line break after punctuation, and a visible character after a
-    line break. Bytes that may begin a non-ASCII space never count as visible, so a piece
-    between two places is always a run of whole pre-tokens.
+    after an ASCII letter, a line break after punctuation, and both a line break before a
+    visible character and that character: the last of several spaces or breaks is a pre-token
+    apart from the others. Bytes that may begin a non-ASCII space never count as visible, so a
+    piece between two places is always a run of whole pre-tokens.
     """
     kind = np.zeros(256, np.uint8)  # 1 space, 2 letter, 4 punctuation, 8 break, 16 other visible
     kind[0x21:0x7F] = 4
@@ -129,7 +130,7 @@ def pretoken_starts(flat: np.ndarray, borders: np.ndarray) -> np.ndarray:
         before, here = now[:-1], now[1:]
         begins[1:-1] = (((before == 2) & ((here == 4) | (here == 8)))
                         | ((before == 4) & (here == 8)) | ((before == 8) & (here & 22 > 0)))
-        begins[:-2] |= (before == 1) & (here & 22 > 0)
+        begins[:-2] |= (before & 9 > 0) & (here & 22 > 0)
     begins[borders[:-1]] = True
     return np.flatnonzero(begins[:-1])
 

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,6 +48,15 @@ def test_files_hold_what_the_tokenizer_gives(spark, odd_texts, small, tokenizer_
     assert found == expected(texts, tokenizer_dir)
 
 
+def test_blank_lines_between_paragraphs(tokenizer_dir):
+    file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    whole, encoder = Tokenizer.from_file(file), tf.WordEncoder(file)
+    for gap in ["\n", "\n\n", "\n\n\n\n", " \n\n", "\n \n", "\n\n ", "\r\n\r\n", "\t\n\n", "\u00a0\n\n", "\n\n\u00a0"]:
+        for text in [f"{a}{gap}{b}" for a in ["", "a", "end.", "7", "é", "£"] for b in ["", "b", "- b", "7", "é", "£", "'s"]]:
+            ids, _ = encoder.encode(pa.array([text]), 2)
+            assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_empty_table_and_null_or_repeated_ids(spark):
     path = new_work_dir(spark, "tokens")
     tf.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path)
