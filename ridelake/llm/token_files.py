@@ -12,18 +12,21 @@ holds doc_id and token count of each document as int64.
 Null texts count as empty; an empty document holds only the end id. Null or repeated doc_ids
 are kept as they come (nulls first; a null is stored as the smallest int64 and read back as
 null; among equal ids the smaller text comes first). Other columns are ignored. An empty
-table gives no files and an empty result.
+table gives no files and an empty result. The string of an added token, such as
+``<|endoftext|>``, becomes that token's id, as the tokenizer does by default.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -37,8 +40,8 @@ NULL_ID = np.iinfo(np.int64).min
 BLOCK_IDS = 1 << 16
 #: Ids after which a shard is closed.
 SHARD_IDS = 8 << 20
-#: Encoded words kept by a Python worker; the table starts anew beyond it.
-CACHED_WORDS = 400_000
+#: Encoded words kept by a Python worker, and their ids; the table starts anew beyond either.
+CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -142,7 +145,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._added = "|".join(added)
+        self._holds_added = re.compile(self._added or r"(?!)").search
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self._letters = str.maketrans({chr(b): self._letter(b) for b in range(256)})
         self._clear()
@@ -159,7 +164,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         model, letters, found, hard = self.tokenizer.model, self._letters, [], []
         for word in words:
-            if (word[1:] if word[0] == " " else word).isalpha():  # a single pre-token
+            if (word[1:] if word[0] == " " else word).isalpha() and not self._holds_added(word):  # a single pre-token
                 plain = word.encode().decode("latin-1").translate(letters)
                 found.append([token.id for token in model.tokenize(plain)])
             else:
@@ -178,8 +183,12 @@ class WordEncoder:
         filled = borders[:-1] < borders[1:]
         cuts = np.append(borders[:-1][filled], borders[-1])
         starts = pretoken_starts(flat, cuts)
+        if self._added:  # texts with the string of an added token stay whole: the tokenizer cuts them itself
+            whole = pc.fill_null(pc.match_substring_regex(column, self._added), False).to_numpy(zero_copy_only=False)
+            if whole.any():
+                starts = starts[~np.repeat(whole, np.diff(borders))[starts] | np.isin(starts, cuts)]
         codes, words = distinct_pieces(flat, starts)
-        if len(self._places) > CACHED_WORDS:
+        if len(self._places) > CACHED_WORDS or len(self._ids) > CACHED_IDS:
             self._clear()
         if new := [w for w in words if w not in self._places]:
             self._learn(new)

@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ridelake.llm import token_files as tf
 from ridelake.session import new_work_dir
@@ -29,7 +29,6 @@ def test_random_access_over_blocks():
 
 def expected(texts, tokenizer_dir):
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows, start = {}, 0
     for doc_id, text in sorted(texts.items()):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -57,6 +56,21 @@ def test_blank_lines_between_paragraphs(tokenizer_dir):
             assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
+def test_strings_of_added_tokens(tokenizer_dir, tmp_path):
+    file = str(tmp_path / "tokenizer.json")
+    whole = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    whole.add_tokens([AddedToken("PAD", single_word=True), AddedToken("<mask>", lstrip=True)])
+    whole.save(file)
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "one\n\n<|endoftext|>\n\ntwo words", None, "plain text", "PAD", "x PAD y PADDED",
+             "to  <mask> be", "<|endoftext|><|endoftext|> ", "<|endoftext", ""]
+    for path in [file, os.path.join(tokenizer_dir, "byte_bpe_50k.json")]:
+        tokenizer = Tokenizer.from_file(path)
+        ids, counts = tf.WordEncoder(path).encode(pa.array(texts), 2)
+        each = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == each
+        assert each[0] == [64, 50256, 65, 2]
+
+
 def test_empty_table_and_null_or_repeated_ids(spark):
     path = new_work_dir(spark, "tokens")
     tf.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path)
