@@ -8,9 +8,9 @@
    compared byte by byte.
 
 A fingerprint shared by different texts thus costs a little work but no document. Null texts
-count as empty. Of equal texts the row with the greatest ``doc_id`` stays; null ids come last,
-and rows that share the greatest id all stay. Other columns are ignored, and an empty table
-gives an empty result.
+count as empty. Of equal texts the row with the greatest ``doc_id`` stays; null ids come last.
+Rows that share the greatest id are all marked as kept, but ``without_copies`` returns only one.
+Other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ridelake.llm.whole_rows import repeat_rows, with_row_key
+
 #: Bits of a fingerprint. Of n texts, about n / 2**48 of the distinct ones are compared in vain.
 FINGERPRINT_BITS = 48
 #: log2 of the bits of the filter in front of the comparison: 8 MB, however many texts there are.
@@ -149,9 +151,11 @@ def mark_copies(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay. Ids must be distinct."""
-    dropped = mark_copies(documents).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each text, with the greatest ``doc_id``. Ids may be null, repeated or shared."""
+    keyed = with_row_key(documents)
+    marked = mark_copies(keyed.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    return repeat_rows(keyed, marked.groupBy(F.col("doc_id._row").alias("_row")).agg(
+        F.count("*").alias("_equal"), F.max(F.col("kept").cast("int")).alias("_times")))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

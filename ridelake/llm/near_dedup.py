@@ -30,6 +30,7 @@ from ridelake.llm.components import connected_components
 from ridelake.llm.exact_dedup import probably_in
 from ridelake.llm.phrase_fingerprints import BYTE_HASHES, MULTIPLIER, mixed, powers_of
 from ridelake.llm.texts import flat_bytes, sum_runs, text_blocks
+from ridelake.llm.whole_rows import repeat_rows, with_row_key
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -264,8 +265,13 @@ def near_links(texts: DataFrame, least: float = SIMILARITY, block_texts: int = B
 
 def near_classes(documents: DataFrame, least: float = SIMILARITY, **options) -> DataFrame:
     """One row per document: ``class_id``, the greatest ``doc_id`` of its class, and ``class_size``."""
+    return _classes(documents.select(F.col("doc_id").cast("long"), "text"), least, **options)
+
+
+def _classes(documents: DataFrame, least: float, **options) -> DataFrame:
+    """``near_classes`` for a ``doc_id`` of any type that has an order."""
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
     classes = near_links(texts.select("text_key", "text"), least, **options)
     rows = (texts.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
             .select("doc_id", F.coalesce("root", "text_key").alias("root")).checkpoint())
@@ -274,9 +280,12 @@ def near_classes(documents: DataFrame, least: float = SIMILARITY, **options) ->
 
 
 def without_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One document of each class. Ids must be distinct."""
-    dropped = near_classes(documents, least).where("doc_id != class_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each class, with the greatest ``doc_id``. Ids may be null, repeated or shared."""
+    keyed = with_row_key(documents)
+    classes = _classes(keyed.select(F.struct("doc_id", "_row").alias("doc_id"), "text"), least)
+    kept = (F.col("doc_id") == F.col("class_id")).cast("int")
+    return repeat_rows(keyed, classes.groupBy(F.col("doc_id._row").alias("_row")).agg(
+        F.count("*").alias("_equal"), F.max(kept).alias("_times")))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

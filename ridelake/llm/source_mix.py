@@ -17,6 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from ridelake.llm.whole_rows import repeat_rows, with_row_key
+
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block.
@@ -63,24 +65,24 @@ def with_running_total(rows: DataFrame, group: str, part: Column, order: Sequenc
             .drop("_part", "_before", "_within"))
 
 
-def sized_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` and a hash that orders the documents of a source."""
+def sized_documents(documents: DataFrame, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``source``, ``size``, the columns to keep and a hash that orders the documents of a source."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return documents.select("doc_id", "source", size.alias("size"),
+    return documents.select("doc_id", "source", *keep, size.alias("size"),
                             F.xxhash64("doc_id", F.lit(seed)).alias("hash")).checkpoint()
 
 
 def source_mix(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0,
-               **targets) -> tuple[DataFrame, DataFrame]:
+               keep: Sequence[str] = (), **targets) -> tuple[DataFrame, DataFrame]:
     """The sized documents with their place in the mix, and the mix itself.
 
     The first table has ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
     ``source_no`` and ``first_word`` (its place in the source's line). The second has a row for
     each part of a document in a slot: ``slot``, ``source_no``, ``first_word`` and ``words``.
-    ``targets`` goes to ``mix_targets``.
+    Columns to ``keep`` are added to the first table. ``targets`` goes to ``mix_targets``.
     """
     spark = documents.sparkSession
-    sized = sized_documents(documents, seed)
+    sized = sized_documents(documents, seed, keep)
     sizes = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     goals = mix_targets(sizes, **targets)
     total = sum(goals.values())
@@ -100,7 +102,7 @@ def source_mix(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
         sized.join(sources.select(F.col("source").alias("s"), "source_no", "source_size", "target"),
                    F.col("source").eqNullSafe(F.col("s"))).drop("s"),
         "source_no", F.shiftright("hash", 64 - PARTS_BITS),
-        ["hash", "doc_id", "size"], "size", "first_word").drop("hash")
+        ["hash", "doc_id", "size", *keep], "size", "first_word").drop("hash")
 
     count = sum(p[6] for p in plan)
     lows = F.array(*(F.lit(p[7]) for p in plan)) if plan else F.array(F.lit(0.0))
@@ -134,26 +136,25 @@ def source_mix(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     return placed, mix
 
 
-def document_shares(documents: DataFrame, **options) -> DataFrame:
+def document_shares(documents: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
     """One row per document with the words that the mix takes from it, repeats counted."""
-    placed, mix = source_mix(documents, **options)
+    placed, mix = source_mix(documents, keep=keep, **options)
     taken = mix.groupBy("source_no", "first_word").agg(F.sum("words").alias("taken"))
     filled = F.when(F.col("size") > 0, F.col("first_word"))  # documents without words share a place
     return (placed.withColumn("first_word", filled).join(taken, ["source_no", "first_word"], "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", *keep, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it, in whole documents.
 
-    A document that the mix takes in part stays if at least half of it is taken. Documents
-    must have distinct ids.
+    A document that the mix takes in part stays if at least half of it is taken. Ids may be
+    null, repeated or shared.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = (document_shares(documents, **options).where("taken > 0")
-             .select("doc_id", copies.alias("_copies")).where("_copies > 0"))
-    return (documents.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*documents.columns))
+    keyed = with_row_key(documents)
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return repeat_rows(keyed, document_shares(keyed, keep=["_row"], **options).groupBy("_row").agg(
+        F.count("*").alias("_equal"), F.sum(copies).alias("_times")))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

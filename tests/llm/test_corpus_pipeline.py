@@ -1,4 +1,14 @@
+from collections import Counter
+
 import corpus_pipeline as cp
+from ridelake.llm import exact_dedup, near_dedup, source_mix
+
+LONG = " ".join(f"word{i}" for i in range(200))
+#: Null, repeated and shared ids; the last two rows of LONG differ in one word.
+ROWS = [(None, "no id, one", "s"), (None, "no id, two", "s"), (1, "equal rows", "s"), (1, "equal rows", "s"),
+        (2, "shared id, a copy", "s"), (3, "shared id, a copy", "s"), (2, "shared id, another text", "s"),
+        (None, "copies without id", "s"), (None, "copies without id", "t"),
+        (None, LONG, "s"), (None, LONG + " end", "s"), (4, None, None)]
 
 
 def test_stages_keep_columns_and_take_effect(spark, test_data_dir):
@@ -15,3 +25,19 @@ def test_stages_keep_columns_and_take_effect(spark, test_data_dir):
 def test_run_encodes_the_mix(spark, odd):
     found = cp.run(spark, odd)
     assert found.count() > 0 and found.where("not restored").count() == 0
+
+
+def test_copies_go_whatever_the_ids(spark):
+    documents = spark.createDataFrame(ROWS, "doc_id long, text string, source string")
+    exact = [tuple(r) for r in exact_dedup.without_copies(documents).collect()]
+    assert Counter(r[1] for r in exact) == Counter({r[1] for r in ROWS})
+    assert set(exact) <= set(ROWS) and (3, "shared id, a copy", "s") in exact
+    near = [tuple(r) for r in near_dedup.without_near_copies(documents).collect()]
+    assert Counter((r[1] or "").removesuffix(" end") for r in near) == Counter({(r[1] or "").removesuffix(" end") for r in ROWS})
+    assert set(near) <= set(ROWS) and (3, "shared id, a copy", "s") in near
+
+
+def test_mix_takes_documents_whatever_their_ids(spark):
+    documents = spark.createDataFrame(ROWS, "doc_id long, text string, source string")
+    mixed = source_mix.mixed_documents(documents, share=2.0, block_words=1)  # every document twice
+    assert Counter(map(tuple, mixed.collect())) == Counter([r for r in ROWS if r[1]] * 2)
