@@ -74,20 +74,18 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
-def parse_record(data: memoryview | bytes, start: int = 0) -> tuple[Entry, int] | None:
+def parse_record(data: bytes, start: int = 0) -> tuple[Entry, int] | None:
     """The record at ``start`` and where it ends, or None if it fails a check."""
-    view = memoryview(data)
-    head_end = bytes(view[start:start + 65536]).find(b"\r\n\r\n")
-    if bytes(view[start:start + len(VERSION)]) != VERSION or head_end < 0:
+    if not data.startswith(VERSION, start) or (head_end := data.find(b"\r\n\r\n", start)) < 0:
         return None
-    fields = _fields(bytes(view[start:start + head_end]))
+    fields = _fields(data[start:head_end])
     if not fields.get("content-length", "").isdigit():
         return None
-    body = start + head_end + 4
+    body = head_end + 4
     end = body + int(fields["content-length"])
-    if bytes(view[end:end + 4]) != b"\r\n\r\n":
+    if data[end:end + 4] != b"\r\n\r\n":
         return None
-    block, kind = bytes(view[body:end]), fields.get("warc-type", "")
+    block, kind = data[body:end], fields.get("warc-type", "")
     payload, size = block, len(block)
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
@@ -125,7 +123,7 @@ def salvage(content: bytes) -> Iterator[Entry]:
                     found = [], end
                 elif (parsed := parse_record(data)) and parsed[1] == len(data):
                     found = [parsed[0]._replace(offset=at, bytes=end - at)], end
-        elif parsed := parse_record(view, at):
+        elif parsed := parse_record(content, at):
             found = [parsed[0]], parsed[1]
         elif not content[at:at + 64].strip(b"\x00\r\n") and not content[at:].strip(b"\x00\r\n"):
             found = [], len(content)  # padding at the end

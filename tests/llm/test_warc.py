@@ -6,10 +6,11 @@ from ridelake.session import new_work_dir
 
 def test_written_pages_read_back(spark, odd_texts):
     rows = [(i, None if i % 7 == 0 else f"http://x/{i}\n", t) for i, t in enumerate(odd_texts + ["big " * 5_000_000])]
+    rows.append((1000, "http://x/" + "u" * 100_000, "a page with a very long url"))
     path = new_work_dir(spark, "warc")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     found = {int(r.record_id.rsplit(":")[-1]): r for r in warc.read_archives(spark, path).collect()}
-    assert len(found) == len(rows)
+    assert len(found) == len(rows) and found[1000].url == rows[-1][1]
     for page_id, _, html in rows:
         payload, r = (html or "").encode(), found[page_id]
         holder = max(i for i, _, t in rows if (t or "") == (html or ""))
