@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ridelake.llm.texts import flat_bytes, sum_runs, text_blocks
+from ridelake.llm.texts import byte_runs, flat_bytes, lower_ascii, text_blocks
 from ridelake.session import new_work_dir
 
 #: Text of the items searched in one pass, and of those that share one tree, in bytes.
@@ -45,17 +45,9 @@ def split_terms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A term is a run of ASCII letters, digits and non-ASCII characters; only A-Z are lower-cased.
     """
     flat, borders = flat_bytes(column)
-    upper = (flat >= 65) & (flat <= 90)
-    flat = np.where(upper, flat + 32, flat).astype(np.uint8)
+    flat = lower_ascii(flat)
     inside = (flat >= 128) | ((flat >= 97) & (flat <= 122)) | ((flat >= 48) & (flat <= 57))
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    first = borders[:-1][borders[:-1] < borders[1:]]
-    begins[first] = inside[first]
-    kept = np.concatenate([[0], np.cumsum(inside)])
-    offsets = np.append(kept[:-1][begins], kept[-1]).astype(np.int32)
-    terms = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(flat[inside]))
-    return terms, sum_runs(begins, borders)
+    return byte_runs(flat, borders, inside)
 
 
 class Tree(NamedTuple):

@@ -64,3 +64,20 @@ def sum_runs(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring borders."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[borders[1:]] - total[borders[:-1]]
+
+
+def byte_runs(flat: np.ndarray, borders: np.ndarray, inside: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """The runs of bytes that are ``inside``, text by text, and each text's number of runs."""
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = borders[:-1][borders[:-1] < borders[1:]]
+    begins[first] = inside[first]
+    kept = np.concatenate([[0], np.cumsum(inside)])
+    offsets = np.append(kept[:-1][begins], kept[-1]).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(flat[inside]))
+    return runs, sum_runs(begins, borders)
+
+
+def lower_ascii(flat: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return np.where((flat >= 65) & (flat <= 90), flat + 32, flat).astype(np.uint8)
