@@ -152,7 +152,7 @@ def mark_copies(documents: DataFrame) -> DataFrame:
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """One document of each text, with the greatest ``doc_id``. Ids may be null, repeated or shared."""
-    keyed = with_row_key(documents)
+    keyed = with_row_key(documents, "doc_id", "text")
     marked = mark_copies(keyed.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
     return repeat_rows(keyed, marked.groupBy(F.col("doc_id._row").alias("_row")).agg(
         F.count("*").alias("_equal"), F.max(F.col("kept").cast("int")).alias("_times")))

@@ -281,7 +281,7 @@ def _classes(documents: DataFrame, least: float, **options) -> DataFrame:
 
 def without_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One document of each class, with the greatest ``doc_id``. Ids may be null, repeated or shared."""
-    keyed = with_row_key(documents)
+    keyed = with_row_key(documents, "doc_id", "text")
     classes = _classes(keyed.select(F.struct("doc_id", "_row").alias("doc_id"), "text"), least)
     kept = (F.col("doc_id") == F.col("class_id")).cast("int")
     return repeat_rows(keyed, classes.groupBy(F.col("doc_id._row").alias("_row")).agg(

@@ -151,7 +151,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     A document that the mix takes in part stays if at least half of it is taken. Ids may be
     null, repeated or shared.
     """
-    keyed = with_row_key(documents)
+    keyed = with_row_key(documents, "doc_id", "text", "source")
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     return repeat_rows(keyed, document_shares(keyed, keep=["_row"], **options).groupBy("_row").agg(
         F.count("*").alias("_equal"), F.sum(copies).alias("_times")))

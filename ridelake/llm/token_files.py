@@ -41,7 +41,7 @@ BLOCK_IDS = 1 << 16
 #: Ids after which a shard is closed.
 SHARD_IDS = 8 << 20
 #: Encoded words kept by a Python worker, and their ids; the table starts anew beyond either.
-CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
+CACHED_WORDS, CACHED_IDS = 300_000, 3_000_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -133,7 +133,9 @@ def pretoken_starts(flat: np.ndarray, borders: np.ndarray) -> np.ndarray:
         before, here = now[:-1], now[1:]
         begins[1:-1] = (((before == 2) & ((here == 4) | (here == 8)))
                         | ((before == 4) & (here == 8)) | ((before == 8) & (here & 22 > 0)))
-        begins[:-2] |= (before & 9 > 0) & (here & 22 > 0)
+        text_start = np.zeros(len(flat) + 1, bool)
+        text_start[borders[:-1]] = True
+        begins[:-2] |= (before & 9 > 0) & (here & 22 > 0) & ~text_start[1:-1]
     begins[borders[:-1]] = True
     return np.flatnonzero(begins[:-1])
 

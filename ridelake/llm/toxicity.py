@@ -18,12 +18,17 @@ scored each; other columns are passed through by ``score_toxicity``, which repla
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from ridelake.llm.whole_rows import whole_row
 
 #: Look-alike signs and the letters they stand for: digits and signs, Cyrillic, Greek, full width.
 LOOKALIKES = "013457@$!|" + "аеорсухіѕјԁ" + "αοερνικτ" + "ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ"
@@ -72,7 +77,10 @@ def _matcher(weights: dict[str, float], exceptions: Sequence[str]):
                 excused.append((start, end))
             elif not start or not text[start - 1].isalpha():
                 found.append((start, weight))
-        return sum(w for at, w in found if not any(a <= at <= b for a, b in excused))
+        excused.sort()
+        starts, ends = [a for a, _ in excused], list(accumulate((b for _, b in excused), max))
+        # Of the phrases that begin by then, the one that reaches farthest decides.
+        return sum(w for at, w in found if not (i := bisect_right(starts, at)) or ends[i - 1] < at)
 
     return weigh
 
@@ -80,7 +88,6 @@ def _matcher(weights: dict[str, float], exceptions: Sequence[str]):
 def _weighed(texts: DataFrame, weights: dict[str, float], exceptions: Sequence[str]) -> DataFrame:
     """``texts`` with column ``hits``, the summed weights in column ``folded``, which goes."""
     fields = [f for f in texts.schema.fields if f.name != "folded"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
     def weigh_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = _matcher(weights, exceptions)
@@ -89,7 +96,7 @@ def _weighed(texts: DataFrame, weights: dict[str, float], exceptions: Sequence[s
             kept = [batch.column(f.name) for f in fields]
             yield pa.RecordBatch.from_arrays([*kept, hits], [*(f.name for f in fields), "hits"])
 
-    return texts.mapInArrow(weigh_batches, f"{schema}, hits double")
+    return texts.mapInArrow(weigh_batches, StructType([*fields, StructField("hits", DoubleType())]))
 
 
 def _terms(rows: DataFrame) -> dict[str, float]:
@@ -152,16 +159,25 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_
     return ToxicityModel(weights, tuple(exceptions), tuple(beta.tolist()))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5)."""
-    columns = [c for c in documents.columns if c not in ("score", "predicted", "hits", "folded", "size")]
-    texts = documents.select(*columns, folded(F.col("text")).alias("folded"))
+def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each whole row as ``own``, with its ``score``."""
+    texts = documents.select(whole_row(documents).alias("own"), folded(F.col("text")).alias("folded"))
     found = _weighed(texts.withColumn("size", F.length("folded")), model.weights, model.exceptions)
     constant, total, dense = model.coefficients
     logit = (constant + total * F.log1p("hits")
              + dense * F.log1p(1000 * F.col("hits") / (F.col("size") + 200)))
-    return (found.withColumn("score", 1 / (1 + F.exp(-logit))).drop("hits", "size")
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+    return found.select("own", (1 / (1 + F.exp(-logit))).alias("score"))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5)."""
+    own = [F.col("own")[c].alias(c) for c in documents.columns if c not in ("score", "predicted")]
+    return _scored(documents, model).select(*own, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that score below 0.5, with the columns they had."""
+    return _scored(documents, model).where("score < 0.5").select("own.*")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -5,7 +5,8 @@ the one with the greatest ``page_id`` holds the payload, the others are revisit
 
 ``read_archives`` reads gzipped and plain archives. Where a record fails its checks (broken
 compression, header, length or payload digest), it searches for the next gzip member or
-version line, goes on there, and reports the bytes in between as a gap.
+version line, goes on there, and reports the bytes in between as a gap. Records that share a gzip
+member are read one by one and have its offset and size; so has a gap between them.
 
 Null html counts as an empty payload and a null url as an empty one. Null page ids are written
 as such; pages that share the greatest id of a payload all hold it. An archive is handled by one
@@ -30,6 +31,7 @@ from ridelake.session import new_work_dir
 VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 NEXT_START = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+CHECKED_DIGESTS = ("sha1", "sha256", "sha512", "md5")
 #: Payload bytes after which an archive is closed.
 ARCHIVE_BYTES = 32 << 20
 READ_SCHEMA = ("path string, offset long, bytes long, record_type string, record_id string, url string, "
@@ -54,6 +56,16 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def contradicts(stated: str, payload: bytes) -> bool:
+    """Whether a stated digest is not the payload's, in base32 or hexadecimal. Unknown algorithms pass."""
+    name, _, value = stated.rpartition(":")
+    name = name.strip().lower().replace("-", "") or "sha1"
+    if name not in CHECKED_DIGESTS:
+        return False
+    own = hashlib.new(name, payload).digest()
+    return value.strip().upper().rstrip("=") not in (base64.b32encode(own).decode().rstrip("="), own.hex().upper())
+
+
 def record(record_id: str, url: str, payload: bytes, refers_to: str | None = None) -> bytes:
     """One record; with ``refers_to`` a revisit that leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -91,11 +103,11 @@ def parse_record(data: bytes, start: int = 0) -> tuple[Entry, int] | None:
         http, _, payload = block.partition(b"\r\n\r\n")
         length = _fields(http).get("content-length", "")
         size = int(length) if kind == "revisit" and length.isdigit() else len(payload)
-    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind != "revisit" and stated and stated != digest(payload):
+    stated = fields.get("warc-payload-digest", "")
+    if kind != "revisit" and stated and contradicts(stated, payload):
         return None
     named = [fields[k].strip("<>") if k in fields else None for k in ("warc-record-id", "warc-refers-to")]
-    return Entry(start, end + 4 - start, kind, named[0], fields.get("warc-target-uri"), stated or None,
+    return Entry(start, end + 4 - start, kind, named[0], fields.get("warc-target-uri"), stated.removeprefix("sha1:") or None,
                  size, named[1], None if kind == "revisit" else payload), end + 4
 
 
@@ -119,10 +131,9 @@ def salvage(content: bytes) -> Iterator[Entry]:
         if content.startswith(MEMBER, at):
             if member := _member(view, at):
                 data, end = member
-                if not data:
-                    found = [], end
-                elif (parsed := parse_record(data)) and parsed[1] == len(data):
-                    found = [parsed[0]._replace(offset=at, bytes=end - at)], end
+                inner = [entry._replace(offset=at, bytes=end - at) for entry in salvage(data)]
+                if not inner or any(entry.record_type != "gap" for entry in inner):
+                    found = inner, end
         elif parsed := parse_record(content, at):
             found = [parsed[0]], parsed[1]
         elif not content[at:at + 64].strip(b"\x00\r\n") and not content[at:].strip(b"\x00\r\n"):
@@ -211,8 +222,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as archives and return what the archives say about each."""
     path = new_work_dir(spark, "warc")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    number = r"(\d+)$"
+    number = r"(-?\d+)$"
     return read_archives(spark, path).where("record_type != 'gap'").select(
-        F.try_to_number(F.regexp_extract("record_id", number, 1), F.lit("9" * 19)).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
-        F.try_to_number(F.regexp_extract("refers_to", number, 1), F.lit("9" * 19)).cast("long").alias("refers_to"))
+        F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"))

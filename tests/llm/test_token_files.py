@@ -79,3 +79,12 @@ def test_empty_table_and_null_or_repeated_ids(spark):
     tf.write_token_files(spark.createDataFrame([(None, "a"), (3, None), (3, "b c")], "doc_id long, text string"), path)
     rows = sorted((r.start, r.doc_id, r.n_tokens) for r in tf.read_token_index(spark, path).collect())
     assert rows == [(0, None, 2), (2, 3, 1), (3, 3, 3)]
+
+
+def test_breaks_and_spaces_at_the_end_of_a_text(tokenizer_dir):
+    file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    whole, encoder = Tokenizer.from_file(file), tf.WordEncoder(file)
+    texts = [t for end in ("\n", " ", " \n") for n in range(1, 5) for t in (f"a{end * n}", "b", f"{end * n}", "- c")]
+    ids, counts = encoder.encode(pa.array(texts), 2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [
+        [*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]

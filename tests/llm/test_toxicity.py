@@ -38,3 +38,17 @@ def test_held_out_accuracy(spark, test_data_dir):
               found.where("held_out and toxic is not null").groupBy("toxic", "predicted").count().collect()}
     assert counts[1, 1] / (counts[1, 1] + counts.get((1, 0), 0)) > 0.85
     assert counts.get((0, 1), 0) / counts[0, 0] < 0.01
+
+
+def test_very_long_text_full_of_excused_phrases(spark):
+    text = "trash can " * 200_000
+    rows = spark.createDataFrame([(1, text), (2, text + "trash")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in tx.score_toxicity(rows, MODEL).collect()}
+    assert found[1] < 0.5 < found[2]
+
+
+def test_own_columns_survive_and_an_empty_table_stays_empty(spark):
+    schema = "doc_id long, text string, score string, size int, hits int, own int, folded int"
+    rows = spark.createDataFrame([(1, "idiot", "a", 1, 2, 3, 4), (2, "fine", "b", 5, 6, 7, 8)], schema)
+    assert [tuple(r) for r in tx.without_toxic(rows, MODEL).collect()] == [(2, "fine", "b", 5, 6, 7, 8)]
+    assert tx.score_toxicity(rows.limit(0), MODEL).collect() == []

@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 
 from ridelake.llm import warc
 from ridelake.session import new_work_dir
@@ -40,3 +42,36 @@ def test_empty_table(spark):
     path = new_work_dir(spark, "warc")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_records_that_share_a_gzip_member():
+    records = [warc.record(f"r{i}", "u", b"payload %d" % i) for i in range(4)]
+    entries = list(warc.salvage(gzip.compress(b"".join(records))))
+    assert [e.record_id for e in entries] == ["r0", "r1", "r2", "r3"]
+    damaged = records[1].replace(b"payload 1", b"payload ?")  # deliberately corrupted
+    entries = list(warc.salvage(gzip.compress(records[0] + damaged + b"".join(records[2:]))))
+    assert [(e.record_type, e.record_id) for e in entries] == [
+        ("response", "r0"), ("gap", None), ("response", "r2"), ("response", "r3")]
+
+
+def test_digests_of_other_algorithms():
+    payload, own = b"some payload", warc.record("r", "u", b"some payload")
+    stated = f"sha1:{warc.digest(payload)}".encode()
+    good = [f"sha1:{hashlib.sha1(payload).hexdigest()}", f"sha256:{hashlib.sha256(payload).hexdigest()}",
+            f"SHA-256:{base64.b32encode(hashlib.sha256(payload).digest()).decode()}", "blake9:whatever"]
+    for text in good:
+        assert [e.record_type for e in warc.salvage(own.replace(stated, text.encode()))] == ["response"], text
+    wrong = f"sha256:{hashlib.sha256(b'other').hexdigest()}"
+    assert [e.record_type for e in warc.salvage(own.replace(stated, wrong.encode()))] == ["gap"]
+
+
+def test_page_archives_against_plain_grouping(spark, tmp_path):
+    pages = [(-5, "u", "a"), (7, "u", "a"), (8, None, None), (9, "u", ""), (10, "u", "b"), (-11, "u", "ü")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: tuple(r)[1:] for r in warc.page_archives(spark, str(tmp_path)).collect()}
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        holder = max(i for i, _, h in pages if (h or "") == (html or ""))
+        kind = ("response", None) if holder == page_id else ("revisit", holder)
+        assert found.pop(page_id) == (len(payload), warc.digest(payload), *kind)
+    assert not found
