@@ -2,7 +2,11 @@
 
 ``run(spark, data_dir)`` takes the folder that holds ``documents.parquet`` and
 ``labels.parquet`` and returns the ids of the pieces of every document of the final mix. Each stage is a function
-of (spark, documents, data_dir); all but the last return the columns of the documents they get.
+of (spark, documents, data_dir); all but the last return the columns of the documents they get, whatever
+their names.
+
+Ids may be null, repeated or shared, and a null text counts as empty. Of fully equal rows one stays.
+The mix takes no documents without words. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
     """Leave out documents that a model learned from the labelled ones takes for toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = toxicity.learn_toxicity(documents, labels.where(~toxicity.held_out(F.col("doc_id"))))
-    return toxicity.score_toxicity(documents, model).where("predicted = 0").select(*documents.columns)
+    return toxicity.without_toxic(documents, model)
 
 
 def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
