@@ -26,13 +26,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ridelake.llm.texts import distinct_pieces, flat_bytes, gather_runs, sum_runs, text_blocks
+from ridelake.llm.texts import cut_pieces, distinct_pieces, flat_bytes, gather_runs, sum_runs, text_blocks
+from ridelake.llm.word_counts import most_frequent
 
 SPACE = "▁"
 #: Most words in the shared table, and the characters a word in it may have.
 TABLE_WORDS, TABLE_CHARS = 1 << 19, 32
-#: Rare words that a Python worker remembers before it starts anew.
-CACHED_WORDS = 300_000
+#: Rare words that a task remembers before it starts anew.
+CACHED_WORDS = 100_000
 
 
 class Pieces(NamedTuple):
@@ -219,40 +220,40 @@ def _count_words(joined: np.ndarray):
 
 
 def frequent_words(documents: DataFrame, pieces: Pieces, most: int = TABLE_WORDS) -> DataFrame:
-    """The most frequent words, ``most`` at most: those above the least count that fits."""
+    """The most frequent words, ``most`` at most."""
     counts = (documents.select("text").mapInArrow(_count_words(joined_bytes(pieces)), "word string, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
-    # Counts of one word each make up most of the list, so few distinct counts remain to look at.
-    steps = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    total, least = 0, None
-    for step in steps:
-        total += step["count"]
-        if total > most:
-            break
-        least = step.n
-    return counts.where(F.col("n") >= least).select("word") if least else counts.select("word").limit(0)
+    return most_frequent(counts, most).select("word")
 
 
 class WordTable:
-    """Encodes texts in a Python worker: looks words up, and folds those it has not met."""
+    """Encodes texts in a task: looks frequent words up, and folds the others."""
 
-    def __init__(self, pieces: Pieces, words: list[str], ids: np.ndarray, ends: np.ndarray):
+    def __init__(self, pieces: Pieces, words: pa.Array, ids: np.ndarray, ends: np.ndarray):
         self.pieces, self.joined = pieces, joined_bytes(pieces)
-        self._places = {w: i for i, w in enumerate(words)}
-        self._shared, self._ids, self._ends = (len(words), ends[-1]), ids, ends
+        self._words, self._ids, self._ends = words, ids, ends
+        self._folded: dict[str, list[int]] = {}
         lengths = np.array([len(d) for d in pieces.decoded])
         self._bytes, self._sizes = np.frombuffer(b"".join(pieces.decoded), np.uint8), lengths
         self._starts = np.cumsum(lengths) - lengths
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self._places) - self._shared[0] > CACHED_WORDS:
-            self._places = {w: i for w, i in self._places.items() if i < self._shared[0]}
-            self._ids, self._ends = self._ids[:self._shared[1]], self._ends[:self._shared[0] + 1]
-        if new := [w for w in words if w not in self._places]:
-            found = [fold_word(w, self.pieces) for w in new]
-            self._places.update(zip(new, range(len(self._ends) - 1, len(self._ends) - 1 + len(new))))
-            self._ids = np.concatenate([self._ids, np.array([i for f in found for i in f], np.int32)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(f) for f in found])])
+    def _fold(self, word: str) -> list[int]:
+        if word not in self._folded:
+            if len(self._folded) > CACHED_WORDS:
+                self._folded = {}
+            self._folded[word] = fold_word(word, self.pieces)
+        return self._folded[word]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where each word's ids begin in it and how many they are."""
+        places = pc.fill_null(pc.index_in(words, value_set=self._words), -1).to_numpy(zero_copy_only=False)
+        rare = np.flatnonzero(places < 0)
+        folded = [self._fold(word) for word in words.take(pa.array(rare)).to_pylist()]
+        ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(f) for f in folded], dtype=np.int64)])
+        places = places.astype(np.int64)
+        places[rare] = len(self._ends) - 1 + np.arange(len(rare))
+        ids = np.concatenate([self._ids, np.array([i for f in folded for i in f], np.int32)])
+        return ids, ends[places], ends[places + 1] - ends[places]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the borders between the texts."""
@@ -260,13 +261,13 @@ class WordTable:
         full = borders[:-1] < borders[1:]
         cuts = np.append(borders[:-1][full], len(flat))
         starts = word_starts(flat, cuts, self.joined)
-        codes, words = distinct_pieces(flat, starts)
-        self._learn(words)
-        places = np.fromiter((self._places[w] for w in words), np.int64, len(words))[codes]
-        lengths = (self._ends[1:] - self._ends[:-1])[places]
+        words = cut_pieces(flat, starts).dictionary_encode()
+        ids, first, lengths = self._look_up(words.dictionary)
+        codes = words.indices.to_numpy()
+        lengths = lengths[codes]
         counts = np.zeros(len(column), np.int64)
         counts[full] = sum_runs(lengths, np.searchsorted(starts, cuts))
-        return gather_runs(self._ids, self._ends[places], lengths), np.concatenate([[0], np.cumsum(counts)])
+        return gather_runs(ids, first[codes], lengths), np.concatenate([[0], np.cumsum(counts)])
 
     def decode(self, ids: np.ndarray, borders: np.ndarray) -> pa.Array:
         """The texts of runs of ids, as bytes without the space in front."""
@@ -288,18 +289,8 @@ def word_table(documents: DataFrame, pieces: Pieces):
     ids = pa.concat_arrays(ids.chunks) if isinstance(ids, pa.ChunkedArray) else ids
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))]).astype(np.int64)
     flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-    return documents.sparkSession.sparkContext.broadcast((pieces, found.column("word").to_pylist(), flat, ends))
-
-
-_TABLES: dict[int, WordTable] = {}
-
-
-def _table(shared) -> WordTable:
-    """The Python worker's own table, kept between the tasks of a job."""
-    if id(shared.value) not in _TABLES:
-        _TABLES.clear()
-        _TABLES[id(shared.value)] = WordTable(*shared.value)
-    return _TABLES[id(shared.value)]
+    words = pa.concat_arrays([pa.array([], pa.string()), *(c.cast(pa.string()) for c in found.column("word").chunks)])
+    return documents.sparkSession.sparkContext.broadcast((pieces, words, flat, ends))
 
 
 def encode_documents(documents: DataFrame, model_file: str | None = None,
@@ -313,7 +304,7 @@ def encode_documents(documents: DataFrame, model_file: str | None = None,
     shared = word_table(documents, pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(shared)
+        table = WordTable(*shared.value)  # goes with the task, so that no worker keeps an old one
         for block in text_blocks(batches):
             ids, borders = table.encode(block.column("text"))
             texts = pc.fill_null(block.column("text"), "").cast(pa.large_binary())
@@ -332,7 +323,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None,
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], model_name))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(pieces, [], np.empty(0, np.int32), np.zeros(1, np.int64))
+        table = WordTable(pieces, pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64))
         for batch in batches:
             lists = batch.column("ids")
             sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)

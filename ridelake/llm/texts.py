@@ -41,14 +41,18 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[borders[0]:borders[-1]], borders - borders[0]
 
 
+def cut_pieces(flat: np.ndarray, starts: np.ndarray) -> pa.StringArray:
+    """Cut UTF-8 bytes before each of ``starts``, the first of which is 0."""
+    offsets = np.append(starts, len(flat)).astype(np.int32)
+    return pa.StringArray.from_buffers(
+        len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(flat)))
+
+
 def distinct_pieces(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """Cut UTF-8 bytes before each of ``starts``: each piece's code, and the text of each code."""
     if not len(starts):
         return np.empty(0, np.int64), []
-    offsets = np.append(starts, len(flat)).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(
-        len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(flat)))
-    encoded = pieces.dictionary_encode()
+    encoded = cut_pieces(flat, starts).dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
 
 

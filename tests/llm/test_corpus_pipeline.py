@@ -41,3 +41,19 @@ def test_mix_takes_documents_whatever_their_ids(spark):
     documents = spark.createDataFrame(ROWS, "doc_id long, text string, source string")
     mixed = source_mix.mixed_documents(documents, share=2.0, block_words=1)  # every document twice
     assert Counter(map(tuple, mixed.collect())) == Counter([r for r in ROWS if r[1]] * 2)
+
+
+def test_stages_take_any_column_names_and_an_empty_table(spark, tmp_path):
+    names = ["size", "score", "hits", "_row", "_equal", "own", "_columns"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names)
+    # Labels and an insult made up for the test.
+    labels = [(i, i % 2) for i in range(40)]
+    rows = [(i, f"{'moron' if i % 2 else 'friend'} number {i} and {i * i} more {i + 7}", "s", *range(7)) for i in range(40)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for given in (rows, []):
+        documents = spark.createDataFrame(given, schema)
+        for name, stage in cp.STAGES[:-1]:
+            documents = stage(spark, documents, str(tmp_path)).checkpoint()
+            assert documents.columns == ["doc_id", "text", "source", *names], name
+        assert documents.isEmpty() == (not given) and all(tuple(r)[3:] == tuple(range(7)) for r in documents.collect())
+        assert cp.encode(spark, documents, str(tmp_path)).isEmpty() == (not given)

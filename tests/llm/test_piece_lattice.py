@@ -44,3 +44,21 @@ def test_table_stays_within_its_size(spark, model_file):
 
 def test_empty_table(spark, model_file):
     assert pl.encode_documents(spark.createDataFrame([], "doc_id long, text string"), model_file).count() == 0
+
+
+def test_more_frequent_words_than_the_table_takes(spark, model_file):
+    pieces = pl.load_pieces(model_file)
+    words = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta", "theta", "iota"]
+    documents = spark.createDataFrame([(1, " ".join(words * 500)), (2, "iota rare")], "doc_id long, text string")
+    found = {r.word for r in pl.frequent_words(documents, pieces, most=5).collect()}
+    assert len(found) == 5 and " iota" in found and found <= {f" {w}" for w in words}
+
+
+def test_null_ids_repeated_rows_long_and_no_texts(spark, model_file):
+    rows = [(None, "one text"), (3, "one text"), (3, "one text"), (4, "word " * 200_000)]
+    encoded = pl.encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), model_file)
+    model = SentencePieceProcessor(model_file=model_file)
+    assert sorted([(r.doc_id, r.ids) for r in encoded.collect()], key=str) == sorted(
+        [(i, model.encode(t)) for i, t in rows], key=str)
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert pl.encode_documents(empty, model_file).collect() == []
