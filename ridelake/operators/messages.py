@@ -80,7 +80,7 @@ def parse_payload(records: DataFrame) -> DataFrame:
         payload["userId"].alias("user_id"),
         payload["orderTime"].alias("order_time"),
         payload["ip"].alias("ip"),
-        payload["orderMoney"].try_cast("double").alias("order_money"),
+        decimal_number(payload["orderMoney"]).alias("order_money"),
         payload["orderStatus"].try_cast("int").alias("order_status"),
         payload["note"].alias("note"),
     )
@@ -100,6 +100,7 @@ def _order_columns(records: DataFrame) -> DataFrame:
         payload["orderStatus"].alias("order_status"),
         parse_millis_utc(order_time).alias("ts"),
         day_prefix(order_time).alias("day"),
+        payload["orderId"].alias("_payload_id"),
         F.col("value").isNull().alias("_no_value"),
         malformed.alias("_malformed"),
         F.col("value").cast("string").alias("_raw_value"),
@@ -142,6 +143,11 @@ def quarantined(records: DataFrame) -> DataFrame:
         "partition", "offset", F.col("_reason").alias("reason"), F.col("_raw_value").alias("raw_value"))
 
 
+def decimal_number(text: Column) -> Column:
+    """Text holding a decimal number, with or without an exponent, as a double; NULL for any other text."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def money(text: Column) -> Column:
     """Order money text read as a decimal number (NULL if it is not one)."""
     return text.try_cast("decimal(38,10)")

@@ -129,7 +129,7 @@ def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.to_json(F.struct(
         F.col("order_id").alias("orderId"), F.col("user_id").alias("userId"),
         F.col("order_time").alias("orderTime"), F.col("ip").alias("ip"),
-        F.col("order_money").try_cast("double").alias("orderMoney"),
+        M.decimal_number(F.col("order_money")).alias("orderMoney"),
         F.col("order_status").try_cast("int").alias("orderStatus")),
         {"ignoreNullFields": "false"})
     messages = rows.select(F.col("order_id").alias("key"), value.alias("value"))

@@ -32,7 +32,11 @@ def parse_json_column(text: Column, schema: StructType) -> tuple[Column, Column]
     parsed = F.get(elements, F.lit(0))
     closes = F.rtrim(F.regexp_replace(text, r"[\t\n\r ]+$", "")).endswith("}")
     opens = F.ltrim(F.regexp_replace(text, r"^[\t\n\r ]+", "")).startswith("{")
-    whole = (F.size(elements) == 1) & parsed.isNotNull() & opens & closes
+    # Text that closes the array and opens another one would pass as a single element, but not as
+    # the value of a field.
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _rest string",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_rest"})
+    whole = (F.size(elements) == 1) & parsed.isNotNull() & opens & closes & field["_rest"].isNull()
     malformed = text.isNotNull() & ~F.coalesce(whole, F.lit(False))
     record = F.when(text.isNotNull() & ~malformed,
                     F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))

@@ -91,7 +91,7 @@ def test_csv_round_trip_keeps_text(spark):
 
 def test_fee_quantiles_are_within_rank_tolerance(spark, odd):
     got = {r.product_id: r for r in R.ride_fee_quantiles_approx(spark, odd).collect()}
-    table = R._table(spark, odd).where(F.col("pre_total_fee").isNotNull())
+    table = R._table(spark, odd, "product_id", "pre_total_fee").where(F.col("pre_total_fee").isNotNull())
     fees = {}
     for r in table.select("product_id", "pre_total_fee").collect():
         fees.setdefault(r.product_id, []).append(r.pre_total_fee)
