@@ -33,6 +33,12 @@ def parse_millis_utc(text: Column) -> Column:
     return _parse_utc(text, MILLIS_PATTERN, _MILLIS_SHAPE)
 
 
+def commit_millis(instant: Column) -> Column:
+    """Epoch milliseconds (bigint) of a 17-digit commit instant in UTC, else NULL."""
+    text = F.regexp_replace(instant, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{3})$", "$1-$2-$3 $4:$5:$6.$7")
+    return F.unix_millis(parse_millis_utc(text))
+
+
 def epoch_seconds(text: Column) -> Column:
     """Epoch seconds (bigint) of ``yyyy-MM-dd HH:mm:ss`` text in UTC, else NULL."""
     return F.unix_seconds(parse_seconds_utc(text))

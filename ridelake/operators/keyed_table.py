@@ -279,6 +279,47 @@ class KeyedTable:
             return self._output(self._newest_slices(after=b)).where(F.col(COMMIT_TIME) > F.lit(b))
         return self.snapshot().where(F.col(COMMIT_TIME) > F.lit(b))
 
+    def written_rows(self, after: str = "") -> DataFrame:
+        """The rows that each commit after ``after`` put into a copy-on-write table, with ``_commit_time``.
+
+        Only data written after ``after`` is read. Deletes write no rows, so a downstream copy that
+        takes these changes does not learn of them.
+        """
+        if self.spec.table_type != COPY_ON_WRITE:
+            raise ValueError("only copy-on-write tables keep the rows of every commit merged")
+        done = [r["instant"] for r in self.completed().where(F.col("instant") > F.lit(after)).select("instant").collect()]
+        rows = self.stored_rows().where(F.col(SLICE).isin(done) & (F.col(SLICE) == F.col(COMMIT_TIME)))
+        return self._output(rows)
+
+    def slice_sizes(self) -> DataFrame:
+        """``commit``, partition value and ``rows`` of every slice of a copy-on-write table, empty ones too."""
+        p = self.spec.partition_field
+        slices = self.completed().select(F.col("instant").alias(SLICE), F.explode("partitions").alias(p))
+        counts = self.stored_rows().groupBy(SLICE, p).agg(F.count(F.lit(1)).alias("rows"))
+        return slices.join(counts, [SLICE, p], "left").fillna(0, ["rows"])
+
+    def erased_copy(self, path: str, erased: Column) -> KeyedTable:
+        """A copy of a merge-on-read table at the new ``path`` without the versions that meet ``erased``.
+
+        The copy has the same commits. An erased version leaves a bare delete mark of its identity, so
+        that no older version takes its place, whatever instant is read. Rejected rows that meet
+        ``erased`` are left out. Once the old folder is removed, no stored file holds the erased rows.
+        """
+        if self.spec.table_type != MERGE_ON_READ or self.spec.ordering != COMMIT_ORDER:
+            raise ValueError("only merge-on-read tables in commit order can be copied without versions")
+        copy, gone = KeyedTable(self.spark, path, self.spec), F.coalesce(erased, F.lit(False))
+        kept = {f.name: F.when(~gone, F.col(f.name)) for f in self.spec.schema.fields if f.name not in self.spec.identity}
+        op = F.when(gone, F.lit(V.DELETE)).otherwise(F.col(OP))
+        rows = self.versions().withColumns({OP: op} | kept)
+        commits = self.completed()
+        copy._timeline_rows(commits, REQUESTED)
+        rejected = self.quarantine().where(~gone)
+        if not rejected.isEmpty():
+            rejected.write.mode("append").partitionBy(SLICE).parquet(copy.quarantine_path)
+        copy._write_rows(rows, copy.data_path, [SLICE, self.spec.partition_field])
+        copy._timeline_rows(commits, COMPLETED)
+        return copy
+
     def commits(self, limit: int = 50, view: str | None = None) -> DataFrame:
         """Distinct ``_commit_time`` values of live rows, newest first, at most ``limit``."""
         name = view or f"keyed_table_{uuid.uuid4().hex[:12]}"

@@ -56,9 +56,23 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+_work_dirs: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job.
 
     Nothing is created here; the first Spark write into the path creates it.
     """
-    return f"{checkpoint_root(spark)}/ridelake-work/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/ridelake-work/{name}-{uuid.uuid4().hex}"
+    _work_dirs.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process got from ``new_work_dir``; any other path raises ``ValueError``."""
+    if path not in _work_dirs:
+        raise ValueError(f"not a work folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _work_dirs.discard(path)
