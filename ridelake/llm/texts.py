@@ -76,10 +76,13 @@ def byte_runs(flat: np.ndarray, borders: np.ndarray, inside: np.ndarray) -> tupl
     begins[1:] &= ~inside[:-1]
     first = borders[:-1][borders[:-1] < borders[1:]]
     begins[first] = inside[first]
-    kept = np.concatenate([[0], np.cumsum(inside)])
-    offsets = np.append(kept[:-1][begins], kept[-1]).astype(np.int32)
-    runs = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(flat[inside]))
-    return runs, sum_runs(begins, borders)
+    starts = np.flatnonzero(begins)
+    begins[:] = inside
+    begins[:-1] &= ~inside[1:]
+    begins[first[1:] - 1] = inside[first[1:] - 1]
+    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(begins) + 1 - starts)]).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(flat[inside]))
+    return runs, np.diff(np.searchsorted(starts, borders))
 
 
 def lower_ascii(flat: np.ndarray) -> np.ndarray:

@@ -2,10 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Parts that words of about equal counts are hashed into, to fill up a bounded table.
 PARTS = 4096
+#: Distinct values that a task counts before it hands their counts on.
+HELD = 500_000
+
+
+def counted(values: Iterator[pa.Array], name: str = "word") -> Iterator[pa.RecordBatch]:
+    """Counts of the values of many arrays, as ``name`` and ``n``; a value may come more than once."""
+    held, size = [], 0
+
+    def merged() -> pa.Table:
+        table = pa.concat_tables(held).group_by(name).aggregate([("n", "sum")])
+        return table.select([name, "n_sum"]).rename_columns([name, "n"])
+
+    for array in values:
+        counts = array.value_counts()
+        held.append(pa.table({name: counts.field(0), "n": counts.field(1)}))
+        size += len(counts)
+        if size > 2 * HELD:
+            held = [merged()]
+            size = held[0].num_rows
+            if size > HELD:
+                yield from held[0].to_batches()
+                held, size = [], 0
+    if held:
+        yield from merged().to_batches()
 
 
 def most_frequent(counts: DataFrame, most: int, column: str = "word") -> DataFrame:
