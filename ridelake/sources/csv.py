@@ -35,14 +35,18 @@ _CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = RIDE_ORDER_SCHEMA,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, line_breaks: bool = True) -> DataFrame:
     """Read headered CSV files at ``path``.
 
     With a schema (the default is the ride-order schema) values are typed as declared and
     the header only names columns. With ``schema=None`` types are inferred, which needs a
     full extra pass. Quoted fields may hold commas, quotes (doubled) and line breaks.
+
+    A file whose fields may hold line breaks is read by one task from start to end, so such exports
+    should come as many files of at most a few GB each. With ``line_breaks=False``, for exports
+    without them, Spark splits files of any size over many tasks.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "PERMISSIVE").option("multiLine", line_breaks)
     if schema is None or infer:
         reader = reader.option("inferSchema", "true")
     else:
