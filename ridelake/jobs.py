@@ -22,7 +22,8 @@ JOBS = {
                  "trip_partition_summary", "trip_key_history", "trip_live_counts_as_of",
                  "trip_snapshot_diff", "trip_compacted_snapshot", "trip_incremental_event_time",
                  "trip_version_history", "trip_delete_picked"]),
-        (trip_upkeep, ["trip_erase_driver", "trip_incremental_sync", "trip_seen_at_event"]),
+        (trip_upkeep, ["trip_erase_driver", "trip_incremental_sync", "trip_seen_at_event",
+                       "trip_copy_repair", "trip_driver_report_refresh"]),
         (orders, ["message_decode", "message_key_filter", "order_payload_parse", "order_message_etl",
                   "order_message_quarantine", "message_publish", "order_batch_backfill",
                   "order_table_partitions", "order_stream_daily_status", "order_stream_user_totals",

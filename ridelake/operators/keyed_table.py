@@ -452,6 +452,21 @@ class KeyedTable:
         self._timeline_record(instant, V.COMPACT, [], COMPLETED)
         return instant
 
+    def replace_partitions(self, rows: DataFrame, partitions: list[str], instant: str) -> str:
+        """Make the listed partitions of a copy-on-write table exactly ``rows``, as one new commit.
+
+        Rows keep their ``_commit_time``. Other partitions are neither read nor written.
+        """
+        _validate_instant(instant)
+        if self.spec.table_type != COPY_ON_WRITE:
+            raise ValueError("only copy-on-write tables hold whole partitions to replace")
+        p = self.spec.partition_field
+        self._timeline_record(instant, "upsert", partitions, REQUESTED)
+        self._write_rows(rows.where(F.col(p).isin(partitions)).withColumn(OP, F.lit("upsert")),
+                         f"{self.data_path}/{SLICE}={instant}", [p])
+        self._timeline_record(instant, "upsert", partitions, COMPLETED)
+        return instant
+
     def _merged_slices(self, current: DataFrame, reduced: DataFrame, touched: DataFrame,
                        instant: str, operation: str) -> DataFrame:
         spec = self.spec

@@ -1,7 +1,8 @@
 """Jobs that keep a trips table and what depends on it in order.
 
-Erase a person from all of a table's history, feed a downstream copy from changes alone, load JSON
-files, and measure what readers saw while changes were still on their way. Each job takes
+Erase a person from all of a table's history, feed a downstream copy from changes alone, find and
+mend where a copy differs, keep a report up to date from changed rows, load JSON files, and measure
+what readers saw while changes were still on their way. Each job takes
 ``(spark, data_dir)`` with ``trip_changes.parquet``, writes real tables under the session's
 checkpoint folder and returns a DataFrame.
 """
@@ -14,7 +15,7 @@ from pyspark.sql.window import Window
 
 from ridelake.functions.times import commit_millis
 from ridelake.operators import versions as V
-from ridelake.operators.keyed_table import COMMIT_TIME, OP as ROW_OP, SLICE, KeyedTable
+from ridelake.operators.keyed_table import COMMIT_TIME, MERGE_ON_READ, OP as ROW_OP, SLICE, KeyedTable, TableSpec
 from ridelake.plans.trips import (
     COMMIT,
     IDENTITY,
@@ -132,6 +133,110 @@ def trip_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+# ---------------------------------------------------------------- differences between copies
+
+def partition_checksums(trips: DataFrame) -> DataFrame:
+    """Per partition path the number of rows and two sums of row hashes, whatever the rows' order."""
+    nulls = F.concat(*(F.col(c).isNull().cast("string") for c in TABLE_COLUMNS))
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *TABLE_COLUMNS).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    return trips.groupBy("partitionpath").agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
+def differences(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per partition path, how many rows only one of two trip tables has and how many differ.
+
+    Checksums come first; rows are compared only in partitions where those disagree.
+    """
+    left, right = (partition_checksums(t).select("partitionpath", F.struct("rows", "sum1", "sum2").alias(name))
+                   for t, name in ((original, "own"), (copy, "other")))
+    sums = left.join(right, "partitionpath", "full_outer").checkpoint()
+    suspects = sums.where(~F.col("own").eqNullSafe(F.col("other"))).select("partitionpath")
+    own, other = (t.join(suspects, "partitionpath", "left_semi").select(*IDENTITY, F.struct(*TABLE_COLUMNS).alias(name))
+                  for t, name in ((original, "own"), (copy, "other")))
+    count = lambda condition: F.count(F.when(condition, F.lit(1)))
+    found = own.join(other, IDENTITY, "full_outer").groupBy("partitionpath").agg(
+        count(F.col("other").isNull()).alias("missing"), count(F.col("own").isNull()).alias("extra"),
+        count(F.col("own") != F.col("other")).alias("changed"))
+    rows = [F.coalesce(f"{side}.rows", F.lit(0)).alias(name) for side, name in (("own", "table_rows"), ("other", "copy_rows"))]
+    return sums.select("partitionpath", *rows).join(found, "partitionpath", "left").fillna(0)
+
+
+def mend_copy(original: DataFrame, copy: KeyedTable, report: DataFrame) -> None:
+    """Replace the partitions of ``copy`` that ``report`` finds different by those of ``original``."""
+    different = [r[0] for r in report.where("missing + extra + changed > 0").select("partitionpath").collect()]
+    if different:
+        copy.replace_partitions(original, different, next_instant(copy.latest_instant()))
+
+
+def lost_commits(changes: DataFrame) -> list[str]:
+    """The newest upsert and the newest delete of a change log."""
+    newest = changes.where(F.col(OP).isin("upsert", V.DELETE)).groupBy(OP).agg(F.max(COMMIT).alias(COMMIT))
+    return [r[COMMIT] for r in newest.collect()]
+
+
+def damaged_copy(spark: SparkSession, changes: DataFrame, lost: list[str] | None = None) -> KeyedTable:
+    """A stored trips table that never got the batches ``lost`` (default: ``lost_commits``)."""
+    lost = lost_commits(changes) if lost is None else lost
+    return replay(spark, changes.where(~F.col(COMMIT).isin(lost)), TRIP_SPEC)
+
+
+def trip_copy_repair(spark: SparkSession, data_dir: str, lost: list[str] | None = None) -> DataFrame:
+    """Report where a copy of the trips table that missed two batches differs, and mend it.
+
+    Partitions that are equal are left untouched.
+    """
+    changes = load_table(spark, data_dir, "trip_changes")
+    original, copy = replay(spark, changes, TRIP_MOR_SPEC).snapshot(), damaged_copy(spark, changes, lost)
+    report = differences(original, copy.snapshot()).checkpoint()
+    mend_copy(original, copy, report)
+    return report
+
+
+# ---------------------------------------------------------------- a report kept up to date
+
+#: One row per driver; trips without a driver have the key ''.
+DRIVER_REPORT_SPEC = TableSpec(
+    record_key="driver_key", partition_field="bucket", precombine=("trips",), table_type=MERGE_ON_READ,
+    schema=ddl_schema("driver_key string, driver string, trips bigint, fare_total double, bucket string"))
+
+
+def driver_report_updates(table: KeyedTable) -> DataFrame:
+    """Per commit of a merge-on-read trips table, the new totals of the drivers whose rows it changed.
+
+    A row adds to its driver's totals when a commit writes it, and is taken off again by the commit that
+    replaces or removes it. Fares are summed as decimals, so nothing is left over.
+    """
+    versions = table.versions().select(F.col(SLICE).alias(COMMIT), F.col(ROW_OP).alias(OP), *IDENTITY, "driver", "fare")
+    commits = table.completed().select(F.col("instant").alias(COMMIT), F.col("operation").alias(OP))
+    live = V.version_intervals(versions, commits, IDENTITY, COMMIT, OP).where(F.col(OP) != F.lit(V.DELETE))
+    steps = live.select("driver", F.col("fare").try_cast("decimal(28,10)").alias("fare"), F.explode(F.array(
+        F.struct(F.col(COMMIT).alias("at"), F.lit(1).alias("sign")),
+        F.struct(F.col("_end").alias("at"), F.lit(-1).alias("sign")))).alias("step")).where("step.at is not null")
+    sign = F.col("step.sign")
+    changes = steps.groupBy(F.col("step.at").alias(COMMIT), "driver").agg(
+        F.sum(sign).alias("trips"), F.sum(F.when(sign > 0, F.col("fare")).otherwise(-F.col("fare"))).alias("fare"),
+        F.sum(F.when(F.col("fare").isNotNull(), sign)).alias("fares"))
+    so_far = Window.partitionBy("driver").orderBy(COMMIT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.when(F.sum("fares").over(so_far) > 0, F.sum("fare").over(so_far))
+    return changes.select(COMMIT, "driver", F.sum("trips").over(so_far).alias("trips"), total.cast("double").alias("fare_total"))
+
+
+def stored_driver_report(spark: SparkSession, trips: KeyedTable) -> KeyedTable:
+    """A stored report of trips and fares per driver; each commit writes only the drivers it touched."""
+    report = KeyedTable(spark, new_work_dir(spark, "driver-report"), DRIVER_REPORT_SPEC)
+    key = F.when(F.col("driver").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "driver"))
+    rows = driver_report_updates(trips).withColumns({
+        "driver_key": key, "bucket": F.pmod(F.xxhash64("driver"), F.lit(8)).cast("string"), OP: F.lit("upsert")})
+    report.apply_log(rows, COMMIT, OP)
+    return report
+
+
+def trip_driver_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update of the stored driver report: the commit, and the new totals of each driver it touched."""
+    report = stored_driver_report(spark, replay(spark, load_table(spark, data_dir, "trip_changes"), TRIP_MOR_SPEC))
+    return report.versions().select(F.col(SLICE).alias(COMMIT), "driver", "trips", "fare_total")
+
+
 # ---------------------------------------------------------------- JSON files
 
 def load_json_changes(spark: SparkSession, path: str) -> tuple[KeyedTable, DataFrame]:

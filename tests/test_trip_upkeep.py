@@ -104,3 +104,33 @@ def test_what_the_table_showed_when_a_change_happened(spark, log):
     found = {(r.commit_time, r.partitionpath, r.uuid): (r.seen_commit, r.seen_fare)
              for r in U.trip_seen_at_event(spark, folder).collect()}
     assert found == expected
+
+
+def test_copy_that_missed_batches_is_found_and_mended(spark, odd):
+    changes = spark.read.parquet(f"{odd}/trip_changes.parquet")
+    original, copy = T.replay(spark, changes, T.TRIP_MOR_SPEC).snapshot(), U.damaged_copy(spark, changes)
+    rows = lambda table: {(r.partitionpath, r.uuid): tuple(r) for r in table.collect()}
+    own, other = rows(original), rows(copy.snapshot())
+    expected = {p: (
+        sum(k[0] == p for k in own), sum(k[0] == p for k in other), sum(k[0] == p and k not in other for k in own),
+        sum(k[0] == p and k not in own for k in other), sum(k[0] == p and own[k] != other.get(k, own[k]) for k in own))
+        for p in {k[0] for k in own | other}}
+    report = U.differences(original, copy.snapshot()).checkpoint()
+    assert {r.partitionpath: tuple(r)[1:] for r in report.collect()} == expected and any(sum(v[2:]) for v in expected.values())
+    U.mend_copy(original, copy, report)
+    assert rows(copy.snapshot()) == own
+
+
+def test_driver_report_follows_every_commit(spark, log):
+    folder, history, _ = log
+    before, expected = {}, {}
+    for commit, table in history.items():
+        touched = {r.driver for k, (c, r) in table.items() if before.get(k, (None,))[0] != c}
+        touched |= {r.driver for k, (c, r) in before.items() if table.get(k, (None,))[0] != c}
+        for driver in touched:
+            own = [r.fare for _, r in table.values() if r.driver == driver]
+            fares = [f for f in own if f is not None]
+            expected[commit, driver] = (len(own), pytest.approx(sum(fares)) if fares else None)
+        before = table
+    found = {(r.commit_time, r.driver): (r.trips, r.fare_total) for r in U.trip_driver_report_refresh(spark, folder).collect()}
+    assert found == expected
