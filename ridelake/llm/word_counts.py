@@ -13,8 +13,11 @@ PARTS = 4096
 HELD = 500_000
 
 
-def counted(values: Iterator[pa.Array], name: str = "word") -> Iterator[pa.RecordBatch]:
-    """Counts of the values of many arrays, as ``name`` and ``n``; a value may come more than once."""
+def counted(values: Iterator[pa.Array], name: str = "word", most: int = HELD) -> Iterator[pa.RecordBatch]:
+    """Counts of the values of many arrays, as ``name`` and ``n``; a value may come more than once.
+
+    About ``most`` distinct values are held at a time, twice as many before they are merged.
+    """
     held, size = [], 0
 
     def merged() -> pa.Table:
@@ -25,10 +28,10 @@ def counted(values: Iterator[pa.Array], name: str = "word") -> Iterator[pa.Recor
         counts = array.value_counts()
         held.append(pa.table({name: counts.field(0), "n": counts.field(1)}))
         size += len(counts)
-        if size > 2 * HELD:
+        if size > 2 * most:
             held = [merged()]
             size = held[0].num_rows
-            if size > HELD:
+            if size > most:
                 yield from held[0].to_batches()
                 held, size = [], 0
     if held:
