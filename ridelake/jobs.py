@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridelake.plans import order_watch, orders, rides, trip_upkeep, trips
+from ridelake.plans import dispatch, order_watch, orders, rides, trip_upkeep, trips
 
 JOBS = {
     name: getattr(module, name)
@@ -23,14 +23,15 @@ JOBS = {
                  "trip_snapshot_diff", "trip_compacted_snapshot", "trip_incremental_event_time",
                  "trip_version_history", "trip_delete_picked"]),
         (trip_upkeep, ["trip_erase_driver", "trip_incremental_sync", "trip_seen_at_event",
-                       "trip_copy_repair", "trip_driver_report_refresh"]),
+                       "trip_copy_repair", "trip_driver_report_refresh", "trip_commit_undo"]),
+        (dispatch, ["ride_nearest_car", "ride_demand_forecast"]),
         (orders, ["message_decode", "message_key_filter", "order_payload_parse", "order_message_etl",
                   "order_message_quarantine", "message_publish", "order_batch_backfill",
                   "order_table_partitions", "order_stream_daily_status", "order_stream_user_totals",
                   "order_stream_retry_report", "order_late_arrivals", "order_distinct_users_approx",
                   "order_stream_ingest", "order_stream_restart", "order_stream_rate_limited",
                   "order_stream_replay", "order_stream_status_counts", "order_stream_incremental",
-                  "order_lifecycle"]),
+                  "order_lifecycle", "order_rolling_week"]),
         (order_watch, ["order_quarantine_recover", "order_overdue_watch", "order_user_sessions"]),
     ]
     for name in names

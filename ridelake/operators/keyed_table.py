@@ -71,6 +71,7 @@ TIMELINE_SCHEMA = ddl_schema(
 
 REQUESTED = "requested"
 COMPLETED = "completed"
+UNDONE = "undone"
 
 
 @dataclass(frozen=True)
@@ -177,11 +178,14 @@ class KeyedTable:
             return self._empty(TIMELINE_SCHEMA)
 
     def completed(self, as_of: str | None = None) -> DataFrame:
-        """Completed commits (at or before ``as_of``), one row each."""
-        done = self.timeline().where(F.col("state") == F.lit(COMPLETED))
+        """Completed commits (at or before ``as_of``) that were not undone, one row each."""
+        done = self.timeline().where(F.col("state").isin(COMPLETED, UNDONE))
         if as_of is not None:
             done = done.where(F.col("instant") <= F.lit(as_of))
-        return done.dropDuplicates(["instant"])
+        last = F.max_by(F.struct(*[f for f in TIMELINE_SCHEMA.fieldNames() if f != "instant"]),
+                        F.col("state") == F.lit(UNDONE)).alias("last")
+        return (done.groupBy("instant").agg(last).select("instant", "last.*")
+                .where(F.col("state") == F.lit(COMPLETED)))
 
     def versions(self, as_of: str | None = None, after: str | None = None) -> DataFrame:
         """Stored rows of completed commits (at or before ``as_of``, after ``after``), with
@@ -433,6 +437,23 @@ class KeyedTable:
         self._timeline_record(instant, operation, partitions, COMPLETED, stream_id, batch_id)
         return instant
 
+    def undo(self, instant: str) -> bool:
+        """Take the commit of ``instant`` out of a merge-on-read table; later commits stay.
+
+        From then on every read, time travel included, is as if the commit had never been applied: the
+        versions it replaced, removed or hid count again. Its files stay, but nothing reads them. Only the
+        timeline is written, in one step, whatever the table's size. Later compactions hold what the
+        commit gave, so they are taken out too; they only repeat earlier rows. Returns False, and
+        changes nothing, if there is no such commit.
+        """
+        if self.spec.table_type != MERGE_ON_READ:
+            raise ValueError("slices of a copy-on-write table hold the rows of earlier commits; none can be undone")
+        done = self.completed().where(F.col("instant") >= F.lit(instant)).checkpoint()
+        if done.where(F.col("instant") == F.lit(instant)).isEmpty():
+            return False
+        self._timeline_rows(done.where((F.col("instant") == F.lit(instant)) | (F.col("operation") == F.lit(V.COMPACT))), UNDONE)
+        return True
+
     def compact(self, instant: str) -> str:
         """Write the resolved rows of a merge-on-read table as a new base commit.
 

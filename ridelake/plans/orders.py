@@ -31,6 +31,9 @@ ORDER_KEY = ["day", "order_id"]
 ORDER_RANK = ["ts", "timestamp", "partition", "offset"]
 ORDER_COLUMNS = M.ORDER_ROW_SCHEMA.fieldNames()
 
+#: Sizes of a day's sketches: 2**14 places for users (error about 0.8%), and values kept for money ranks (about 0.3%).
+USER_SKETCH, MONEY_SKETCH = 14, 1000
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "order_messages")
@@ -205,6 +208,42 @@ def order_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float =
         F.count(F.lit(1)).alias("records"))
 
 
+def store_daily_summaries(orders: DataFrame, path: str) -> None:
+    """Write one row per ``day`` of the order table: its orders, and sketches of its users and money.
+
+    Sketches of several days merge into the sketch of all their orders, so any range of days can be
+    answered from these few rows.
+    """
+    money = M.money(F.col("order_money")).cast("double")
+    orders.groupBy("day").agg(
+        F.count(F.lit(1)).alias("orders"), F.hll_sketch_agg("user_id", USER_SKETCH).alias("users"),
+        F.kll_sketch_agg_double(money, MONEY_SKETCH).alias("money")).write.parquet(path)
+
+
+def trailing_summaries(summaries: DataFrame, days: int) -> DataFrame:
+    """Orders, distinct users and money quantiles of the ``days`` calendar days up to each stored day."""
+    date = F.try_to_date("day", "yyyy-MM-dd")
+    following = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda n: F.date_add(date, n).cast("string"))
+    ranges = summaries.withColumn("day", F.explode(F.coalesce(following, F.array("day"))))
+    merged = ranges.join(summaries.select("day"), "day", "left_semi").groupBy("day").agg(
+        F.sum("orders").alias("orders"), F.hll_union_agg("users").alias("users"),
+        F.kll_merge_agg_double("money", MONEY_SKETCH).alias("money"))
+    rank = lambda share: F.when(F.kll_sketch_get_n_double("money") > 0, F.kll_sketch_get_quantile_double("money", F.lit(share)))
+    return merged.select("day", "orders", F.hll_sketch_estimate("users").cast("double").alias("users_estimate"),
+                         rank(0.5).alias("money_p50"), rank(0.95).alias("money_p95"))
+
+
+def order_rolling_week(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Active users and typical order value of the ``days`` days up to each day of the order table.
+
+    Every day's orders are summarised once and stored; the ranges are merged from the summaries. Counts
+    of orders are exact, users are within about 2%, and money values lie within 1% of their rank.
+    """
+    path = new_work_dir(spark, "order-days")
+    store_daily_summaries(_current(spark, data_dir, "day", "user_id", "order_money"), path)
+    return trailing_summaries(spark.read.parquet(path), days)
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 def _topic(spark: SparkSession, data_dir: str, records_per_file: int = 20000) -> FileTopic:

@@ -50,6 +50,11 @@ def _table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return ride_table(_orders(spark, data_dir), DEFAULT_RIDE_COMMIT, columns)
 
 
+def current_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``order_id``, ``partitionpath`` and ``columns`` of the ride table that the export gives."""
+    return _table(spark, data_dir, *columns)
+
+
 # ---------------------------------------------------------------- ETL, ingest, table reads
 
 def ride_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,28 @@ def trip_erase_driver(spark: SparkSession, data_dir: str, driver: str | None = N
         COMMIT, "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("erased"), "rows_after")
 
 
+# ---------------------------------------------------------------- undoing a commit
+
+def undone_table(spark: SparkSession, data_dir: str, undo: str | None = None) -> KeyedTable:
+    """The stored trips table of the whole change log, without the commit ``undo``."""
+    table = replay(spark, load_table(spark, data_dir, "trip_changes"), TRIP_MOR_SPEC)
+    if undo is None:
+        undo = table.completed().where(F.col("operation") == F.lit(V.OVERWRITE)).agg(F.min("instant")).first()[0]
+    if undo is not None:
+        table.undo(undo)
+    return table
+
+
+def trip_commit_undo(spark: SparkSession, data_dir: str, undo: str | None = None) -> DataFrame:
+    """Take one bad commit out of the stored trips table, keep every later change, and read the table.
+
+    The default is the first overwrite. Rows that the commit replaced or removed come back with their
+    earlier values and ``_commit_time``, unless a later commit changed them. An instant without a commit
+    changes nothing.
+    """
+    return undone_table(spark, data_dir, undo).snapshot().select(COMMIT_TIME, *TRIP_SCHEMA.fieldNames())
+
+
 # ---------------------------------------------------------------- a downstream copy
 
 def pull_changes(source: KeyedTable, copy: KeyedTable) -> None:

@@ -134,3 +134,28 @@ def test_driver_report_follows_every_commit(spark, log):
         before = table
     found = {(r.commit_time, r.driver): (r.trips, r.fare_total) for r in U.trip_driver_report_refresh(spark, folder).collect()}
     assert found == expected
+
+
+@pytest.mark.parametrize("kind", ["overwrite", "delete", "upsert", "insert", None])
+def test_undone_commit_leaves_every_other(spark, odd, kind):
+    changes = spark.read.parquet(f"{odd}/trip_changes.parquet")
+    commits = sorted(map(tuple, changes.select("commit_time", "op").distinct().collect()))
+    undo = next((c for c, op in commits if op == kind), "20240101000000000")
+    without = T.replay(spark, changes.where(F.col("commit_time") != undo), T.TRIP_MOR_SPEC)
+    table = U.undone_table(spark, odd, undo)
+    before = max((c for c, _ in commits if c < undo), default=None)
+    for instant in {before, undo, None} - {"20240101000000000"}:
+        found, wanted = table.as_of(instant), without.as_of(instant)
+        assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+    assert not table.undo(undo)
+
+
+def test_undoing_takes_out_later_compactions(spark, odd):
+    changes = spark.read.parquet(f"{odd}/trip_changes.parquet")
+    first, second = sorted(r[0] for r in changes.select("commit_time").distinct().collect())[:2]
+    table = T.replay(spark, changes, T.TRIP_MOR_SPEC, upto=second)
+    wanted = T.replay(spark, changes, T.TRIP_MOR_SPEC, upto=first).snapshot()
+    table.compact("20990101000000000")
+    assert table.undo(second) and table.snapshot().exceptAll(wanted).isEmpty() and wanted.exceptAll(table.snapshot()).isEmpty()
+    with pytest.raises(ValueError):
+        T.replay(spark, changes.limit(0), T.TRIP_SPEC).undo(first)
