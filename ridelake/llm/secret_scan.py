@@ -6,11 +6,12 @@ sign or an opening quote. A convolutional network reads the whole token and the
 long one in several windows, and reports it when a window looks like a secret. Rule findings
 always stay.
 
-The network is trained on labelled findings of a bounded sample of documents: tokens that a rule
-found are positive, other candidates negative. In half of the positives the text before the
-token is blanked, so that the network learns to know secrets by their characters too. Scores are
-calibrated on rows kept aside, and the threshold is the highest that still finds
-``min_recall`` of their secrets.
+The network is trained on the labelled findings of all documents: tokens that a rule found are
+positive, other candidates negative. In half of the positives the text before the token is blanked,
+so that the network learns to know secrets by their characters too. In every pass each task goes on
+from the common weights with its own part of the findings, and the mean of all tasks' weights begins
+the next pass. Scores are calibrated on a fifth of the findings, kept aside, and the threshold is the
+highest that still finds ``min_recall`` of their secrets.
 
 Offsets count code points, ends are exclusive. Null counts as empty. Without labelled findings of
 both kinds only the rules apply. Other columns pass through ``find_secrets``, which replaces
@@ -27,6 +28,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ridelake.llm.weight_means import TRAINED, mean_of_tasks, weights_row
+from ridelake.session import new_work_dir
+
 #: Rules in the order in which findings with the same start are listed: name, pattern, group
 #: whose length counts, and least length.
 RULES = (
@@ -41,9 +45,11 @@ CANDIDATE = re.compile(r"""([A-Za-z0-9+/_.=-]{16,})|(?:[:=]\x20*["']?|(?<!\w)["'
 #: Characters of a candidate from one window to the next, those read before them, and in all.
 STEP, BEFORE, WINDOW = 48, 24, 96
 FILTERS, WIDTH = 24, 5
-#: Documents whose findings train the network.
-SAMPLE_DOCUMENTS = 20_000
-MIN_RECALL = 0.98
+#: Windows for which one more task trains.
+TASK_WINDOWS = 20_000
+MIN_RECALL, EPOCHS = 0.98, 12
+#: Outputs of the network are counted in steps of 1 / STEPS for calibration.
+STEPS = 100
 
 
 class SecretNetwork(NamedTuple):
@@ -115,25 +121,22 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([r[1] for r in rows], pa.bool_())], ["window", "secret"])
 
 
-def train(windows: list[str], secret: np.ndarray, min_recall: float = MIN_RECALL,
-          epochs: int = 12, seed: int = 0) -> SecretNetwork:
-    """Fit the network by Adam on four fifths of the rows; calibrate it on the others."""
+def new_network(seed: int = 0) -> SecretNetwork:
+    """A network before training, which reports nothing."""
     rng = np.random.default_rng(seed)
-    model = SecretNetwork(rng.normal(0, 0.1, (WIDTH, 128, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS + 1))
-    if not 0 < secret.sum() < len(secret):
-        return model
-    codes = encode(windows)
-    codes[secret & (rng.random(len(codes)) < 0.5), :BEFORE] = 0
-    order = rng.permutation(len(codes))
-    aside, rest = order[::5], np.setdiff1d(order, order[::5])
-    if not 0 < secret[aside].sum() < len(aside):
-        aside = rest = order
-    weight = np.where(secret, 0.5 / secret.mean(), 0.5 / (1 - secret.mean()))
-    weights = [model.kernel, model.bias, model.output]
-    moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
-    step = 0
-    for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(rest), max(1, len(rest) // 128)):
+    return SecretNetwork(rng.normal(0, 0.1, (WIDTH, 128, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS + 1))
+
+
+class Trainer:
+    """Adam steps that change a network in place; ``share`` of all findings are secrets, which weigh as much as the rest."""
+
+    def __init__(self, model: SecretNetwork, share: float):
+        self.model, self.share, self.steps = model, share, 0
+        self._moments = [[np.zeros_like(w), np.zeros_like(w)] for w in model[:3]]
+
+    def learn(self, codes: np.ndarray, secret: np.ndarray, rng: np.random.Generator) -> None:
+        model, weight = self.model, np.where(secret, 0.5 / self.share, 0.5 / (1 - self.share))
+        for batch in np.array_split(rng.permutation(len(codes)), max(1, len(codes) // 128)):
             x, response = codes[batch], model.responses(codes[batch])
             place = response.argmax(1)
             best = np.maximum(np.take_along_axis(response, place[:, None], 1)[:, 0], 0)
@@ -142,29 +145,108 @@ def train(windows: list[str], secret: np.ndarray, min_recall: float = MIN_RECALL
             kernel = np.zeros_like(model.kernel)
             for k in range(WIDTH):
                 np.add.at(kernel[k], (np.take_along_axis(x, place + k, 1), np.arange(FILTERS)), back)
-            step += 1
-            for w, (m, v), g in zip(weights, moments, (kernel, back.sum(0), np.append(best.T @ error, error.sum()))):
+            self.steps += 1
+            slopes = (kernel, back.sum(0), np.append(best.T @ error, error.sum()))
+            for w, (m, v), g in zip(model[:3], self._moments, slopes):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
-                w -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    # Calibration: a logistic fit of the true labels on the network's output.
-    logits, y = model.logits(codes[aside]), secret[aside].astype(float)
-    a, b = 1.0, 0.0
+                w -= 0.01 * (m / (1 - 0.9 ** self.steps)) / (np.sqrt(v / (1 - 0.999 ** self.steps)) + 1e-8)
+
+
+def calibrated(model: SecretNetwork, logits: np.ndarray, secret: np.ndarray, counts: np.ndarray,
+               min_recall: float = MIN_RECALL) -> SecretNetwork:
+    """The network with a logistic fit of the true labels on its output, and a threshold.
+
+    ``counts`` tells how often each pair of an output and a label occurs.
+    """
+    total, a, b = counts.sum(), 1.0, 0.0
+    spread = 1 + (logits ** 2 @ counts) / total - (logits @ counts / total) ** 2
     for _ in range(200):
-        error = sigmoid(a * logits + b) - y
-        a, b = a - 0.1 * (error * logits).mean() / (1 + logits.var()), b - 0.5 * error.mean()
-    scores = sigmoid(a * logits + b)
-    threshold = float(np.quantile(scores[y > 0], 1 - min_recall, method="lower"))
-    return model._replace(scale=(float(a), float(b)), threshold=threshold)
-
-
-def learn_secrets(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, **options) -> SecretNetwork:
-    """Train on the labelled findings of the documents with the smallest hashes of their ids."""
-    picked = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).distinct()
-    rows = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text")
-            .mapInArrow(_labelled, "window string, secret boolean").toPandas())
-    rows = rows.sort_values(["window", "secret"])  # the same order in every run
-    return train(rows.window.tolist(), rows.secret.to_numpy(bool), **options)
+        error = (sigmoid(a * logits + b) - secret) * counts / total
+        a, b = a - 0.1 * (error @ logits) / spread, b - 0.5 * error.sum()
+    scores, found = sigmoid(a * logits[secret] + b), counts[secret]
+    order = np.argsort(scores)
+    missed = int((found.sum() - 1) * (1 - min_recall))
+    threshold = scores[order][np.searchsorted(np.cumsum(found[order]), missed, side="right")]
+    return model._replace(scale=(float(a), float(b)), threshold=float(threshold))
+
+
+def train(windows: list[str], secret: np.ndarray, min_recall: float = MIN_RECALL,
+          epochs: int = EPOCHS, seed: int = 0) -> SecretNetwork:
+    """Fit a network to windows in memory, four fifths of them; calibrate it on the others."""
+    rng, model = np.random.default_rng(seed), new_network(seed)
+    if not 0 < secret.sum() < len(secret):
+        return model
+    codes = encode(windows)
+    codes[secret & (rng.random(len(codes)) < 0.5), :BEFORE] = 0
+    order = rng.permutation(len(codes))
+    aside, rest = order[::5], np.setdiff1d(order, order[::5])
+    if not 0 < secret[aside].sum() < len(aside):
+        aside = rest = order
+    trainer = Trainer(model, secret.mean())
+    for _ in range(epochs):
+        trainer.learn(codes[rest], secret[rest], rng)
+    return calibrated(model, model.logits(codes[aside]), secret[aside], np.ones(len(aside)), min_recall)
+
+
+def _stored_codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Character codes and labels of stored findings, blanked where they are marked."""
+    codes = encode(batch.column("window").to_pylist())
+    codes[batch.column("blank").to_numpy(zero_copy_only=False), :BEFORE] = 0
+    return codes, batch.column("secret").to_numpy(zero_copy_only=False)
+
+
+def _train_part(weights: dict[str, np.ndarray], share: float, seed: int):
+    def train_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, rng = Trainer(SecretNetwork(*(w.astype(float) for w in weights.values())), share), np.random.default_rng(seed)
+        for batch in batches:
+            if batch.num_rows:
+                trainer.learn(*_stored_codes(batch), rng)
+        yield from weights_row(dict(zip(weights, trainer.model)), trainer.steps)
+
+    return train_part
+
+
+def _count_outputs(model: SecretNetwork):
+    """How often the network gives which output for secrets and for other findings."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, secret = _stored_codes(batch)
+            for label in (False, True):
+                logits = [model.logits(codes[secret == label][i:i + 512]) for i in range(0, (secret == label).sum(), 512)]
+                steps = np.floor(np.clip(np.concatenate([np.empty(0), *logits]), -30, 30) * STEPS).astype(np.int64)
+                found, n = np.unique(steps, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), label)),
+                                                  pa.array(n.astype(np.int64))], ["step", "secret", "n"])
+
+    return count
+
+
+def learn_secrets(documents: DataFrame, min_recall: float = MIN_RECALL, epochs: int = EPOCHS,
+                  seed: int = 0) -> SecretNetwork:
+    """Train and calibrate a network on the labelled findings of all documents."""
+    spark, model = documents.sparkSession, new_network(seed)
+    path = new_work_dir(spark, "secret-windows")
+    documents.select("text").mapInArrow(_labelled, "window string, secret boolean").write.parquet(path)
+    part = F.pmod(F.xxhash64("window"), F.lit(10))
+    rows = spark.read.parquet(path).select(
+        "window", "secret", (part < 2).alias("aside"), (F.col("secret") & (part % 2 == 0)).alias("blank"))
+    counts = {(r.aside, r.secret): r["count"] for r in rows.groupBy("aside", "secret").count().collect()}
+    total, secrets = sum(counts.values()), sum(n for (_, secret), n in counts.items() if secret)
+    if not 0 < secrets < total:
+        return model
+    rest, aside = (rows.where(~F.col("aside")), rows.where("aside")) if len(counts) == 4 else (rows, rows)
+
+    weights = dict(zip(("kernel", "bias", "output"), model))
+    for epoch in range(epochs):
+        trained = rest.coalesce(1 + total // TASK_WINDOWS).mapInArrow(
+            _train_part(weights, secrets / total, seed + epoch), TRAINED)
+        weights = mean_of_tasks(trained, weights)
+    model = SecretNetwork(**weights)
+    outputs = (aside.mapInArrow(_count_outputs(model), "step long, secret boolean, n long")
+               .groupBy("step", "secret").agg(F.sum("n").alias("n")).orderBy("step", "secret").toPandas())
+    return calibrated(model, outputs.step.to_numpy(float) / STEPS, outputs.secret.to_numpy(bool),
+                      outputs.n.to_numpy(float), min_recall)
 
 
 def as_text(spans: list[tuple[int, int, int]]) -> str:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ridelake.llm import secret_scan as ss
 
@@ -71,6 +72,19 @@ def test_threshold_follows_recall_alone():
     assert network.threshold < 0.5 and (network.scores(windows)[labels] >= network.threshold).mean() > 0.9
 
 
+def test_network_learns_from_every_document(spark, monkeypatch):
+    """Secrets are found and learned wherever they are in a large table, by several tasks."""
+    monkeypatch.setattr(ss, "TASK_WINDOWS", 5_000)
+    key = F.translate(F.sha2(F.col("doc_id").cast("string"), 256), "abcdef", "QxWyZk")  # made up for the test
+    documents = spark.range(30_000).withColumnRenamed("id", "doc_id").withColumn("text", F.when(
+        F.xxhash64("doc_id") > 8 * 10 ** 18, F.concat(F.lit("token="), key)).otherwise(
+        F.concat(F.lit("see mail"), "doc_id", F.lit(".example.com/page"))))
+    network = ss.learn_secrets(documents, epochs=4)
+    texts = [f"login Q7xW{i}yZ0k4QxQ1yW9ZkkQ" for i in range(100)] + [f"see mail{i}.example.com/page" for i in range(100)]
+    found = network.scores([ss.window(t, t.index(" ") + 1) for t in texts]) >= network.threshold
+    assert found[:100].mean() > 0.9 and found[100:].mean() < 0.1
+
+
 def test_all_documents(spark, test_data_dir):
     data = f"{test_data_dir}/sf0.01"
     found = ss.document_secrets(spark, data)
