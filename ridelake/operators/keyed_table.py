@@ -364,12 +364,11 @@ class KeyedTable:
 
     def _timeline_record(self, instant: str, operation: str, partitions: list[str], state: str,
                          stream_id: str | None = None, batch_id: int | None = None) -> None:
-        """Append one timeline record built on the driver (one commit's metadata)."""
-        row = [(instant, operation, sorted(partitions), stream_id, batch_id)]
-        schema = StructType([StructField("instant", StringType()), StructField("operation", StringType()),
-                             TIMELINE_SCHEMA["partitions"], StructField("stream_id", StringType()),
-                             TIMELINE_SCHEMA["batch_id"]])
-        self._timeline_rows(self.spark.createDataFrame(row, schema), state)
+        """Append one timeline record made of literals (one commit's metadata), which needs no Python worker."""
+        names = F.array(*map(F.lit, sorted(partitions))).cast("array<string>")
+        self._timeline_rows(self.spark.range(0, 1, 1, 1).select(
+            F.lit(instant).alias("instant"), F.lit(operation).alias("operation"), names.alias("partitions"),
+            F.lit(stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id")), state)
 
     def _complete(self, instants: list[str]) -> None:
         req = (self.timeline().where(F.col("state") == F.lit(REQUESTED))

@@ -83,10 +83,9 @@ class OrderTableWriter:
             self.skipped += 1
             return
         instant = next_instant(self.last_instant)
-        batch.persist()
+        rows = classify(batch).persist()  # parsed once for the count, the rejected and the accepted rows
         try:
-            self.batch_sizes.append(batch.count())
-            rows = classify(batch)
+            self.batch_sizes.append(rows.count())
             rejected = rows.where(F.col("_reason").isNotNull()).select(
                 "partition", "offset", F.col("_reason").alias("reason"),
                 F.col("_raw_value").alias("raw_value"))
@@ -95,7 +94,7 @@ class OrderTableWriter:
             self.table.commit(accepted, instant, "upsert", stream_id=self.stream_id,
                               batch_id=batch_id, quarantine=False, latest=self.last_instant or "")
         finally:
-            batch.unpersist()
+            rows.unpersist()
         self.last_instant = instant
         self.applied = batch_id
         self.committed += 1

@@ -248,3 +248,9 @@ def test_streamed_table_shows_rejected_records(spark, odd):
     stored = table.quarantine().select(*columns).distinct()
     assert expected.count() > 0
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_payloads_are_parsed_once(spark, small):
+    rows = M.classify(spark.read.parquet(f"{small}/order_messages.parquet"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # the record, and the check for text after it
