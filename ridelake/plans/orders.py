@@ -246,6 +246,10 @@ def order_rolling_week(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
 
 # ---------------------------------------------------------------- streaming jobs
 
+#: Records in a micro-batch of an ingest that catches up with a topic; each batch has fixed costs.
+CATCH_UP_CAP = 2_000_000
+
+
 def _topic(spark: SparkSession, data_dir: str, records_per_file: int = 20000) -> FileTopic:
     topic = FileTopic(new_work_dir(spark, "order-topic"), records_per_file)
     topic.publish_records(_records(spark, data_dir))
@@ -263,7 +267,7 @@ def _stream_into_table(spark: SparkSession, topic: FileTopic, cap: int | None =
 
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the order table until caught up; return the table."""
-    table, _, _ = _stream_into_table(spark, _topic(spark, data_dir))
+    table, _, _ = _stream_into_table(spark, _topic(spark, data_dir), CATCH_UP_CAP)
     return table.snapshot().select(*ORDER_COLUMNS)
 
 
