@@ -248,9 +248,22 @@ def order_rolling_week(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
 
 #: Records in a micro-batch of an ingest that catches up with a topic; each batch has fixed costs.
 CATCH_UP_CAP = 2_000_000
+#: Records in a file of a topic, and files that are enough for the tasks of a micro-batch.
+FILE_RECORDS, BATCH_FILES = 20_000, 48
 
 
-def _topic(spark: SparkSession, data_dir: str, records_per_file: int = 20000) -> FileTopic:
+def batch_layout(records: int, batches: int) -> tuple[int, int]:
+    """Records per topic file, and per micro-batch, that give about ``batches`` micro-batches.
+
+    A large micro-batch takes several files, which tasks read side by side.
+    """
+    cap = max(1, math.ceil(records / batches))
+    files = min(BATCH_FILES, math.ceil(cap / FILE_RECORDS))
+    per_file = math.ceil(cap / files)
+    return per_file, per_file * files
+
+
+def _topic(spark: SparkSession, data_dir: str, records_per_file: int = FILE_RECORDS) -> FileTopic:
     topic = FileTopic(new_work_dir(spark, "order-topic"), records_per_file)
     topic.publish_records(_records(spark, data_dir))
     return topic
@@ -288,11 +301,11 @@ def order_stream_restart(spark: SparkSession, data_dir: str, batches: int = 6,
     The restarted query receives the interrupted micro-batch again and skips it.
     """
     records = _records(spark, data_dir)
-    per_file = max(1, math.ceil(records.count() / batches))
+    per_file, cap = batch_layout(records.count(), batches)
     topic = FileTopic(new_work_dir(spark, "order-topic"), per_file)
     topic.publish_records(records)
-    table, checkpoint, first = _stream_into_table(spark, topic, per_file, stop_after)
-    _, _, second = _stream_into_table(spark, topic, per_file, None, table, checkpoint)
+    table, checkpoint, first = _stream_into_table(spark, topic, cap, stop_after)
+    _, _, second = _stream_into_table(spark, topic, cap, None, table, checkpoint)
     commits = table.completed().where("stream_id is not null").groupBy("stream_id", "batch_id").count()
     if commits.where(F.col("count") > 1).count():
         raise RuntimeError("a micro-batch was committed twice")

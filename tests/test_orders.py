@@ -254,3 +254,10 @@ def test_payloads_are_parsed_once(spark, small):
     rows = M.classify(spark.read.parquet(f"{small}/order_messages.parquet"))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 2  # the record, and the check for text after it
+
+
+def test_large_micro_batches_take_many_files():
+    for records, batches in [(0, 6), (5, 6), (120_000, 6), (30_000_001, 6), (30_000_001, 3)]:
+        per_file, cap = O.batch_layout(records, batches)
+        assert records <= cap * batches and cap <= max(1, 1.01 * records / batches + 1) and cap % per_file == 0
+    assert O.batch_layout(30_000_000, 6) == (104_167, 48 * 104_167) and O.batch_layout(600, 6) == (100, 100)
