@@ -319,10 +319,10 @@ def order_stream_incremental(spark: SparkSession, data_dir: str, begin: str | No
     The topic is ingested in about ``batches`` micro-batches, each its own commit.
     """
     records = _records(spark, data_dir)
-    per_file = max(1, math.ceil(records.count() / batches))
+    per_file, cap = batch_layout(records.count(), batches)
     topic = FileTopic(new_work_dir(spark, "order-topic"), per_file)
     topic.publish_records(records)
-    table, _, _ = _stream_into_table(spark, topic, per_file)
+    table, _, _ = _stream_into_table(spark, topic, cap)
     if begin is None:
         first = table.completed().agg(F.min("instant")).first()[0]
         if first is None:
