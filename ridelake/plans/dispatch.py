@@ -6,16 +6,20 @@ Both work on the ride table (one row per order and day) and take ``(spark, data_
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.plans.rides import current_rides
 
 EARTH_METRES = 6_371_000.0
-#: Metres within which cars are looked for, one after the other; beyond the last, everywhere.
-SEARCH_METRES = (500, 5_000, 50_000, 500_000)
+#: Distances within which cars are looked for, one after the other, in radii of the earth: 200 m to everywhere.
+SEARCH_RADII = 2.0 / 4.0 ** np.arange(8, -1, -1)
+#: Pickups and cars that are compared together, and those of a time slot from which on it is divided.
+TOGETHER, CROWD = 20_000, 200_000
+#: Pairs of a pickup and a car that are held at a time.
+PAIRS = 1 << 20
 
 HOUR, WEEK_HOURS = 3600, 168
 #: What a week counts against the one after it, and how many rides the common profile of a week weighs.
@@ -29,12 +33,6 @@ def _is_place(lng: Column, lat: Column) -> Column:
     return F.coalesce(lng.between(-180, 180) & lat.between(-90, 90) & ~((lng == 0) & (lat == 0)), F.lit(False))
 
 
-def _on_sphere(lng: Column, lat: Column) -> list[Column]:
-    """The position as a point of the unit sphere, where neither poles nor the date line cut neighbours apart."""
-    a, b = F.radians(lng), F.radians(lat)
-    return [F.cos(b) * F.cos(a), F.cos(b) * F.sin(a), F.sin(b)]
-
-
 def great_circle_metres(lng: Column, lat: Column, other_lng: Column, other_lat: Column) -> Column:
     """The distance of two positions on a sphere of the earth's mean radius."""
     across, up = (F.pow(F.sin(F.radians(b - a) / 2), 2) for a, b in ((lng, other_lng), (lat, other_lat)))
@@ -42,49 +40,102 @@ def great_circle_metres(lng: Column, lat: Column, other_lng: Column, other_lat:
     return F.asin(F.sqrt(F.least(half, F.lit(1.0)))) * (2 * EARTH_METRES)
 
 
-def _cells(point: list[Column], side: float) -> Column:
-    """The 8 cubes of ``side`` that hold everything within half a side of ``point``."""
-    x, y, z = (F.array(*(F.floor(c / side + shift) for shift in (-0.5, 0.5))) for c in point)
-    return F.flatten(F.transform(x, lambda i: F.flatten(F.transform(y, lambda j: F.transform(
-        z, lambda k: F.struct(i.alias("x"), j.alias("y"), k.alias("z")))))))
+def _on_sphere(places: pa.Table) -> np.ndarray:
+    """The positions as points of the unit sphere, where neither poles nor the date line cut neighbours apart."""
+    a, b = (np.radians(places.column(c).to_numpy()) for c in ("lng", "lat"))
+    return np.array([np.cos(b) * np.cos(a), np.cos(b) * np.sin(a), np.sin(b)])
+
+
+def _cell_keys(slot: np.ndarray, x: np.ndarray, y: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """A number for each cube of a time slot. Cubes that share one are only searched in vain."""
+    return (slot * 0x1E3779B97F4A7C15 + x.astype(np.int64) * 0x3F58476D1CE4E5B9 + y.astype(np.int64) * 0x14D049BB133111EB
+            + z.astype(np.int64) * 0x2545F4914F6CDD1D)
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1``, ... of each range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
+def _nearest(pickups: pa.Table, cars: pa.Table) -> pa.Table:
+    """``pickups`` with the nearest free one of ``cars`` in their time slots, or NULL.
+
+    The search widens step by step. Each step looks into the 8 cubes that hold everything within its
+    radius, so a car found within it is the nearest, and only pickups without one go on.
+    """
+    cars = cars.sort_by("car_order_id")  # the first of equally near cars is the one to take
+    here, there = _on_sphere(pickups), _on_sphere(cars)
+    slot, order_id, ts = (pickups.column(c).to_numpy() for c in ("slot", "order_id", "ts"))
+    car_slot, car_id, since, until = (cars.column(c).to_numpy() for c in ("slot", "car_order_id", "since", "until"))
+    nearest, waiting = np.full(len(ts), -1), np.arange(len(ts))
+    around = _cell_keys(np.zeros(8, np.int64), *np.indices((2, 2, 2)).reshape(3, 8))
+    for radius in SEARCH_RADII if len(cars) else ():
+        side = 2.001 * radius  # the cubes hold a little more than the radius, for rounding
+        keys = _cell_keys(car_slot, *np.floor(there / side))
+        order = np.argsort(keys, kind="stable")
+        cells, first, sizes = np.unique(keys[order], return_index=True, return_counts=True)
+        wanted = _cell_keys(slot[waiting], *np.floor(here[:, waiting] / side - 0.5))[:, None] + around
+        places = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+        found = np.where(cells[places] == wanted, sizes[places], 0)
+        cuts = np.flatnonzero(np.diff(np.cumsum(found.sum(1)) // PAIRS)) + 1
+        for rows, start, size in zip(*(np.split(a, cuts) for a in (waiting, first[places], found))):
+            pickup, car = np.repeat(rows, size.sum(1)), order[_ranges(start.ravel(), size.ravel())]
+            free = (since[car] <= ts[pickup]) & (ts[pickup] < until[car]) & (car_id[car] != order_id[pickup])
+            pickup, car = pickup[free], car[free]
+            distance = ((here[:, pickup] - there[:, car]) ** 2).sum(0)
+            near = distance <= (1.0001 * radius) ** 2
+            pickup, car, distance = pickup[near], car[near], distance[near]
+            if len(car):
+                heads = np.flatnonzero(np.diff(pickup, prepend=-1))
+                least = np.repeat(np.minimum.reduceat(distance, heads), np.diff(heads, append=len(car)))
+                nearest[pickup[heads]] = np.minimum.reduceat(np.where(distance == least, car, len(cars)), heads)
+        waiting = waiting[nearest[waiting] < 0]
+        if not len(waiting):
+            break
+    taken = cars.select(["car_order_id", "lng", "lat"]).take(pa.array(nearest, mask=nearest < 0))
+    for name, column in zip(("car_order_id", "car_lng", "car_lat"), taken.columns):
+        pickups = pickups.append_column(name, column)
+    return pickups.drop_columns(["slot", "ts", "task"])
 
 
 def nearest_cars(pickups: DataFrame, cars: DataFrame, wait_seconds: int) -> DataFrame:
     """``pickups`` with ``car_order_id`` and ``distance_m`` of the nearest of ``cars`` that is free.
 
-    Pickups have ``order_id``, ``partitionpath``, ``ts``, ``lng`` and ``lat``; cars have ``order_id``,
-    ``free_at``, ``lng`` and ``lat``. A car waits from ``free_at`` for less than ``wait_seconds``. Both are
-    joined by time slot and map cell. The search widens step by step: a car found within a step's radius
-    is the nearest, and only pickups without one go on to the next step.
+    Pickups have ``order_id``, ``partitionpath``, ``ts`` (whole seconds), ``lng`` and ``lat``; cars have
+    ``order_id``, ``free_at``, ``lng`` and ``lat``. A car waits from ``free_at`` for less than
+    ``wait_seconds``. Both are brought together by time slot. Slots with very many of them are divided,
+    and every part of their pickups meets every part of their cars.
     """
-    spark = pickups.sparkSession
-    slot = lambda seconds: F.floor(F.floor(seconds).cast("long") / F.lit(wait_seconds))
-    cars = cars.select(F.col("order_id").alias("car_order_id"), "free_at", F.col("lng").alias("car_lng"),
-                       F.col("lat").alias("car_lat"),
-                       F.explode(F.array(slot(F.col("free_at")), slot(F.col("free_at")) + 1)).alias("slot")).checkpoint()
-    waiting = pickups.withColumn("slot", slot(F.col("ts"))).checkpoint()
-    free = ((F.col("order_id") != F.col("car_order_id")) & (F.col("free_at") <= F.col("ts"))
-            & (F.col("ts") < F.col("free_at") + F.lit(wait_seconds)))
-    found = []
-    for radius in (*SEARCH_METRES, None):
-        here, there, keys = waiting, cars, ["slot"]
-        if radius:
-            side = 2.001 * radius / EARTH_METRES  # a straight line is shorter than the arc; the rest is for rounding
-            here = waiting.withColumn("cell", F.explode(_cells(_on_sphere(F.col("lng"), F.col("lat")), side)))
-            x, y, z = (F.floor(c / side) for c in _on_sphere(F.col("car_lng"), F.col("car_lat")))
-            there, keys = cars.withColumn("cell", F.struct(x.alias("x"), y.alias("y"), z.alias("z"))), ["slot", "cell"]
-        near = here.join(there, keys).where(free).withColumn(
-            "distance_m", great_circle_metres(F.col("lng"), F.col("lat"), F.col("car_lng"), F.col("car_lat")))
-        if radius:
-            near = near.where(F.col("distance_m") <= radius)
-        near = near.groupBy("partitionpath", "order_id").agg(
-            F.min(F.struct("distance_m", "car_order_id")).alias("car")).checkpoint()
-        found.append(near)
-        waiting = waiting.join(near, ["partitionpath", "order_id"], "left_anti").checkpoint()
-        if waiting.isEmpty():
-            break
-    nearest = reduce(DataFrame.unionByName, found).select("order_id", "partitionpath", "car.car_order_id", "car.distance_m")
-    return nearest.unionByName(waiting.select("order_id", "partitionpath"), allowMissingColumns=True)
+    slot = lambda seconds: F.floor(seconds / F.lit(wait_seconds)).cast("long")
+    since, until = (F.ceil(F.col("free_at") + F.lit(wait)).cast("long") for wait in (0, wait_seconds))
+    cars = cars.select(F.col("order_id").alias("car_order_id"), since.alias("since"), until.alias("until"), "lng", "lat")
+    cars = cars.withColumn("slot", F.explode(F.array(slot(F.col("since")), slot(F.col("since")) + 1)))
+    pickups = pickups.select("order_id", "partitionpath", F.col("ts").cast("long").alias("ts"), "lng", "lat",
+                             slot(F.col("ts")).alias("slot"))
+    sizes = pickups.select("slot").unionAll(cars.select("slot")).groupBy("slot").agg(F.count("*").alias("n")).checkpoint()
+    parts = F.ceil(F.col("n") / CROWD)
+    tasks = (sizes.agg(F.sum(F.col("n") * parts)).first()[0] or 0) // TOGETHER + 1
+    crowds = sizes.where(parts > 1).select("slot", parts.alias("parts"))
+    crowded = not crowds.isEmpty()
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        if not crowded:
+            return rows.withColumn("task", F.pmod(F.xxhash64("slot"), F.lit(tasks)))
+        parts = F.coalesce("parts", F.lit(1).cast("long"))
+        return (rows.join(F.broadcast(crowds), "slot", "left").withColumn(own, F.pmod(F.xxhash64(*rows.columns), parts))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+                .withColumn("task", F.pmod(F.xxhash64("slot", "pickup_part", "car_part"), F.lit(tasks)))
+                .select(*rows.columns, "task"))
+
+    near = dealt(pickups, "pickup_part", "car_part").groupBy("task").cogroup(
+        dealt(cars, "car_part", "pickup_part").groupBy("task")).applyInArrow(
+        _nearest, "order_id long, partitionpath string, lng double, lat double, car_order_id long, car_lng double, car_lat double")
+    distance = great_circle_metres(*(F.col(c) for c in ("lng", "lat", "car_lng", "car_lat")))
+    near = near.select("order_id", "partitionpath", F.when(F.col("car_order_id").isNotNull(), F.struct(
+        distance.alias("distance_m"), "car_order_id")).alias("car"))
+    if crowded:
+        near = near.groupBy("order_id", "partitionpath").agg(F.min("car").alias("car"))
+    return near.select("order_id", "partitionpath", "car.car_order_id", "car.distance_m")
 
 
 def ride_nearest_car(spark: SparkSession, data_dir: str, wait_minutes: int = 30) -> DataFrame:

@@ -6,6 +6,8 @@ from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,32 @@ def test_cars_are_found_across_the_date_line_and_poles(spark):
     assert D.nearest_cars(pickups.limit(0), cars, 60).isEmpty()
 
 
+def test_crowded_time_slots_are_divided(spark, small, monkeypatch):
+    whole = D.ride_nearest_car(spark, small, 1440).collect()
+    monkeypatch.setattr(D, "CROWD", 3)
+    monkeypatch.setattr(D, "TOGETHER", 100)
+    assert sorted(D.ride_nearest_car(spark, small, 1440).collect(), key=str) == sorted(whole, key=str)
+
+
+def test_compared_pairs_grow_no_faster_than_the_rides_of_a_city(monkeypatch):
+    pairs, ranges = [], D._ranges
+
+    def counted(first, sizes):
+        pairs[-1] += int(sizes.sum())
+        return ranges(first, sizes)
+
+    monkeypatch.setattr(D, "_ranges", counted)
+    random = np.random.default_rng(0)
+    for n in (2_000, 32_000):
+        pairs.append(0)
+        ids, zeros = np.arange(n), np.zeros(n, np.int64)
+        places = [{"lng": 100 + random.random(n) / 2, "lat": 30 + random.random(n) / 2, "slot": zeros, "task": zeros} for _ in "ab"]
+        found = D._nearest(pa.table({"order_id": ids, "partitionpath": ["d"] * n, "ts": zeros} | places[0]),
+                           pa.table({"car_order_id": ids, "since": zeros, "until": zeros + 1} | places[1]))
+        assert found.num_rows == n and found.column("car_order_id").null_count == 0
+    assert pairs[1] < 2 * 16 * pairs[0]
+
+
 def test_forecast_learns_only_from_earlier_weeks_and_beats_plain_guesses(spark, test_data_dir):
     folder = f"{test_data_dir}/sf0.01"
     rows = D.ride_demand_forecast(spark, folder).collect()
